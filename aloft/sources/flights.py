@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aloft.functions.parsing import parse_double, parse_int
-from aloft.sources.layouts import FLIGHT_HEADER, FLIGHT_LINE_SCHEMA, FLIGHT_POSITIONS
+from aloft.sources.layouts import FLIGHT_FIELDS, FLIGHT_HEADER, FLIGHT_LINE_SCHEMA, FLIGHT_POSITIONS
 
 
 def read_flight_lines(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
@@ -27,25 +27,24 @@ def _field(lines: DataFrame, position: int) -> Column:
     return F.col(f"`{lines.columns[position]}`")
 
 
+def flight_field(lines: DataFrame, name: str) -> Column:
+    """A raw text field of the on-time layout, bound by its position."""
+    return _field(lines, FLIGHT_FIELDS.index(name))
+
+
 def is_flight_header(lines: DataFrame) -> Column:
     pos, title = FLIGHT_HEADER
     return _field(lines, pos).eqNullSafe(F.lit(title))
 
 
-def scan_flights(lines: DataFrame) -> DataFrame:
-    """Typed view of flight lines; header lines dropped, nothing else.
-
-    Integers parse only from an optional minus sign and digits, doubles only
-    from finite decimal text; anything else becomes null rather than failing
-    the job.  ``origin`` and ``cancelled`` are kept exactly as delivered.
-    Columns: year, month, day_of_month, day_of_week, crs_dep_time (INT),
-    dep_delay, distance (DOUBLE), origin, cancelled, source_file, loaded_at.
-    """
+def typed_flight_columns(lines: DataFrame) -> list[Column]:
+    """The typed columns of the scan, bound by position (header lines not removed)."""
     p = FLIGHT_POSITIONS
+
     def f(name: str) -> Column:
         return _field(lines, p[name])
 
-    return lines.where(~is_flight_header(lines)).select(
+    return [
         parse_int(f("year")).alias("year"),
         parse_int(f("month")).alias("month"),
         parse_int(f("day_of_month")).alias("day_of_month"),
@@ -57,4 +56,17 @@ def scan_flights(lines: DataFrame) -> DataFrame:
         f("cancelled").alias("cancelled"),
         F.col("source_file"),
         F.col("loaded_at"),
-    )
+    ]
+
+
+def scan_flights(lines: DataFrame) -> DataFrame:
+    """Typed view of flight lines; header lines dropped, nothing else.
+
+    Integers parse only from an optional minus sign and digits, doubles only
+    from finite decimal text; anything else becomes null rather than failing
+    the job.  ``origin`` and ``cancelled`` are kept exactly as delivered.
+    Columns: year, month, day_of_month, day_of_week, crs_dep_time (INT),
+    dep_delay (DOUBLE), origin, distance (DOUBLE), cancelled, source_file,
+    loaded_at.
+    """
+    return lines.where(~is_flight_header(lines)).select(*typed_flight_columns(lines))
