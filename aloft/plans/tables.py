@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aloft.plans.base import DATASETS_SQL_CTE
 from aloft.plans.datasets import both_datasets
 from aloft.session import stable_name, work_path
 
@@ -37,6 +38,15 @@ def read_feature_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).select(*FEATURE_TABLE_COLUMNS)
 
 
+FLIGHT_FEATURE_TABLE_WRITE_SQL = f"""WITH {DATASETS_SQL_CTE}
+SELECT 'flight' AS feature_set, split, origin, flight_date, label,
+       [month, day_of_month, day_of_week, dep_hour, distance, days_from_holiday] AS features FROM flight_dataset
+UNION ALL
+SELECT 'flight_weather', split, origin, flight_date, label,
+       [month, day_of_month, day_of_week, dep_hour, distance, days_from_holiday, awnd, prcp, snow, tmax, tmin]
+FROM flight_weather_dataset"""
+
+
 def flight_feature_table_write(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the labeled flight-only and flight-plus-weather sets as a partitioned table and read it back."""
     return read_feature_table(spark, write_feature_table(spark, tables_dir))

@@ -2,7 +2,7 @@
 
 import pytest
 
-from aloft.plans import datasets
+from aloft.plans import datasets, tables
 from tests.sqlcheck import assert_same_rows, duckdb_connection
 
 CASES = [
@@ -19,6 +19,7 @@ CASES = [
     ("classification_metrics", datasets.classification_metrics, datasets.CLASSIFICATION_METRICS_SQL),
     ("metrics_report", datasets.metrics_report, datasets.METRICS_REPORT_SQL),
     ("majority_baseline_metrics", datasets.majority_baseline_metrics, datasets.MAJORITY_BASELINE_METRICS_SQL),
+    ("flight_feature_table_write", tables.flight_feature_table_write, tables.FLIGHT_FEATURE_TABLE_WRITE_SQL),
 ]
 
 
