@@ -49,13 +49,13 @@ def flight_weather_dataset(spark: SparkSession, tables_dir: str) -> DataFrame:
 FLIGHT_WEATHER_DATASET_SQL = f"WITH {DATASETS_SQL_CTE} SELECT * FROM flight_weather_dataset"
 
 
-def both_datasets(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Both labeled sets in one table: feature_set, split, origin, flight_date, label, features array."""
+def both_datasets(spark: SparkSession, tables_dir: str, feature_sets: tuple[str, ...] | None = None) -> DataFrame:
+    """Labeled sets in one table: feature_set, split, origin, flight_date, label, features array."""
     parts = [
         base.dataset_rows(spark, tables_dir, name).select(
             F.lit(name).alias("feature_set"), "split", "origin", "flight_date", "label",
             feature_array(features).alias("features"))
-        for name, features in FEATURE_SETS.items()
+        for name, features in FEATURE_SETS.items() if feature_sets is None or name in feature_sets
     ]
     return reduce(DataFrame.unionByName, parts)
 

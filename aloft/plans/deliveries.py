@@ -55,12 +55,11 @@ def latest_versions(lines: DataFrame) -> DataFrame:
     """One row per flight identity: the latest-loaded line's fields and the number of versions.
 
     ``max`` over a struct ordered (loaded_at, source_file, dep_delay,
-    cancelled, ...) picks the current version inside an ordinary
+    cancelled) picks the current version inside an ordinary
     aggregation, so a flight re-sent many times never gathers its versions
     in one place.
     """
-    rest = [c for c in FLIGHT_FIELDS if c not in FLIGHT_IDENTITY and c not in VERSION_ORDER]
-    latest = F.max(F.struct(*VERSION_ORDER, *rest)).alias("latest")
+    latest = F.max(F.struct(*VERSION_ORDER)).alias("latest")
     out = identified_lines(lines).groupBy(*FLIGHT_IDENTITY).agg(latest, F.count(F.lit(1)).alias("versions"))
     return out.select(*FLIGHT_IDENTITY, "latest.dep_delay", "latest.cancelled", "latest.source_file",
                       "latest.loaded_at", "versions")

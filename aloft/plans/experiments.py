@@ -12,6 +12,9 @@ import math
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
+import numpy as np
+import pandas as pd
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,7 +37,7 @@ class PreparedSets:
     """Train and test examples of both feature sets, written once and cached as vectors."""
 
     def __init__(self, spark: SparkSession, tables_dir: str, feature_sets: tuple[str, ...] = tuple(FEATURE_SETS)):
-        table = read_feature_table(spark, write_feature_table(spark, tables_dir))
+        table = read_feature_table(spark, write_feature_table(spark, tables_dir, feature_sets=feature_sets))
         self.splits: dict[str, tuple[DataFrame, DataFrame]] = {}
         self.train_rows: dict[str, int] = {}
         for fs in feature_sets:
@@ -66,7 +69,7 @@ def run_result(run: Run, scored: DataFrame, n_train: int) -> DataFrame:
 
 
 def run_grid(spark: SparkSession, tables_dir: str, runs: tuple[Run, ...] = STUDY_RUNS,
-             results_path: str | None = None, seed: int = DEFAULT_SEED, parallelism: int = 4,
+             results_path: str | None = None, seed: int = DEFAULT_SEED, parallelism: int = 8,
              sets: PreparedSets | None = None, on_fitted=None) -> DataFrame:
     """Fit and evaluate every run; returns the results table.
 
@@ -138,12 +141,12 @@ LINEAR_RUNS = (("flight", False), ("flight_weather", False), ("flight", True))
 
 
 def _fit_runs(spark: SparkSession, tables_dir: str, model: str, configs, seed: int = DEFAULT_SEED):
+    """Fit ``model`` on each (feature_set, scaled) configuration, the fits running concurrently."""
     sets = PreparedSets(spark, tables_dir, tuple(sorted({fs for fs, _ in configs})))
-    fitted = []
-    for fs, scaled in configs:
-        run = Run(model, fs, scaled)
-        fitted.append((run, fit(run, sets.train(fs), seed)))
-    return sets, fitted
+    runs = [Run(model, fs, scaled) for fs, scaled in configs]
+    with ThreadPoolExecutor(max_workers=len(runs)) as pool:
+        models = list(pool.map(lambda r: fit(r, sets.train(r.feature_set), seed), runs))
+    return sets, list(zip(runs, models))
 
 
 def _weights_table(spark: SparkSession, fitted, value_name: str) -> DataFrame:
@@ -263,6 +266,20 @@ def metrics_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 # The study's own SVM procedure: full-batch subgradient steps.
 
+def _active_sums(w: np.ndarray, d: int):
+    """Per-partition sum of s*x over rows inside the margin (s*(w.x) < 1)."""
+    def run(batches):
+        acc = np.zeros(d)
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            s = pdf["s"].to_numpy(dtype=float)
+            sx = pdf[[f"x{i}" for i in range(d)]].to_numpy(dtype=float) * s[:, None]
+            acc += sx[(sx @ w) < 1.0].sum(axis=0)
+        yield pd.DataFrame({"values": [acc]})
+    return run
+
+
 def svm_subgradient(train: DataFrame, features: tuple[str, ...], iterations: int = 100, step: float = 1.0,
                     reg: float = 1.0, tol: float = 0.001) -> tuple[list[float], int]:
     """Full-batch subgradient descent on the L2-regularized hinge loss, no intercept.
@@ -270,29 +287,31 @@ def svm_subgradient(train: DataFrame, features: tuple[str, ...], iterations: int
     Step t: g = -(1/n) * sum of s*x over rows with s*(w.x) < 1, e = step/sqrt(t),
     w <- (1 - e*reg)*w - e*g; stop from step 2 on when the change is below
     ``tol`` times max(|w|, 1).  The weights (one number per feature) live on
-    the driver; each step is one distributed aggregation over the cached
-    rows, as in any gradient-descent solver.
+    the driver; each step is one pass in which every partition of the cached
+    rows sums its margin violators with NumPy, and only those sums (one
+    vector per partition) come back.
     """
-    s = (2.0 * F.col("label") - 1.0).alias("s")
-    data = cached(train.select(*features, s))
+    d = len(features)
+    data = cached(train.select((2.0 * F.col("label") - 1.0).alias("s"),
+                               *[F.col(c).alias(f"x{i}") for i, c in enumerate(features)]))
     try:
         n = data.count()
-        w = [0.0] * len(features)
+        w = np.zeros(d)
         taken = 0
         if n == 0:
-            return w, 0
+            return [0.0] * d, 0
         for t in range(1, iterations + 1):
-            active = (F.col("s") * margin_of(w, features)) < 1.0
-            sums = data.agg(*[F.sum(F.when(active, F.col("s") * F.col(c)).otherwise(0.0)) for c in features]).first()
-            g = [-(v or 0.0) / n for v in sums]
+            total = np.zeros(d)
+            for r in data.mapInPandas(_active_sums(w, d), "values array<double>").collect():
+                total += np.asarray(r["values"])
+            g = -total / n
             e = step / math.sqrt(t)
-            new = [(1.0 - e * reg) * wi - e * gi for wi, gi in zip(w, g)]
-            diff = math.sqrt(sum((a - b) ** 2 for a, b in zip(new, w)))
-            norm = math.sqrt(sum(a * a for a in new))
+            new = (1.0 - e * reg) * w - e * g
+            diff, norm = float(np.linalg.norm(new - w)), float(np.linalg.norm(new))
             w, taken = new, t
             if t >= 2 and diff < tol * max(norm, 1.0):
                 break
-        return w, taken
+        return [float(v) for v in w], taken
     finally:
         data.unpersist()
 

@@ -27,10 +27,15 @@ def feature_table_path(spark: SparkSession, tables_dir: str) -> str:
     return work_path(spark, "feature_table", stable_name(tables_dir))
 
 
-def write_feature_table(spark: SparkSession, tables_dir: str, path: str | None = None) -> str:
-    """Write both labeled sets partitioned by feature set and split; returns the table path."""
+def write_feature_table(spark: SparkSession, tables_dir: str, path: str | None = None,
+                        feature_sets: tuple[str, ...] | None = None) -> str:
+    """Write labeled sets partitioned by feature set and split; returns the table path.
+
+    Only the partitions of ``feature_sets`` (default: both) are replaced.
+    """
     path = path or feature_table_path(spark, tables_dir)
-    write_partitions(both_datasets(spark, tables_dir).select(*FEATURE_TABLE_COLUMNS), path, ("feature_set", "split"))
+    rows = both_datasets(spark, tables_dir, feature_sets).select(*FEATURE_TABLE_COLUMNS)
+    write_partitions(rows, path, ("feature_set", "split"))
     return path
 
 
