@@ -5,11 +5,11 @@ The hinge is replaced by its smooth version tau*log(1 + exp((1 - s*w.x)/tau))
 and Newton's method is run while tau shrinks towards 0; the smooth
 minimizers converge to the exact one.
 
-Each Newton step is one pass over the cached examples: every partition
-computes, with NumPy over Arrow batches, its partial loss, gradient and
-d x d Hessian at a ladder of step lengths (so the line search needs no
-extra pass), and the partials are summed by a small aggregation.  Only
-those sums, a few thousand numbers, reach the driver per step.
+Each Newton step is one pass over the examples, cached once as one NumPy
+matrix per partition (``aloft.operators.blocks``): every partition
+computes its partial loss, gradient and d x d Hessian at a ladder of step
+lengths (so the line search needs no extra pass), and the partials are
+summed.  Only those sums, a few thousand numbers, reach the driver.
 
 ``HingeSVC`` wraps the solver as a ``pyspark.ml`` estimator so it fits in a
 ``Pipeline`` and saves and loads with it.
@@ -17,11 +17,8 @@ those sums, a few thousand numbers, reach the driver per step.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
-import pandas as pd
-from pyspark import StorageLevel, keyword_only
+from pyspark import keyword_only
 from pyspark.ml import Estimator, Model
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.param import Param, Params, TypeConverters
@@ -30,13 +27,12 @@ from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from aloft.operators.blocks import cached_blocks, sum_over
+
 # Smoothing levels of the continuation, from coarse to (numerically) exact.
 SMOOTHING_SCHEDULE = tuple(10.0 ** -k for k in range(0, 12))
 # Step lengths tried at once by each pass (a backtracking ladder).
 STEP_LADDER = tuple(0.5 ** k for k in range(0, 21))
-# Up to this many partitions the partial sums are collected as they are;
-# beyond it they are summed by an aggregation on the cluster first.
-DIRECT_COLLECT_PARTITIONS = 64
 
 
 def _dot(weights, xs: list[Column]) -> Column:
@@ -46,45 +42,34 @@ def _dot(weights, xs: list[Column]) -> Column:
     return out
 
 
-def _partial_sums(w: np.ndarray, step: np.ndarray, tau: float, d: int):
-    """Per-partition sums of loss, gradient and Hessian terms at w - t*step for every t of the ladder."""
+def _ladder_function(w: np.ndarray, step: np.ndarray, tau: float, d: int):
+    """Block function: loss, gradient and Hessian sums at w - t*step for every t of the ladder.
+
+    A block's columns are s, x0 .. x(d-1).
+    """
     ts = np.asarray(STEP_LADDER)
     width = 1 + d + d * d
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(block: np.ndarray) -> np.ndarray:
         acc = np.zeros((len(ts), width))
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            s = pdf["s"].to_numpy(dtype=float)
-            x = pdf[[f"x{i}" for i in range(d)]].to_numpy(dtype=float)
-            sx = x * s[:, None]
-            base, direction = sx @ w, sx @ step
-            for k, t in enumerate(ts):
-                z = (1.0 - (base - t * direction)) / tau
-                p = 0.5 * (1.0 + np.tanh(0.5 * z))
-                q = p * (1.0 - p) / tau
-                acc[k, 0] += tau * np.logaddexp(0.0, z).sum()
-                acc[k, 1:1 + d] += p @ sx
-                acc[k, 1 + d:] += ((x * q[:, None]).T @ x).ravel()
-        yield pd.DataFrame({"values": [acc.ravel()]})
+        s, x = block[:, 0], block[:, 1:]
+        sx = x * s[:, None]
+        base, direction = sx @ w, sx @ step
+        for k, t in enumerate(ts):
+            z = (1.0 - (base - t * direction)) / tau
+            p = 0.5 * (1.0 + np.tanh(0.5 * z))
+            q = p * (1.0 - p) / tau
+            acc[k, 0] = tau * np.logaddexp(0.0, z).sum()
+            acc[k, 1:1 + d] = p @ sx
+            acc[k, 1 + d:] = ((x * q[:, None]).T @ x).ravel()
+        return acc.ravel()
 
     return run
 
 
-def _ladder_stats(data: DataFrame, w: np.ndarray, step: np.ndarray, tau: float, n: int, reg: float, d: int,
-                  partitions: int):
-    partials = data.mapInPandas(_partial_sums(w, step, tau, d), "values array<double>")
+def _ladder_stats(blocks, w: np.ndarray, step: np.ndarray, tau: float, n: int, reg: float, d: int):
     width = 1 + d + d * d
-    flat = np.zeros(len(STEP_LADDER) * width)
-    if partitions <= DIRECT_COLLECT_PARTITIONS:
-        for r in partials.collect():
-            flat += np.asarray(r["values"])
-    else:
-        summed = (partials.select(F.posexplode("values").alias("pos", "value"))
-                  .groupBy("pos").agg(F.sum("value").alias("value")).collect())
-        for r in summed:
-            flat[r["pos"]] = r["value"]
+    flat = sum_over(blocks, _ladder_function(w, step, tau, d), len(STEP_LADDER) * width)
     out = []
     for k, t in enumerate(STEP_LADDER):
         row = flat[k * width:(k + 1) * width]
@@ -102,20 +87,17 @@ def fit_hinge_weights(examples: DataFrame, d: int, reg: float = 1.0, x_col: str
 
     ``x_col`` is an ARRAY<DOUBLE> of length ``d``; labels are 0/1.
     """
-    data = examples.select((F.col(label_col) * 2.0 - 1.0).alias("s"),
+    rows = examples.select((F.col(label_col) * 2.0 - 1.0).alias("s"),
                            *[F.col(x_col)[i].alias(f"x{i}") for i in range(d)])
-    data = data.persist(StorageLevel.MEMORY_AND_DISK)
+    blocks = cached_blocks(rows, ["s"] + [f"x{i}" for i in range(d)])
     try:
-        n = data.count()
-        partitions = data.rdd.getNumPartitions()
+        n = int(sum_over(blocks, lambda b: np.array([b.shape[0]], dtype=float), 1)[0])
         w = np.zeros(d)
         if n == 0 or d == 0:
             return w
         zero = np.zeros(d)
-        _, f, g, h = _ladder_stats(data, w, zero, schedule[0], n, reg, d, partitions)[0]
         for level, tau in enumerate(schedule):
-            if level > 0:
-                _, f, g, h = _ladder_stats(data, w, zero, tau, n, reg, d, partitions)[0]
+            _, f, g, h = _ladder_stats(blocks, w, zero, tau, n, reg, d)[0]
             # Intermediate levels only steer towards the next one; the last
             # level is solved to machine precision.
             last = level == len(schedule) - 1
@@ -125,7 +107,7 @@ def fit_hinge_weights(examples: DataFrame, d: int, reg: float = 1.0, x_col: str
                 decrease = float(g @ step)
                 if decrease <= enough:
                     break
-                candidates = _ladder_stats(data, w, step, tau, n, reg, d, partitions)
+                candidates = _ladder_stats(blocks, w, step, tau, n, reg, d)
                 chosen = next((c for c, t in zip(candidates, STEP_LADDER) if c[1] <= f - 1e-4 * t * decrease),
                               candidates[-1])
                 if chosen[1] > f:
@@ -136,7 +118,7 @@ def fit_hinge_weights(examples: DataFrame, d: int, reg: float = 1.0, x_col: str
                     break
         return w
     finally:
-        data.unpersist()
+        blocks.unpersist()
 
 
 class _HingeParams(HasFeaturesCol, HasLabelCol, HasPredictionCol, HasRawPredictionCol):

@@ -13,13 +13,13 @@ from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 import numpy as np
-import pandas as pd
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aloft.config import FEATURE_SETS, FLIGHT_FEATURES
 from aloft.operators import metrics as M
+from aloft.operators.blocks import cached_blocks, sum_over
 from aloft.plans import base
 from aloft.plans.models import (
     ALL_RUNS, DEFAULT_SEED, STUDY_RUNS, Run, as_vectors, cached, final_model, fit, linear_weights, margin_of,
@@ -266,17 +266,11 @@ def metrics_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 # The study's own SVM procedure: full-batch subgradient steps.
 
-def _active_sums(w: np.ndarray, d: int):
-    """Per-partition sum of s*x over rows inside the margin (s*(w.x) < 1)."""
-    def run(batches):
-        acc = np.zeros(d)
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            s = pdf["s"].to_numpy(dtype=float)
-            sx = pdf[[f"x{i}" for i in range(d)]].to_numpy(dtype=float) * s[:, None]
-            acc += sx[(sx @ w) < 1.0].sum(axis=0)
-        yield pd.DataFrame({"values": [acc]})
+def _active_sum_function(w: np.ndarray):
+    """Block function: sum of s*x over rows inside the margin (s*(w.x) < 1); columns s, x0.."""
+    def run(block: np.ndarray) -> np.ndarray:
+        sx = block[:, 1:] * block[:, :1]
+        return sx[(sx @ w) < 1.0].sum(axis=0)
     return run
 
 
@@ -287,24 +281,22 @@ def svm_subgradient(train: DataFrame, features: tuple[str, ...], iterations: int
     Step t: g = -(1/n) * sum of s*x over rows with s*(w.x) < 1, e = step/sqrt(t),
     w <- (1 - e*reg)*w - e*g; stop from step 2 on when the change is below
     ``tol`` times max(|w|, 1).  The weights (one number per feature) live on
-    the driver; each step is one pass in which every partition of the cached
-    rows sums its margin violators with NumPy, and only those sums (one
+    the driver; each step is one pass in which every partition's cached
+    block sums its margin violators with NumPy, and only those sums (one
     vector per partition) come back.
     """
     d = len(features)
-    data = cached(train.select((2.0 * F.col("label") - 1.0).alias("s"),
-                               *[F.col(c).alias(f"x{i}") for i, c in enumerate(features)]))
+    rows = train.select((2.0 * F.col("label") - 1.0).alias("s"),
+                        *[F.col(c).alias(f"x{i}") for i, c in enumerate(features)])
+    blocks = cached_blocks(rows, ["s"] + [f"x{i}" for i in range(d)])
     try:
-        n = data.count()
+        n = int(sum_over(blocks, lambda b: np.array([b.shape[0]], dtype=float), 1)[0])
         w = np.zeros(d)
         taken = 0
         if n == 0:
             return [0.0] * d, 0
         for t in range(1, iterations + 1):
-            total = np.zeros(d)
-            for r in data.mapInPandas(_active_sums(w, d), "values array<double>").collect():
-                total += np.asarray(r["values"])
-            g = -total / n
+            g = -sum_over(blocks, _active_sum_function(w), d) / n
             e = step / math.sqrt(t)
             new = (1.0 - e * reg) * w - e * g
             diff, norm = float(np.linalg.norm(new - w)), float(np.linalg.norm(new))
@@ -313,7 +305,7 @@ def svm_subgradient(train: DataFrame, features: tuple[str, ...], iterations: int
                 break
         return [float(v) for v in w], taken
     finally:
-        data.unpersist()
+        blocks.unpersist()
 
 
 def svm_sgd_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
