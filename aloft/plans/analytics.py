@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from aloft.config import HUB_AIRPORTS, TEST_YEAR, TRAIN_YEAR, WEATHER_FEATURES
 from aloft.functions.labels import is_late
+from aloft.operators.features import flight_features
+from aloft.operators.filters import hub_flights
 from aloft.operators.joins import daily_mean_weather, maybe_broadcast, weather_rows_per_day
 from aloft.operators.validation import with_flight_reason
 from aloft.plans import base
@@ -371,3 +373,22 @@ SELECT unique_carrier, year, CAST(count(*) AS BIGINT) AS n_lines, CAST(count(DIS
 FROM flight_records
 WHERE year IS DISTINCT FROM 'Year' AND cancelled = '0' AND tail_num IS NOT NULL AND tail_num <> ''
 GROUP BY unique_carrier, year"""
+
+
+def delay_rate_by_carrier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Late-departure share and mean delay per carrier and year over valid hub flights.
+
+    The carrier is not a model feature; this shows whether it would carry
+    signal beyond the calendar, hour and distance features.
+    """
+    lines = base.flight_lines(spark, tables_dir)
+    typed = lines.where(~is_flight_header(lines)).select(
+        *typed_flight_columns(lines), flight_field(lines, "unique_carrier").alias("unique_carrier"))
+    rows = flight_features(hub_flights(typed), keep=("unique_carrier",))
+    out = rows.groupBy("unique_carrier", "year").agg(*_rate_aggs(), F.avg("dep_delay").alias("mean_delay"))
+    return _with_share(out).select("unique_carrier", "year", "n_flights", "n_late", "late_share", "mean_delay")
+
+
+DELAY_RATE_BY_CARRIER_SQL = f"""WITH {FLIGHT_SCAN_SQL_CTE}
+SELECT unique_carrier, year, {_SQL_RATE}, avg(dep_delay) AS mean_delay
+FROM flight_features GROUP BY unique_carrier, year"""

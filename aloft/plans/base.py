@@ -121,7 +121,7 @@ flight_scan AS (
   SELECT {_sql_int('year')} AS year, {_sql_int('month')} AS month,
          {_sql_int('day_of_month')} AS day_of_month, {_sql_int('day_of_week')} AS day_of_week,
          {_sql_int('crs_dep_time')} AS crs_dep_time, {_sql_double('dep_delay')} AS dep_delay,
-         origin, {_sql_double('distance')} AS distance, cancelled, source_file, loaded_at
+         origin, {_sql_double('distance')} AS distance, cancelled, source_file, loaded_at, unique_carrier
   FROM flight_records WHERE year IS DISTINCT FROM 'Year'
 ),
 hub_rows AS (
@@ -140,7 +140,7 @@ flight_features AS (
          CAST(day_of_month AS DOUBLE) AS day_of_month, CAST(day_of_week AS DOUBLE) AS day_of_week,
          CAST(crs_dep_time // 100 AS DOUBLE) AS dep_hour, distance,
          CAST({_sql_holiday_distance('flight_date')} AS DOUBLE) AS days_from_holiday,
-         source_file, loaded_at
+         source_file, loaded_at, unique_carrier
   FROM checked_rows WHERE reason IS NULL
 )"""
 

@@ -263,6 +263,31 @@ def metrics_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _metrics_by(spark, tables_dir, F.month("flight_date").alias("month"))
 
 
+# Probability thresholds of the threshold sweep.
+SWEEP_THRESHOLDS = (0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9)
+
+
+def threshold_sweep_metrics(spark: SparkSession, tables_dir: str,
+                            thresholds: tuple[float, ...] = SWEEP_THRESHOLDS) -> DataFrame:
+    """Baseline model's 2008 counts and metrics when a flight is called late above each probability threshold.
+
+    Late flights are the minority class, so the 0.5 cut rarely predicts
+    late; lower cuts trade precision for recall.  A probability above t is
+    a margin above log(t / (1 - t)), so one aggregation counts every
+    threshold in a single pass.
+    """
+    scored = scored_baseline(spark, tables_dir)
+    aggs = []
+    for i, t in enumerate(thresholds):
+        pred = (F.col("margin") > math.log(t / (1.0 - t))).cast("double")
+        aggs += [a.alias(f"{c}_{i}") for c, a in zip(M.COUNT_COLUMNS, M.confusion_aggs(pred))]
+    wide = scored.agg(*aggs)
+    entries = [F.struct(F.lit(float(t)).alias("threshold"), *[F.col(f"{c}_{i}").alias(c) for c in M.COUNT_COLUMNS])
+               for i, t in enumerate(thresholds)]
+    counts = wide.select(F.explode(F.array(*entries)).alias("c")).select("c.*")
+    return M.with_metrics(counts)
+
+
 # ---------------------------------------------------------------------------
 # The study's own SVM procedure: full-batch subgradient steps.
 

@@ -21,6 +21,7 @@ CASES = [
     ("late_flight_records", A.late_flight_records, A.LATE_FLIGHT_RECORDS_SQL),
     ("load_audit", A.load_audit, A.LOAD_AUDIT_SQL),
     ("weather_monthly_summary", A.weather_monthly_summary, A.WEATHER_MONTHLY_SUMMARY_SQL),
+    ("delay_rate_by_carrier", A.delay_rate_by_carrier, A.DELAY_RATE_BY_CARRIER_SQL),
     ("flight_record_dedup", D.flight_record_dedup, D.FLIGHT_RECORD_DEDUP_SQL),
     ("flight_latest_version", D.flight_latest_version, D.FLIGHT_LATEST_VERSION_SQL),
 ]

@@ -166,3 +166,15 @@ def test_baseline_scoring_agrees_with_metrics(spark, small_dir):
     assert m.tp + m.fn == m.delayed_test
     by_airport = experiments.metrics_by_airport(spark, small_dir).collect()
     assert sum(r.tp for r in by_airport) == m.tp and sum(r.n_test for r in by_airport) == m.n_test
+
+
+def test_threshold_sweep_half_equals_baseline(spark, small_dir):
+    sweep = {r.threshold: r for r in experiments.threshold_sweep_metrics(spark, small_dir).collect()}
+    assert sorted(sweep) == list(experiments.SWEEP_THRESHOLDS)
+    base_row = experiments.baseline_delay_metrics(spark, small_dir).collect()[0]
+    half = sweep[0.5]
+    assert (half.tp, half.tn, half.fp, half.fn) == (base_row.tp, base_row.tn, base_row.fp, base_row.fn)
+    # Raising the threshold never predicts more flights late.
+    predicted_late = [sweep[t].tp + sweep[t].fp for t in experiments.SWEEP_THRESHOLDS]
+    assert predicted_late == sorted(predicted_late, reverse=True)
+    assert all(r.tp + r.tn + r.fp + r.fn == base_row.n_test for r in sweep.values())
