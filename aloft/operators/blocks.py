@@ -41,10 +41,16 @@ def _load(row) -> np.ndarray:
 def cached_blocks(rows: DataFrame, columns: list[str]) -> RDD:
     """One float matrix (rows x len(columns)) per partition, cached in memory and disk.
 
-    A lost block is rebuilt from the DataFrame's lineage.
+    The examples are spread over at least the session's default parallelism
+    so every pass uses all cores; inputs that already have more partitions
+    keep theirs.  A lost block is rebuilt from the DataFrame's lineage.
     """
     width = len(columns)
-    packed = rows.select(*columns).mapInPandas(_to_block(width), "block binary")
+    selected = rows.select(*columns)
+    parallelism = selected.sparkSession.sparkContext.defaultParallelism
+    if selected.rdd.getNumPartitions() < parallelism:
+        selected = selected.repartition(parallelism)
+    packed = selected.mapInPandas(_to_block(width), "block binary")
     return packed.rdd.map(_load).persist(StorageLevel.MEMORY_AND_DISK)
 
 

@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from aloft.operators.blocks import cached_blocks, sum_over
 
 # Smoothing levels of the continuation, from coarse to (numerically) exact.
-SMOOTHING_SCHEDULE = tuple(10.0 ** -k for k in range(0, 12))
+SMOOTHING_SCHEDULE = tuple(10.0 ** -k for k in range(1, 12))
 # Step lengths tried at once by each pass (a backtracking ladder).
 STEP_LADDER = tuple(0.5 ** k for k in range(0, 21))
 
@@ -42,12 +42,12 @@ def _dot(weights, xs: list[Column]) -> Column:
     return out
 
 
-def _ladder_function(w: np.ndarray, step: np.ndarray, tau: float, d: int):
+def _ladder_function(w: np.ndarray, step: np.ndarray, tau: float, d: int, ladder: tuple[float, ...]):
     """Block function: loss, gradient and Hessian sums at w - t*step for every t of the ladder.
 
     A block's columns are s, x0 .. x(d-1).
     """
-    ts = np.asarray(STEP_LADDER)
+    ts = np.asarray(ladder)
     width = 1 + d + d * d
 
     def run(block: np.ndarray) -> np.ndarray:
@@ -67,11 +67,12 @@ def _ladder_function(w: np.ndarray, step: np.ndarray, tau: float, d: int):
     return run
 
 
-def _ladder_stats(blocks, w: np.ndarray, step: np.ndarray, tau: float, n: int, reg: float, d: int):
+def _ladder_stats(blocks, w: np.ndarray, step: np.ndarray, tau: float, n: int, reg: float, d: int,
+                  ladder: tuple[float, ...] = (1.0,)):
     width = 1 + d + d * d
-    flat = sum_over(blocks, _ladder_function(w, step, tau, d), len(STEP_LADDER) * width)
+    flat = sum_over(blocks, _ladder_function(w, step, tau, d, ladder), len(ladder) * width)
     out = []
-    for k, t in enumerate(STEP_LADDER):
+    for k, t in enumerate(ladder):
         row = flat[k * width:(k + 1) * width]
         wk = w - t * step
         f = row[0] / n + 0.5 * reg * float(wk @ wk)
@@ -107,7 +108,7 @@ def fit_hinge_weights(examples: DataFrame, d: int, reg: float = 1.0, x_col: str
                 decrease = float(g @ step)
                 if decrease <= enough:
                     break
-                candidates = _ladder_stats(blocks, w, step, tau, n, reg, d)
+                candidates = _ladder_stats(blocks, w, step, tau, n, reg, d, STEP_LADDER)
                 chosen = next((c for c, t in zip(candidates, STEP_LADDER) if c[1] <= f - 1e-4 * t * decrease),
                               candidates[-1])
                 if chosen[1] > f:
