@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aloft.config import FLIGHT_FEATURES, FLIGHT_WEATHER_FEATURES
+from aloft.operators.validation import flight_quarantine, weather_quarantine
+from aloft.plans import base
 from aloft.plans.base import DATASETS_SQL_CTE
 from aloft.plans.datasets import both_datasets
 from aloft.session import stable_name, work_path
@@ -57,6 +60,62 @@ def flight_feature_table_write(spark: SparkSession, tables_dir: str) -> DataFram
     return read_feature_table(spark, write_feature_table(spark, tables_dir))
 
 
+def _dataset_dir(spark: SparkSession, tables_dir: str, name: str) -> str:
+    return work_path(spark, "datasets", stable_name(tables_dir), name)
+
+
+def write_flight_dataset(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> str:
+    """Write the flight-only train/test sets (partitioned by split) and the flight quarantine table.
+
+    The quarantine holds the operated hub lines that cannot become features,
+    with the first reason; the job never fails on a bad value.  Both
+    outputs replace their previous contents.
+    """
+    out_dir = out_dir or _dataset_dir(spark, tables_dir, "flight")
+    flight_quarantine(base.hub_rows(spark, tables_dir)).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    base.flight_dataset_rows(spark, tables_dir).write.mode("overwrite").partitionBy("split").parquet(
+        f"{out_dir}/sets")
+    return out_dir
+
+
+def write_flight_weather_dataset(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> str:
+    """Write the joined flight-plus-weather train/test sets and the weather quarantine table."""
+    out_dir = out_dir or _dataset_dir(spark, tables_dir, "flight_weather")
+    weather = base.weather_scan(spark, tables_dir, keep=("station", "source_file"))
+    weather_quarantine(weather).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    base.flight_weather_dataset_rows(spark, tables_dir).write.mode("overwrite").partitionBy("split").parquet(
+        f"{out_dir}/sets")
+    return out_dir
+
+
+def flight_dataset_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Build and write the labeled flight-only sets; returns the written sets."""
+    out_dir = write_flight_dataset(spark, tables_dir)
+    return spark.read.parquet(f"{out_dir}/sets").select("split", "origin", "flight_date", "label", *FLIGHT_FEATURES)
+
+
+def flight_weather_dataset_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Build and write the labeled flight-plus-weather sets; returns the written sets."""
+    out_dir = write_flight_weather_dataset(spark, tables_dir)
+    return spark.read.parquet(f"{out_dir}/sets").select(
+        "split", "origin", "flight_date", "label", *FLIGHT_WEATHER_FEATURES)
+
+
+def flight_row_validation_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the flight quarantine table (invalid operated hub lines with their reason) and return it."""
+    path = f"{_dataset_dir(spark, tables_dir, 'flight_quarantine')}"
+    flight_quarantine(base.hub_rows(spark, tables_dir)).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path).select("source_file", "loaded_at", "origin", "reason")
+
+
+def weather_row_validation_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the weather quarantine table (unreadable weather lines with their reason) and return it."""
+    path = f"{_dataset_dir(spark, tables_dir, 'weather_quarantine')}"
+    weather = base.weather_scan(spark, tables_dir, keep=("station", "source_file"))
+    weather_quarantine(weather).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path).select("station", "airport_code", "source_file", "loaded_at", "reason")
+
+
 def feature_set_rows(table: DataFrame, feature_set: str) -> DataFrame:
     """One feature set's rows; the partition filter prunes the other set's files."""
     return table.where(F.col("feature_set") == feature_set)

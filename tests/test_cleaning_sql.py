@@ -2,7 +2,7 @@
 
 import pytest
 
-from aloft.plans import cleaning
+from aloft.plans import cleaning, tables
 from tests.sqlcheck import assert_same_rows, duckdb_connection
 
 CASES = [
@@ -12,6 +12,8 @@ CASES = [
     ("hub_flights", cleaning.hub_flights, cleaning.HUB_FLIGHTS_SQL),
     ("flight_row_validation", cleaning.flight_row_validation, cleaning.FLIGHT_ROW_VALIDATION_SQL),
     ("weather_row_validation", cleaning.weather_row_validation, cleaning.WEATHER_ROW_VALIDATION_SQL),
+    ("flight_row_validation_job", tables.flight_row_validation_job, cleaning.FLIGHT_ROW_VALIDATION_SQL),
+    ("weather_row_validation_job", tables.weather_row_validation_job, cleaning.WEATHER_ROW_VALIDATION_SQL),
     ("flight_features", cleaning.flight_features, cleaning.FLIGHT_FEATURES_SQL),
     ("weather_features", cleaning.weather_features, cleaning.WEATHER_FEATURES_SQL),
     ("flight_weather_join", cleaning.flight_weather_join, cleaning.FLIGHT_WEATHER_JOIN_SQL),

@@ -20,6 +20,8 @@ CASES = [
     ("metrics_report", datasets.metrics_report, datasets.METRICS_REPORT_SQL),
     ("majority_baseline_metrics", datasets.majority_baseline_metrics, datasets.MAJORITY_BASELINE_METRICS_SQL),
     ("flight_feature_table_write", tables.flight_feature_table_write, tables.FLIGHT_FEATURE_TABLE_WRITE_SQL),
+    ("flight_dataset_job", tables.flight_dataset_job, datasets.FLIGHT_DATASET_SQL),
+    ("flight_weather_dataset_job", tables.flight_weather_dataset_job, datasets.FLIGHT_WEATHER_DATASET_SQL),
 ]
 
 
