@@ -17,7 +17,7 @@ from aloft.operators.features import flight_features, weather_features
 from aloft.operators.filters import hub_flights
 from aloft.operators.joins import join_weather
 from aloft.plans import base
-from aloft.plans.deliveries import LINE_COLUMNS
+from aloft.plans.deliveries import FLIGHT_IDENTITY, LINE_COLUMNS, VERSION_ORDER, identified_lines
 from aloft.plans.models import as_vectors
 from aloft.operators.vectors import feature_array
 from aloft.session import stable_name, work_path
@@ -282,3 +282,44 @@ def weather_daily_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_weather_table(spark, f"{job}/table")
 
 
+
+
+# ---------------------------------------------------------------------------
+# Latest version of each scheduled flight, kept as a keyed table.
+
+def merge_flight_versions(lines: DataFrame, table: str, batch_id: int) -> None:
+    """Upsert one batch of delivered lines into the table keyed by the flight identity.
+
+    The batch is reduced to one row per identity (its latest line and its
+    line count) and written as the batch's own partition, replaced as a
+    whole if the batch is replayed; files already processed are never read
+    again, so re-delivered lines cannot double the counts.
+    """
+    per_identity = identified_lines(lines).groupBy(*FLIGHT_IDENTITY).agg(
+        F.max(F.struct(*VERSION_ORDER)).alias("latest"), F.count(F.lit(1)).alias("versions"))
+    per_identity.write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
+
+
+def read_flight_versions(spark: SparkSession, table: str) -> DataFrame:
+    """Current version per flight identity: the greatest latest line over all batches, counts summed."""
+    log = spark.read.parquet(table)
+    current = log.groupBy(*FLIGHT_IDENTITY).agg(F.max("latest").alias("latest"), F.sum("versions").alias("versions"))
+    return current.select(*FLIGHT_IDENTITY, "latest.dep_delay", "latest.cancelled", "latest.source_file",
+                          "latest.loaded_at", "versions")
+
+
+def stream_flight_versions(spark: SparkSession, source: str, table: str, checkpoint: str,
+                           max_files_per_trigger: int | None = None) -> None:
+    lines = flight_line_stream(spark, source, max_files_per_trigger)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        merge_flight_versions(batch, table, batch_id)
+
+    run_available(lines.writeStream.foreachBatch(write), checkpoint)
+
+
+def flight_latest_version_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Latest-loaded line per scheduled flight, upserted into a keyed table as lines are loaded."""
+    job = _job_dir(spark, "flight_versions", tables_dir)
+    stream_flight_versions(spark, table_path(tables_dir, "flight_records"), f"{job}/table", f"{job}/checkpoint")
+    return read_flight_versions(spark, f"{job}/table")

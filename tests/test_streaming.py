@@ -117,3 +117,10 @@ def test_streaming_scoring_uses_saved_model(spark, tmp_path, flight_landing, sma
     weights = [float(v) for v in PipelineModel.load(model_path).stages[-1].coefficients]
     assert weights == pytest.approx(baseline_weights(spark, small_dir), rel=1e-6)
     assert got.where("(label = 1.0) != (dep_delay >= 15)").count() == 0
+
+
+def test_flight_versions_upsert_equals_batch(spark, tmp_path, flight_landing, odd_dir):
+    table, ck = str(tmp_path / "table"), str(tmp_path / "ck")
+    _run_in_two_deliveries(flight_landing, lambda src: jobs.stream_flight_versions(spark, src, table, ck, 1))
+    con = duckdb_connection(odd_dir)
+    assert assert_same_rows(jobs.read_flight_versions(spark, table), con, deliveries.FLIGHT_LATEST_VERSION_SQL) > 0
