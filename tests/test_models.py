@@ -178,3 +178,38 @@ def test_threshold_sweep_half_equals_baseline(spark, small_dir):
     predicted_late = [sweep[t].tp + sweep[t].fp for t in experiments.SWEEP_THRESHOLDS]
     assert predicted_late == sorted(predicted_late, reverse=True)
     assert all(r.tp + r.tn + r.fp + r.fn == base_row.n_test for r in sweep.values())
+
+
+def test_full_grid_has_sixteen_runs_sharing_counts(spark, small_dir):
+    full = {(r.model, r.feature_set, r.scaled): r for r in experiments.full_experiment_grid(spark, small_dir).collect()}
+    assert len(full) == 16
+    study = {(r.model, r.feature_set, r.scaled): r for r in experiments.experiment_grid(spark, small_dir).collect()}
+    assert set(study) <= set(full)
+    for key, r in study.items():
+        assert (full[key].n_train, full[key].n_test) == (r.n_train, r.n_test)
+    for r in full.values():
+        assert r.tp + r.tn + r.fp + r.fn == r.n_test
+
+
+def test_seeded_tree_repeats(spark, small_dir):
+    first = sorted(tuple(r) for r in experiments.decision_tree(spark, small_dir).collect())
+    second = sorted(tuple(r) for r in experiments.decision_tree(spark, small_dir).collect())
+    assert first == second
+
+
+def test_separable_examples_are_learned(spark):
+    """Made-up examples where late flights are exactly those with hour >= 17."""
+    from pyspark.ml.linalg import Vectors
+
+    from aloft.plans.models import make_estimator
+
+    rows = []
+    for hour in range(5, 24):
+        for month in (1, 4, 7, 10):
+            label = 1.0 if hour >= 17 else 0.0
+            rows.append((label, Vectors.dense([float(month), float(hour) - 16.5])))
+    df = spark.createDataFrame(rows, ["label", "raw_features"])
+    for model in ("decision_tree", "logistic_regression"):
+        fitted = make_estimator(model, features_col="raw_features").fit(df)
+        wrong = fitted.transform(df).where("prediction != label").count()
+        assert wrong == 0, model
