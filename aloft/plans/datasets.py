@@ -7,7 +7,10 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from aloft.config import FEATURE_SETS, FLIGHT_FEATURES, TEST_YEAR, TRAIN_YEAR
+from aloft.config import (
+    FEATURE_SETS, FLIGHT_FEATURES, FLIGHT_WEATHER_FEATURES, TEST_YEAR, TRAIN_YEAR, WEATHER_FEATURES,
+)
+from aloft.operators.joins import maybe_broadcast
 from aloft.functions.labels import is_late
 from aloft.functions.text import decimal_text
 from aloft.operators import metrics as M
@@ -50,14 +53,40 @@ FLIGHT_WEATHER_DATASET_SQL = f"WITH {DATASETS_SQL_CTE} SELECT * FROM flight_weat
 
 
 def both_datasets(spark: SparkSession, tables_dir: str, feature_sets: tuple[str, ...] | None = None) -> DataFrame:
-    """Labeled sets in one table: feature_set, split, origin, flight_date, label, features array."""
-    parts = [
-        base.dataset_rows(spark, tables_dir, name).select(
-            F.lit(name).alias("feature_set"), "split", "origin", "flight_date", "label",
-            feature_array(features).alias("features"))
-        for name, features in FEATURE_SETS.items() if feature_sets is None or name in feature_sets
-    ]
-    return reduce(DataFrame.unionByName, parts)
+    """Labeled sets in one table: feature_set, split, origin, flight_date, label, features array.
+
+    Both sets come from one scan of the flight lines: flights are left-joined
+    to the weather rows of their airport-day, each weather row numbered
+    within its day.  A joined row belongs to the flight-only set when it is
+    the day's first weather row or the flight found no weather (so every
+    flight line counts once), and to the flight-plus-weather set when it
+    found weather (once per weather row, as the inner join gives).
+    """
+    wanted = tuple(feature_sets or FEATURE_SETS)
+    if wanted == ("flight",):
+        rows = base.flight_dataset_rows(spark, tables_dir)
+        return rows.select(F.lit("flight").alias("feature_set"), "split", "origin", "flight_date", "label",
+                           feature_array(FLIGHT_FEATURES).alias("features"))
+    flights = base.labeled(base.flight_feature_rows(spark, tables_dir), FLIGHT_FEATURES)
+    day = Window.partitionBy("airport_code", "obs_date").orderBy(*WEATHER_FEATURES)
+    weather = base.weather_feature_rows(spark, tables_dir).select(
+        F.col("airport_code").alias("_w_airport"), F.col("obs_date").alias("_w_date"), *WEATHER_FEATURES,
+        F.row_number().over(day).alias("_w_index"))
+    weather = maybe_broadcast(weather)
+    cond = (flights["origin"] == weather["_w_airport"]) & (flights["flight_date"] == weather["_w_date"])
+    joined = flights.join(weather, cond, "left")
+    keys = [F.col("split"), F.col("origin"), F.col("flight_date"), F.col("label")]
+    entries = []
+    if "flight" in wanted:
+        first = F.col("_w_index").isNull() | (F.col("_w_index") == 1)
+        entries.append(F.when(first, F.struct(F.lit("flight").alias("feature_set"), *keys,
+                                              feature_array(FLIGHT_FEATURES).alias("features"))))
+    if "flight_weather" in wanted:
+        entries.append(F.when(F.col("_w_index").isNotNull(), F.struct(
+            F.lit("flight_weather").alias("feature_set"), *keys,
+            feature_array(FLIGHT_WEATHER_FEATURES).alias("features"))))
+    tagged = joined.select(F.explode(F.filter(F.array(*entries), lambda e: e.isNotNull())).alias("e"))
+    return tagged.select("e.*")
 
 
 def feature_vector(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -5,9 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aloft.config import FEATURE_SETS, FLIGHT_FEATURES, FLIGHT_WEATHER_FEATURES, WEATHER_FEATURES
-from aloft.operators.joins import join_weather
-from aloft.operators.vectors import feature_array
+from aloft.config import FLIGHT_FEATURES, FLIGHT_WEATHER_FEATURES
 from aloft.operators.validation import flight_quarantine, weather_quarantine
 from aloft.plans import base
 from aloft.plans.base import DATASETS_SQL_CTE
@@ -36,25 +34,13 @@ def write_feature_table(spark: SparkSession, tables_dir: str, path: str | None =
                         feature_sets: tuple[str, ...] | None = None) -> str:
     """Write labeled sets partitioned by feature set and split; returns the table path.
 
-    The raw flight lines are scanned once: the flight-only set is written
-    first, and the flight-plus-weather set is derived from those written
-    rows (far smaller than the raw lines) joined to the weather.  Only the
-    partitions of ``feature_sets`` (default: both) are replaced.
+    Both sets are built from one scan of the flight lines (``both_datasets``)
+    and written by one job.  Only the partitions of ``feature_sets``
+    (default: both) are replaced.
     """
     path = path or feature_table_path(spark, tables_dir)
-    sets = feature_sets or tuple(FEATURE_SETS)
-    flight = both_datasets(spark, tables_dir, ("flight",)).select(*FEATURE_TABLE_COLUMNS)
-    write_partitions(flight, path, ("feature_set", "split"))
-    if "flight_weather" in sets:
-        # Read the flight partitions by their own folder, so the table being
-        # written is not also the table being read.
-        written = spark.read.option("basePath", f"{path}/feature_set=flight").parquet(f"{path}/feature_set=flight")
-        weather = base.weather_feature_rows(spark, tables_dir)
-        joined = join_weather(written, weather)
-        rows = joined.select(
-            F.lit("flight_weather").alias("feature_set"), "split", "origin", "flight_date", "label",
-            F.concat(F.col("features"), feature_array(WEATHER_FEATURES)).alias("features"))
-        write_partitions(rows, path, ("feature_set", "split"))
+    rows = both_datasets(spark, tables_dir, feature_sets).select(*FEATURE_TABLE_COLUMNS)
+    write_partitions(rows, path, ("feature_set", "split"))
     return path
 
 

@@ -112,3 +112,11 @@ def test_daily_summary_joins_aggregates_not_rows(spark, small_dir):
     join_line = [line for line in plan.splitlines() if "Join" in line][0]
     below = plan.split(join_line)[1]
     assert "HashAggregate" in below
+
+
+def test_both_labeled_sets_come_from_one_scan(spark, small_dir):
+    from aloft.plans import datasets
+
+    plan = _plan(datasets.feature_vector(spark, small_dir))
+    assert plan.count("flight_records.parquet") == 1
+    assert "BroadcastHashJoin" in plan
