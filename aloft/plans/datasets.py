@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -14,7 +13,7 @@ from aloft.operators.joins import maybe_broadcast
 from aloft.functions.labels import is_late
 from aloft.functions.text import decimal_text
 from aloft.operators import metrics as M
-from aloft.operators.vectors import feature_array, fit_moments, moment_table, standardize_columns
+from aloft.operators.vectors import feature_array, standardized
 from aloft.plans import base
 from aloft.plans.base import DATASETS_SQL_CTE, FLIGHT_SCAN_SQL_CTE
 
@@ -178,14 +177,43 @@ SELECT feature_set, split, CAST(count(*) AS BIGINT) AS n_rows, CAST(count_if(lab
 FROM both_sets GROUP BY feature_set, split"""
 
 
+def _feature_name(i: int):
+    """Name of the i-th (0-based) feature of the row's feature set, or null past the set's end."""
+    expr = None
+    for name, features in FEATURE_SETS.items():
+        value = F.lit(features[i]) if i < len(features) else F.lit(None).cast("string")
+        expr = F.when(F.col("feature_set") == name, value) if expr is None else expr.when(
+            F.col("feature_set") == name, value)
+    return expr
+
+
+def array_moments(rows: DataFrame, by: tuple[str, ...] = (), extra: tuple = ()) -> DataFrame:
+    """Per feature set (and ``by``) and feature: n_rows, mean, sample std and ``extra`` stats.
+
+    One aggregation over the feature arrays of both sets computes every
+    feature's moments at once; positions past a set's length are dropped.
+    """
+    width = max(len(f) for f in FEATURE_SETS.values())
+    aggs = [F.count(F.lit(1)).alias("n_rows")]
+    for i in range(width):
+        x = F.try_element_at(F.col("features"), F.lit(i + 1))
+        aggs += [F.avg(x).alias(f"_mean_{i}"), F.stddev_samp(x).alias(f"_std_{i}")]
+        aggs += [fn(x).alias(f"_x{j}_{i}") for j, fn in enumerate(extra)]
+    wide = rows.groupBy("feature_set", *by).agg(*aggs)
+    entries = []
+    for i in range(width):
+        fields = [_feature_name(i).alias("feature"), F.lit(i + 1).alias("position"),
+                  F.col(f"_mean_{i}").alias("mean"), F.col(f"_std_{i}").alias("std")]
+        fields += [F.col(f"_x{j}_{i}").alias(f"extra_{j}") for j in range(len(extra))]
+        entries.append(F.struct(*fields))
+    out = wide.select("feature_set", *by, "n_rows", F.explode(F.array(*entries)).alias("m"))
+    return out.select("feature_set", *by, "n_rows", "m.*").where(F.col("feature").isNotNull())
+
+
 def feature_moments(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per feature set and feature: training mean and sample standard deviation (the scaler's parameters)."""
-    parts = []
-    for name, features in FEATURE_SETS.items():
-        train = base.dataset_rows(spark, tables_dir, name).where(F.col("split") == "train")
-        parts.append(moment_table(train, features).select(
-            F.lit(name).alias("feature_set"), "feature", "position", "n_rows", "mean", "std"))
-    return reduce(DataFrame.unionByName, parts)
+    train = both_datasets(spark, tables_dir).where(F.col("split") == "train")
+    return array_moments(train).select("feature_set", "feature", "position", "n_rows", "mean", "std")
 
 
 def _sql_moments(split_filter: str, extra: bool = False) -> str:
@@ -209,13 +237,9 @@ FEATURE_MOMENTS_SQL = f"WITH {DATASETS_SQL_CTE} " + _sql_moments("WHERE split =
 
 def feature_moments_by_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per feature set, split and feature: n_rows, mean, sample std, min and max, to spot drift."""
-    parts = []
-    for name, features in FEATURE_SETS.items():
-        rows = base.dataset_rows(spark, tables_dir, name)
-        table = moment_table(rows, features, extra=(F.min, F.max), by=("split",))
-        parts.append(table.select(F.lit(name).alias("feature_set"), "split", "feature", "n_rows", "mean", "std",
-                                  F.col("extra_0").alias("min"), F.col("extra_1").alias("max")))
-    return reduce(DataFrame.unionByName, parts)
+    table = array_moments(both_datasets(spark, tables_dir), by=("split",), extra=(F.min, F.max))
+    return table.select("feature_set", "split", "feature", "n_rows", "mean", "std",
+                        F.col("extra_0").alias("min"), F.col("extra_1").alias("max"))
 
 
 FEATURE_MOMENTS_BY_SPLIT_SQL = f"WITH {DATASETS_SQL_CTE} {_sql_moments('', extra=True)}"
@@ -224,17 +248,23 @@ FEATURE_MOMENTS_BY_SPLIT_SQL = f"WITH {DATASETS_SQL_CTE} {_sql_moments('', extra
 def standardized_sets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Both labeled sets with every feature standardized by its set's training moments.
 
-    The moments are fitted on training rows only (one aggregate row per
-    set) and applied as constants, so test rows never move them.
+    The moments are fitted on training rows only (one aggregation, at most
+    one mean and std per feature of each set) and applied as constants, so
+    test rows never move them.
     """
-    parts = []
+    rows = both_datasets(spark, tables_dir)
+    fitted = {(r["feature_set"], r["position"]): (r["mean"], r["std"])
+              for r in array_moments(rows.where(F.col("split") == "train")).collect()}
+    scaled = None
     for name, features in FEATURE_SETS.items():
-        rows = base.dataset_rows(spark, tables_dir, name)
-        moments = fit_moments(rows.where(F.col("split") == "train"), features)
-        scaled = standardize_columns(rows, features, moments)
-        parts.append(scaled.select(F.lit(name).alias("feature_set"), "split", "origin", "flight_date", "label",
-                                   feature_array(features).alias("features")))
-    return reduce(DataFrame.unionByName, parts)
+        elems = []
+        for i in range(len(features)):
+            mean, std = fitted.get((name, i + 1), (None, None))
+            elems.append(standardized(F.col("features")[i], mean, std))
+        expr = F.array(*elems)
+        scaled = F.when(F.col("feature_set") == name, expr) if scaled is None else scaled.when(
+            F.col("feature_set") == name, expr)
+    return rows.select("feature_set", "split", "origin", "flight_date", "label", scaled.alias("features"))
 
 
 def standardized_features(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -299,13 +329,22 @@ SELECT metric, fraction, round(fraction * 100, 2) AS percent, printf('%.2f', rou
 
 
 def majority_baseline_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The always-on-time predictor scored on each feature set's test split."""
-    parts = []
-    for name in FEATURE_SETS:
-        test = base.dataset_rows(spark, tables_dir, name).where(F.col("split") == "test")
-        counts = M.confusion_counts(test.select(F.lit(0.0).alias("prediction"), "label"))
-        parts.append(M.with_metrics(counts).select(F.lit(name).alias("feature_set"), "*"))
-    return reduce(DataFrame.unionByName, parts)
+    """The always-on-time predictor scored on each feature set's test split.
+
+    One conditional aggregation over both sets' test rows counts every set,
+    so each set has its row even when its test split is empty.
+    """
+    test = both_datasets(spark, tables_dir).where(F.col("split") == "test")
+    aggs = []
+    for i, name in enumerate(FEATURE_SETS):
+        in_set = F.col("feature_set") == name
+        aggs += [a.alias(f"{c}_{i}") for c, a in zip(M.COUNT_COLUMNS, M.confusion_aggs(
+            F.when(in_set, F.lit(0.0)), F.when(in_set, F.col("label"))))]
+    wide = test.agg(*aggs)
+    entries = [F.struct(F.lit(name).alias("feature_set"), *[F.col(f"{c}_{i}").alias(c) for c in M.COUNT_COLUMNS])
+               for i, name in enumerate(FEATURE_SETS)]
+    counts = wide.select(F.explode(F.array(*entries)).alias("c")).select("c.*")
+    return M.with_metrics(counts)
 
 
 MAJORITY_BASELINE_METRICS_SQL = f"""WITH {DATASETS_SQL_CTE},
