@@ -11,28 +11,6 @@ def feature_array(features: tuple[str, ...]) -> Column:
     return F.array(*[F.col(c).cast("double") for c in features])
 
 
-def moment_table(rows: DataFrame, features: tuple[str, ...], extra: tuple[Column, ...] = (),
-                 by: tuple[str, ...] = ()) -> DataFrame:
-    """One row per feature: position, n_rows, mean, sample std (n-1), plus ``extra`` stats.
-
-    A single aggregation computes every feature's moments in one pass;
-    the result is then unpivoted to one row per feature.
-    ``extra`` holds functions of a column name returning an aggregate, e.g. min.
-    """
-    aggs = [F.count(F.lit(1)).alias("n_rows")]
-    for i, c in enumerate(features):
-        aggs += [F.avg(c).alias(f"_mean_{i}"), F.stddev_samp(c).alias(f"_std_{i}")]
-        aggs += [fn(c).alias(f"_x{j}_{i}") for j, fn in enumerate(extra)]
-    wide = rows.groupBy(*by).agg(*aggs) if by else rows.agg(*aggs)
-    entries = []
-    for i, c in enumerate(features):
-        fields = [F.lit(c).alias("feature"), F.lit(i + 1).alias("position"),
-                  F.col(f"_mean_{i}").alias("mean"), F.col(f"_std_{i}").alias("std")]
-        fields += [F.col(f"_x{j}_{i}").alias(f"extra_{j}") for j in range(len(extra))]
-        entries.append(F.struct(*fields))
-    return wide.select(*by, "n_rows", F.explode(F.array(*entries)).alias("m")).select(*by, "n_rows", "m.*")
-
-
 def fit_moments(train: DataFrame, features: tuple[str, ...]) -> list[tuple[float | None, float | None]]:
     """Training means and sample standard deviations, as (mean, std) per feature.
 
