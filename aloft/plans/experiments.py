@@ -25,7 +25,7 @@ from aloft.plans.models import (
     ALL_RUNS, DEFAULT_SEED, STUDY_RUNS, Run, as_vectors, cached, final_model, fit, linear_weights, margin_of,
 )
 from aloft.plans.tables import (
-    feature_set_rows, read_feature_table, write_feature_table, write_partitions,
+    feature_set_rows, feature_table_path, read_feature_table, write_feature_table, write_partitions,
 )
 from aloft.session import run_id, stable_name, work_path
 
@@ -222,10 +222,16 @@ def baseline_weights(spark: SparkSession, tables_dir: str) -> list[float]:
 
 
 def scored_baseline(spark: SparkSession, tables_dir: str, weights: list[float] | None = None) -> DataFrame:
-    """Every 2008 flight-only test row with the baseline margin w.x and hard prediction."""
-    weights = weights if weights is not None else baseline_weights(spark, tables_dir)
-    test = base.flight_dataset_rows(spark, tables_dir).where(F.col("split") == "test")
-    margin = margin_of(weights, FLIGHT_FEATURES)
+    """Every 2008 flight-only test row with the baseline margin w.x and hard prediction.
+
+    The test rows come from the written feature table (its flight/test
+    partition), not from another scan of the raw lines.
+    """
+    if weights is None:
+        weights = baseline_weights(spark, tables_dir)
+    table = read_feature_table(spark, feature_table_path(spark, tables_dir))
+    test = feature_set_rows(table, "flight").where(F.col("split") == "test")
+    margin = margin_of(weights, [F.col("features")[i] for i in range(len(FLIGHT_FEATURES))])
     return test.select("origin", "flight_date", "label", margin.alias("margin"),
                        (margin > 0).cast("double").alias("prediction"))
 
@@ -239,7 +245,8 @@ def baseline_delay_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Baseline logistic regression on flight-only features: 2008 confusion counts and metrics."""
     weights = baseline_weights(spark, tables_dir)
     scored = scored_baseline(spark, tables_dir, weights)
-    n_train = base.flight_dataset_rows(spark, tables_dir).where(F.col("split") == "train").count()
+    table = read_feature_table(spark, feature_table_path(spark, tables_dir))
+    n_train = feature_set_rows(table, "flight").where(F.col("split") == "train").count()
     counts = scored.agg(F.lit(n_train).cast("bigint").alias("n_train"), F.count(F.lit(1)).alias("n_test"),
                         F.count_if(F.col("label") == 1.0).alias("delayed_test"), *M.confusion_aggs())
     return M.with_metrics(counts).select(

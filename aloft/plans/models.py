@@ -112,9 +112,9 @@ def linear_weights(model: PipelineModel) -> list[float]:
     return [float(v) for v in final_model(model).coefficients.toArray()]
 
 
-def margin_of(weights: list[float], features: tuple[str, ...]) -> Column:
-    """w.x over named feature columns, as a code-generated column expression."""
-    terms = [F.col(c) * F.lit(w) for c, w in zip(features, weights)]
+def margin_of(weights: list[float], features) -> Column:
+    """w.x over feature columns (names or Column expressions), as a code-generated expression."""
+    terms = [(F.col(c) if isinstance(c, str) else c) * F.lit(w) for c, w in zip(features, weights)]
     out = terms[0]
     for t in terms[1:]:
         out = out + t
