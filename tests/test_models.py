@@ -213,3 +213,22 @@ def test_separable_examples_are_learned(spark):
         fitted = make_estimator(model, features_col="raw_features").fit(df)
         wrong = fitted.transform(df).where("prediction != label").count()
         assert wrong == 0, model
+
+
+def test_hinge_pipeline_saves_and_loads(spark, tmp_path):
+    """Made-up examples; a saved SVM pipeline reloads with the same weights and predictions."""
+    from pyspark.ml import PipelineModel
+    from pyspark.ml.linalg import Vectors
+
+    from aloft.plans.models import make_pipeline
+
+    rows = [(1.0 if h >= 17 else 0.0, Vectors.dense([float(m), float(h) - 16.5])) for h in range(5, 24) for m in (1, 7)]
+    df = spark.createDataFrame(rows, ["label", "raw_features"])
+    model = make_pipeline("linear_svm", scaled=True).fit(df)
+    path = str(tmp_path / "svm")
+    model.write().overwrite().save(path)
+    loaded = PipelineModel.load(path)
+    assert list(loaded.stages[-1].coefficients) == list(model.stages[-1].coefficients)
+    before = [r.prediction for r in model.transform(df).collect()]
+    after = [r.prediction for r in loaded.transform(df).collect()]
+    assert before == after
