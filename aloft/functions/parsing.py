@@ -20,10 +20,12 @@ SHORT_DATE_TEXT = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{2}\z"
 
 
 def parse_int(text: Column) -> Column:
+    """Optional minus sign and digits as INT; any other text (or overflow) is null."""
     return F.when(text.rlike(INT_TEXT), text.try_cast("int"))
 
 
 def parse_double(text: Column) -> Column:
+    """Finite decimal text as DOUBLE; NA, NaN, blanks and other text are null."""
     return F.when(text.rlike(DECIMAL_TEXT), text.try_cast("double"))
 
 

@@ -24,22 +24,27 @@ from aloft.sources.weather import read_weather_lines, scan_weather
 
 
 def flight_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Delivered flight lines (all text) of the folder's flight_records table."""
     return read_flight_lines(spark, table_path(tables_dir, "flight_records"))
 
 
 def weather_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Delivered weather lines (all text) of the folder's weather_daily table."""
     return read_weather_lines(spark, table_path(tables_dir, "weather_daily"))
 
 
 def airports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The folder's airport list."""
     return read_airports(spark, table_path(tables_dir, "airports"))
 
 
 def flight_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed flight lines, header lines dropped."""
     return scan_flights(flight_lines(spark, tables_dir))
 
 
 def weather_scan(spark: SparkSession, tables_dir: str, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Typed weather lines, header lines dropped; ``keep`` carries raw columns along."""
     return scan_weather(weather_lines(spark, tables_dir), keep=keep)
 
 
@@ -59,6 +64,7 @@ def weather_feature_rows(spark: SparkSession, tables_dir: str, keep: tuple[str,
 
 
 def joined_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hub flight features joined to the weather rows of their origin and day."""
     return join_weather(flight_feature_rows(spark, tables_dir), weather_feature_rows(spark, tables_dir))
 
 
@@ -76,14 +82,17 @@ def labeled(rows: DataFrame, features: tuple[str, ...], train_year: int = TRAIN_
 
 
 def flight_dataset_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Labeled flight-only train/test rows."""
     return labeled(flight_feature_rows(spark, tables_dir), FLIGHT_FEATURES)
 
 
 def flight_weather_dataset_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Labeled flight-plus-weather train/test rows."""
     return labeled(joined_rows(spark, tables_dir), FLIGHT_WEATHER_FEATURES)
 
 
 def dataset_rows(spark: SparkSession, tables_dir: str, feature_set: str) -> DataFrame:
+    """Labeled rows of one feature set ('flight' or 'flight_weather')."""
     if feature_set == "flight":
         return flight_dataset_rows(spark, tables_dir)
     if feature_set == "flight_weather":

@@ -100,10 +100,12 @@ def cached(df: DataFrame) -> DataFrame:
 
 
 def fit(run: Run, train: DataFrame, seed: int = DEFAULT_SEED) -> PipelineModel:
+    """Fit the run's pipeline on its training rows."""
     return make_pipeline(run.model, run.scaled, seed).fit(train)
 
 
 def final_model(model: PipelineModel):
+    """The fitted estimator at the end of a pipeline."""
     return model.stages[-1]
 
 

@@ -27,6 +27,7 @@ def write_partitions(df: DataFrame, path: str, partition_by: tuple[str, ...], fm
 
 
 def feature_table_path(spark: SparkSession, tables_dir: str) -> str:
+    """Location of the labeled feature table of ``tables_dir`` under the work folder."""
     return work_path(spark, "feature_table", stable_name(tables_dir))
 
 
@@ -45,6 +46,7 @@ def write_feature_table(spark: SparkSession, tables_dir: str, path: str | None =
 
 
 def read_feature_table(spark: SparkSession, path: str) -> DataFrame:
+    """The written feature table (partition columns restored)."""
     return spark.read.parquet(path).select(*FEATURE_TABLE_COLUMNS)
 
 

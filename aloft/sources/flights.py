@@ -33,6 +33,7 @@ def flight_field(lines: DataFrame, name: str) -> Column:
 
 
 def is_flight_header(lines: DataFrame) -> Column:
+    """True for repeated header lines (the year field holds its title)."""
     pos, title = FLIGHT_HEADER
     return _field(lines, pos).eqNullSafe(F.lit(title))
 

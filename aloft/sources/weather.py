@@ -22,6 +22,7 @@ def _field(lines: DataFrame, position: int) -> Column:
 
 
 def is_weather_header(lines: DataFrame) -> Column:
+    """True for repeated header lines (the date field holds its title)."""
     pos, title = WEATHER_HEADER
     return _field(lines, pos).eqNullSafe(F.lit(title))
 

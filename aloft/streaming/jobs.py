@@ -135,6 +135,7 @@ def stream_daily_counts(spark: SparkSession, source: str, table: str, checkpoint
 
 
 def read_daily_counts(spark: SparkSession, table: str) -> DataFrame:
+    """Current per-day counts: for each (origin, day), the row of the latest batch."""
     log = spark.read.parquet(table)
     return latest_per_key(log, DAY_KEYS, ("batch_id",), DAY_VALUES).select(*DAY_KEYS, *DAY_VALUES)
 
@@ -261,12 +262,14 @@ SELECT station, airport_code, obs_date, awnd, prcp, snow, tmax, tmin, loaded_at
 
 
 def read_weather_table(spark: SparkSession, table: str) -> DataFrame:
+    """Current weather rows of the keyed table."""
     current = latest_per_key(spark.read.parquet(table), WEATHER_KEYS, WEATHER_ORDER, ())
     return current.select(*WEATHER_KEYS, "awnd", "prcp", "snow", "tmax", "tmin", "loaded_at")
 
 
 def stream_weather_upsert(spark: SparkSession, source: str, table: str, checkpoint: str,
                           max_files_per_trigger: int | None = None) -> None:
+    """Merge streamed weather lines into the keyed table, one partition per batch."""
     lines = weather_line_stream(spark, source, max_files_per_trigger)
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -310,6 +313,7 @@ def read_flight_versions(spark: SparkSession, table: str) -> DataFrame:
 
 def stream_flight_versions(spark: SparkSession, source: str, table: str, checkpoint: str,
                            max_files_per_trigger: int | None = None) -> None:
+    """Upsert streamed flight lines into the table keyed by flight identity."""
     lines = flight_line_stream(spark, source, max_files_per_trigger)
 
     def write(batch: DataFrame, batch_id: int) -> None:
