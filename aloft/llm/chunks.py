@@ -15,7 +15,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from aloft.llm.common import read_table
+from aloft.llm.common import read_table, written
 
 AVERAGE_BYTES = 48
 LONGEST_BYTES = 1024
@@ -90,8 +90,9 @@ def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     """
     chunks = docs.select(F.col(doc_id).alias("doc_id"), F.explode(_chunk_lists(average_bytes)(F.col(text))).alias("c")) \
         .where("doc_id is not null").select("doc_id", "c.start", "c.end", "c.digest")
-    shared = chunks.groupBy("digest").agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last")) \
-        .where("first_doc_id <> last").select("digest", "first_doc_id")
+    # Written before the join, so that adaptive execution can split a very common chunk.
+    shared = written(chunks.groupBy("digest").agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last"))
+                     .where("first_doc_id <> last").select("digest", "first_doc_id"), "shared-chunks")
     in_order = Window.partitionBy("doc_id").orderBy("start", "end")
     runs = chunks.join(shared, "digest").withColumn("before", F.lag("end").over(in_order)).withColumn(
         "run", F.sum(F.when(F.col("before") >= F.col("start"), 0).otherwise(1)).over(in_order))

@@ -63,16 +63,18 @@ def drop_recurring_lines(docs: DataFrame, text: str = "text", doc_id: str = "doc
             i.alias("at"), F.length(line).alias("chars"), template_keys(line).alias("keys"))).alias("lines"))
     per_doc = written(per_doc, "line-keys")
     # Within a document a key counts once, so plain counts are counts of documents.
-    recurring = per_doc.select(F.explode(F.array_distinct(F.flatten("lines.keys"))).alias("key")) \
-        .groupBy("key").count().where(F.col("count") >= min_docs).select("key")
+    # Key lists are written before they are joined, so that adaptive execution can split a very common key.
+    recurring = written(per_doc.select(F.explode(F.array_distinct(F.flatten("lines.keys"))).alias("key"))
+                        .groupBy("key").count().where(F.col("count") >= min_docs).select("key"), "recurring-keys")
     lines = per_doc.select("row", F.col("chars").alias("doc_chars"), F.explode("lines").alias("line")) \
         .select("row", "doc_chars", "line.at", "line.chars", F.explode("line.keys").alias("key"))
     found = written(lines.join(recurring, "key"), "recurring-lines")
     copied = found.groupBy("row", "at").agg(F.first("chars").alias("chars"), F.first("doc_chars").alias("doc_chars")) \
         .groupBy("row").agg((F.sum("chars") > copied_share * F.first("doc_chars")).alias("copied"))
     own = found.join(copied.where("copied").select("row"), "row", "left_anti")
-    boilerplate = own.select("row", "key").distinct().groupBy("key").count().where(F.col("count") >= min_docs)
-    dropped = found.join(boilerplate.select("key"), "key", "left_semi").groupBy("row").agg(
+    boilerplate = written(own.select("row", "key").distinct().groupBy("key").count()
+                          .where(F.col("count") >= min_docs).select("key"), "boilerplate-keys")
+    dropped = found.join(boilerplate, "key", "left_semi").groupBy("row").agg(
         F.collect_set("at").alias("__dropped")).withColumnRenamed("row", "__row")
     kept = F.array_join(F.filter(F.split(F.col(text), "\n"), lambda _, i: ~F.array_contains("__dropped", i)), "\n")
     return docs.join(dropped, row == F.col("__row"), "left").withColumn(
