@@ -39,13 +39,6 @@ FEATURE_SETS: dict[str, tuple[str, ...]] = {
     "flight_weather": FLIGHT_WEATHER_FEATURES,
 }
 
-# Largest weather table (rows) that joins are allowed to broadcast, about
-# 60 MB of key and measurement columns.  The weather side grows with
-# airports x days (a few hundred thousand rows for hundreds of airports over
-# two years), not with flights; beyond this bound the join falls back to a
-# shuffle join with adaptive skew handling.
-WEATHER_BROADCAST_MAX_ROWS = 1_000_000
-
 
 def holiday_dates(holidays: tuple[str, ...] = HOLIDAYS) -> list[_dt.date]:
     return [_dt.date.fromisoformat(h) for h in holidays]

@@ -25,8 +25,9 @@ def parse_int(text: Column) -> Column:
 
 
 def parse_double(text: Column) -> Column:
-    """Finite decimal text as DOUBLE; NA, NaN, blanks and other text are null."""
-    return F.when(text.rlike(DECIMAL_TEXT), text.try_cast("double"))
+    """Finite decimal text as DOUBLE; NA, NaN, blanks, other text and numbers out of range are null."""
+    number = text.try_cast("double")
+    return F.when(text.rlike(DECIMAL_TEXT) & (F.abs(number) < float("inf")), number)
 
 
 def parse_short_date(text: Column) -> Column:

@@ -1,10 +1,10 @@
-"""Per-partition numeric blocks for iterative solvers.
+"""Numeric blocks for iterative solvers.
 
 An iterative solver makes many passes over the same examples with a
 small, changing parameter vector.  Building a column expression per pass
 would compile new code each time, and streaming rows through Arrow each
-pass re-serializes the data.  Instead, every partition's examples are
-converted once into one float matrix and cached; each pass maps a NumPy
+pass re-serializes the data.  Instead, every batch of examples (a
+few thousand rows) is converted once into a float matrix and cached; each pass maps a NumPy
 function over the cached matrices and sums the small results.
 """
 
@@ -19,19 +19,12 @@ from pyspark import StorageLevel
 from pyspark.rdd import RDD
 from pyspark.sql import DataFrame
 
-# Up to this many partitions the per-partition results are collected and
-# added on the driver; beyond it they are combined in a tree on the cluster.
-DIRECT_SUM_PARTITIONS = 64
 
-
-def _to_block(width: int):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        parts = [pdf.to_numpy(dtype=float) for pdf in batches if not pdf.empty]
-        block = np.vstack(parts) if parts else np.zeros((0, width))
+def _to_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for rows in batches:
         buf = io.BytesIO()
-        np.save(buf, block, allow_pickle=False)
+        np.save(buf, rows.to_numpy(dtype=float), allow_pickle=False)
         yield pd.DataFrame({"block": [buf.getvalue()]})
-    return run
 
 
 def _load(row) -> np.ndarray:
@@ -39,27 +32,17 @@ def _load(row) -> np.ndarray:
 
 
 def cached_blocks(rows: DataFrame, columns: list[str]) -> RDD:
-    """One float matrix (rows x len(columns)) per partition, cached in memory and disk.
+    """Float matrices (rows x len(columns)), one per Arrow batch, cached in memory and disk.
 
-    The examples are spread over at least the session's default parallelism
-    so every pass uses all cores; inputs that already have more partitions
-    keep theirs.  A lost block is rebuilt from the DataFrame's lineage.
+    The examples are dealt evenly over the session's default parallelism, so
+    every pass uses all cores, and the size of a matrix depends on the batch
+    size only.  A lost block is rebuilt from the DataFrame's lineage.
     """
-    width = len(columns)
-    selected = rows.select(*columns)
-    parallelism = selected.sparkSession.sparkContext.defaultParallelism
-    if selected.rdd.getNumPartitions() < parallelism:
-        selected = selected.repartition(parallelism)
-    packed = selected.mapInPandas(_to_block(width), "block binary")
+    parallelism = rows.sparkSession.sparkContext.defaultParallelism
+    packed = rows.select(*columns).repartition(parallelism).mapInPandas(_to_blocks, "block binary")
     return packed.rdd.map(_load).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def sum_over(blocks: RDD, fn: Callable[[np.ndarray], np.ndarray], size: int) -> np.ndarray:
-    """Sum of ``fn(block)`` (a vector of ``size``) over all blocks."""
-    mapped = blocks.map(lambda b: fn(b) if b.shape[0] else np.zeros(size))
-    if blocks.getNumPartitions() <= DIRECT_SUM_PARTITIONS:
-        total = np.zeros(size)
-        for part in mapped.collect():
-            total += part
-        return total
-    return mapped.treeAggregate(np.zeros(size), lambda a, b: a + b, lambda a, b: a + b)
+    """Sum of ``fn(block)`` (a vector of ``size``) over all blocks; one vector per core reaches the driver."""
+    return blocks.aggregate(np.zeros(size), lambda total, block: total + fn(block), lambda a, b: a + b)

@@ -42,44 +42,34 @@ def _dot(weights, xs: list[Column]) -> Column:
     return out
 
 
-def _ladder_function(w: np.ndarray, step: np.ndarray, tau: float, d: int, ladder: tuple[float, ...]):
-    """Block function: loss, gradient and Hessian sums at w - t*step for every t of the ladder.
-
-    A block's columns are s, x0 .. x(d-1).
-    """
-    ts = np.asarray(ladder)
-    width = 1 + d + d * d
-
+def _full_function(w: np.ndarray, tau: float, d: int):
+    """Block function: loss, gradient and Hessian sums at ``w``.  A block's columns are s, x0 .. x(d-1)."""
     def run(block: np.ndarray) -> np.ndarray:
-        acc = np.zeros((len(ts), width))
         s, x = block[:, 0], block[:, 1:]
         sx = x * s[:, None]
+        z = (1.0 - sx @ w) / tau
+        p = 0.5 * (1.0 + np.tanh(0.5 * z))
+        q = p * (1.0 - p) / tau
+        return np.concatenate([[tau * np.logaddexp(0.0, z).sum()], p @ sx, ((x * q[:, None]).T @ x).ravel()])
+
+    return run
+
+
+def _loss_function(w: np.ndarray, step: np.ndarray, tau: float, ladder: tuple[float, ...]):
+    """Block function: loss sums at ``w - t * step`` for every t of the ladder."""
+    def run(block: np.ndarray) -> np.ndarray:
+        sx = block[:, 1:] * block[:, :1]
         base, direction = sx @ w, sx @ step
-        for k, t in enumerate(ts):
-            z = (1.0 - (base - t * direction)) / tau
-            p = 0.5 * (1.0 + np.tanh(0.5 * z))
-            q = p * (1.0 - p) / tau
-            acc[k, 0] = tau * np.logaddexp(0.0, z).sum()
-            acc[k, 1:1 + d] = p @ sx
-            acc[k, 1 + d:] = ((x * q[:, None]).T @ x).ravel()
-        return acc.ravel()
+        return np.array([tau * np.logaddexp(0.0, (1.0 - (base - t * direction)) / tau).sum() for t in ladder])
 
     return run
 
 
-def _ladder_stats(blocks, w: np.ndarray, step: np.ndarray, tau: float, n: int, reg: float, d: int,
-                  ladder: tuple[float, ...] = (1.0,)):
-    width = 1 + d + d * d
-    flat = sum_over(blocks, _ladder_function(w, step, tau, d, ladder), len(ladder) * width)
-    out = []
-    for k, t in enumerate(ladder):
-        row = flat[k * width:(k + 1) * width]
-        wk = w - t * step
-        f = row[0] / n + 0.5 * reg * float(wk @ wk)
-        g = -row[1:1 + d] / n + reg * wk
-        h = row[1 + d:].reshape(d, d) / n + reg * np.eye(d)
-        out.append((wk, f, g, h))
-    return out
+def _stats(blocks, w: np.ndarray, tau: float, n: int, reg: float, d: int):
+    """Weights with their loss, gradient and Hessian."""
+    total = sum_over(blocks, _full_function(w, tau, d), 1 + d + d * d)
+    return (w, total[0] / n + 0.5 * reg * float(w @ w), -total[1:1 + d] / n + reg * w,
+            total[1 + d:].reshape(d, d) / n + reg * np.eye(d))
 
 
 def fit_hinge_weights(examples: DataFrame, d: int, reg: float = 1.0, x_col: str = "x", label_col: str = "label",
@@ -96,9 +86,8 @@ def fit_hinge_weights(examples: DataFrame, d: int, reg: float = 1.0, x_col: str
         w = np.zeros(d)
         if n == 0 or d == 0:
             return w
-        zero = np.zeros(d)
         for level, tau in enumerate(schedule):
-            _, f, g, h = _ladder_stats(blocks, w, zero, tau, n, reg, d)[0]
+            _, f, g, h = _stats(blocks, w, tau, n, reg, d)
             # Intermediate levels only steer towards the next one; the last
             # level is solved to machine precision.
             last = level == len(schedule) - 1
@@ -108,9 +97,14 @@ def fit_hinge_weights(examples: DataFrame, d: int, reg: float = 1.0, x_col: str
                 decrease = float(g @ step)
                 if decrease <= enough:
                     break
-                candidates = _ladder_stats(blocks, w, step, tau, n, reg, d, STEP_LADDER)
-                chosen = next((c for c, t in zip(candidates, STEP_LADDER) if c[1] <= f - 1e-4 * t * decrease),
-                              candidates[-1])
+                # The full step nearly always does; only if not are shorter ones compared, by their loss alone.
+                chosen = _stats(blocks, w - step, tau, n, reg, d)
+                if chosen[1] > f - 1e-4 * decrease:
+                    sums = sum_over(blocks, _loss_function(w, step, tau, STEP_LADDER), len(STEP_LADDER))
+                    losses = [x / n + 0.5 * reg * float((w - t * step) @ (w - t * step))
+                              for x, t in zip(sums, STEP_LADDER)]
+                    t = next((t for x, t in zip(losses, STEP_LADDER) if x <= f - 1e-4 * t * decrease), STEP_LADDER[-1])
+                    chosen = _stats(blocks, w - t * step, tau, n, reg, d)
                 if chosen[1] > f:
                     break
                 moved = float(np.max(np.abs(chosen[0] - w)))

@@ -5,40 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aloft.config import WEATHER_BROADCAST_MAX_ROWS, WEATHER_FEATURES
+from aloft.config import WEATHER_FEATURES
 
 
-def fits_in_broadcast(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows.
-
-    Counting stops early (``limit``), so on a large input the check costs
-    little more than reading ``max_rows + 1`` rows.
-    """
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def maybe_broadcast(df: DataFrame, max_rows: int = WEATHER_BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only after its size is checked.
-
-    Past the bound, the join is planned as a shuffle join; adaptive
-    execution then splits skewed airport-day partitions.
-    """
-    return F.broadcast(df) if fits_in_broadcast(df, max_rows) else df
-
-
-def join_weather(flights: DataFrame, weather: DataFrame,
-                 max_broadcast_rows: int = WEATHER_BROADCAST_MAX_ROWS) -> DataFrame:
+def join_weather(flights: DataFrame, weather: DataFrame) -> DataFrame:
     """Inner equi-join of flight rows to weather rows on (origin, day).
 
     Codes compare exactly.  A flight matched by k weather rows appears k
-    times; flights without weather that day are dropped.  The weather side
-    is broadcast when its row count is within bound, so the (large) flight
-    side is never shuffled.
+    times; flights without weather that day are dropped.  Spark picks the
+    join from the sizes it sees: a small weather side is broadcast, a large
+    one is shuffled and skewed airport-days are split.
     """
     w = weather.select(
         F.col("airport_code").alias("_w_airport"), F.col("obs_date").alias("_w_date"),
         *WEATHER_FEATURES)
-    w = maybe_broadcast(w, max_broadcast_rows)
     cond = (flights["origin"] == w["_w_airport"]) & (flights["flight_date"] == w["_w_date"])
     return flights.join(w, cond, "inner").drop("_w_airport", "_w_date")
 

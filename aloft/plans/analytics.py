@@ -14,7 +14,7 @@ from aloft.config import HUB_AIRPORTS, TEST_YEAR, TRAIN_YEAR, WEATHER_FEATURES
 from aloft.functions.labels import is_late
 from aloft.operators.features import flight_features
 from aloft.operators.filters import hub_flights
-from aloft.operators.joins import daily_mean_weather, maybe_broadcast, weather_rows_per_day
+from aloft.operators.joins import daily_mean_weather, weather_rows_per_day
 from aloft.operators.validation import with_flight_reason
 from aloft.plans import base
 from aloft.plans.base import FLIGHT_SCAN_SQL_CTE, JOIN_SQL_CTE, WEATHER_SCAN_SQL_CTE
@@ -259,13 +259,10 @@ SELECT split, origin, CAST(count(*) AS BIGINT) AS flight_rows, CAST(sum(w) AS BI
 FROM fr GROUP BY split, origin"""
 
 
-def late_flight_records(spark: SparkSession, tables_dir: str, late_after_days: int = 30,
-                        max_broadcast_rows: int = 1_000_000) -> DataFrame:
+def late_flight_records(spark: SparkSession, tables_dir: str, late_after_days: int = 30) -> DataFrame:
     """Per flight month: lines loaded more than ``late_after_days`` after the month's first load."""
     scan = base.flight_scan(spark, tables_dir).where(F.col("year").isNotNull() & F.col("month").isNotNull())
     firsts = scan.groupBy("year", "month").agg(F.min("loaded_at").alias("first_load"))
-    # One row per flight month: size-checked before it is broadcast back to the lines.
-    firsts = maybe_broadcast(firsts, max_broadcast_rows)
     limit = F.col("first_load") + F.expr(f"INTERVAL {int(late_after_days)} DAYS")
     marked = scan.join(firsts, ["year", "month"]).select(
         "year", "month", "loaded_at", "first_load", (F.col("loaded_at") > limit).alias("late"))

@@ -63,9 +63,14 @@ def weather_feature_rows(spark: SparkSession, tables_dir: str, keep: tuple[str,
     return feat.weather_features(weather_scan(spark, tables_dir, keep=keep), keep=keep)
 
 
+def hub_weather_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weather of the hub airports, the only rows that hub flights can join; the filter reaches the scan."""
+    return weather_feature_rows(spark, tables_dir).where(F.col("airport_code").isin(list(HUB_AIRPORTS)))
+
+
 def joined_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hub flight features joined to the weather rows of their origin and day."""
-    return join_weather(flight_feature_rows(spark, tables_dir), weather_feature_rows(spark, tables_dir))
+    return join_weather(flight_feature_rows(spark, tables_dir), hub_weather_rows(spark, tables_dir))
 
 
 def split_column(train_year: int = TRAIN_YEAR, test_year: int = TEST_YEAR):

@@ -9,7 +9,6 @@ from aloft.config import HUB_AIRPORTS
 from aloft.functions.calendar import date_key as date_key_of
 from aloft.functions.calendar import days_from_holiday, hour_of
 from aloft.functions.labels import delay_label as label_of
-from aloft.functions.parsing import parse_short_date
 from aloft.operators.filters import from_airports, operated
 from aloft.operators.joins import daily_mean_weather, join_weather
 from aloft.operators.validation import flight_quarantine, weather_quarantine
@@ -102,7 +101,7 @@ FLIGHT_WEATHER_JOIN_SQL = f"WITH {JOIN_SQL_CTE} SELECT * FROM flight_weather"
 
 def flight_weather_daily_mean_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each hub flight once, with its origin's weather averaged over that day's rows."""
-    weather = daily_mean_weather(base.weather_feature_rows(spark, tables_dir))
+    weather = daily_mean_weather(base.hub_weather_rows(spark, tables_dir))
     return join_weather(base.flight_feature_rows(spark, tables_dir), weather)
 
 
@@ -144,11 +143,6 @@ DATE_KEY_SQL = f"""WITH {FLIGHT_SCAN_SQL_CTE}
 SELECT DISTINCT flight_date, strftime(flight_date, '%-m/%-d/%y') AS date_key FROM flight_features"""
 
 
-def date_key_round_trip(keys: DataFrame) -> DataFrame:
-    """Read date keys back into dates (the inverse of ``date_key``)."""
-    return keys.withColumn("parsed_date", parse_short_date(F.col("date_key")))
-
-
 def holiday_distance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each flight day with its distance in days to the nearest listed holiday."""
     dates = _distinct_flight_dates(spark, tables_dir)

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from aloft.config import (
     FEATURE_SETS, FLIGHT_FEATURES, FLIGHT_WEATHER_FEATURES, TEST_YEAR, TRAIN_YEAR, WEATHER_FEATURES,
 )
-from aloft.operators.joins import maybe_broadcast
 from aloft.functions.labels import is_late
 from aloft.functions.text import decimal_text
 from aloft.operators import metrics as M
@@ -68,10 +67,9 @@ def both_datasets(spark: SparkSession, tables_dir: str, feature_sets: tuple[str,
                            feature_array(FLIGHT_FEATURES).alias("features"))
     flights = base.labeled(base.flight_feature_rows(spark, tables_dir), FLIGHT_FEATURES)
     day = Window.partitionBy("airport_code", "obs_date").orderBy(*WEATHER_FEATURES)
-    weather = base.weather_feature_rows(spark, tables_dir).select(
+    weather = base.hub_weather_rows(spark, tables_dir).select(
         F.col("airport_code").alias("_w_airport"), F.col("obs_date").alias("_w_date"), *WEATHER_FEATURES,
         F.row_number().over(day).alias("_w_index"))
-    weather = maybe_broadcast(weather)
     cond = (flights["origin"] == weather["_w_airport"]) & (flights["flight_date"] == weather["_w_date"])
     joined = flights.join(weather, cond, "left")
     keys = [F.col("split"), F.col("origin"), F.col("flight_date"), F.col("label")]

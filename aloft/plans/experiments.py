@@ -20,12 +20,13 @@ from pyspark.sql import functions as F
 from aloft.config import FEATURE_SETS, FLIGHT_FEATURES
 from aloft.operators import metrics as M
 from aloft.operators.blocks import cached_blocks, sum_over
+from aloft.operators.vectors import standardized
 from aloft.plans import base
 from aloft.plans.models import (
     ALL_RUNS, DEFAULT_SEED, STUDY_RUNS, Run, as_vectors, cached, final_model, fit, linear_weights, margin_of,
 )
 from aloft.plans.tables import (
-    feature_set_rows, feature_table_path, read_feature_table, write_feature_table, write_partitions,
+    feature_set_rows, read_feature_table, write_feature_table, write_partitions,
 )
 from aloft.session import run_id, stable_name, work_path
 
@@ -37,7 +38,8 @@ class PreparedSets:
     """Train and test examples of both feature sets, written once and cached as vectors."""
 
     def __init__(self, spark: SparkSession, tables_dir: str, feature_sets: tuple[str, ...] = tuple(FEATURE_SETS)):
-        table = read_feature_table(spark, write_feature_table(spark, tables_dir, feature_sets=feature_sets))
+        self.path = write_feature_table(spark, tables_dir, feature_sets=feature_sets)
+        table = read_feature_table(spark, self.path)
         self.splits: dict[str, tuple[DataFrame, DataFrame]] = {}
         self.train_rows: dict[str, int] = {}
         for fs in feature_sets:
@@ -194,7 +196,8 @@ def _tree_job(spark: SparkSession, tables_dir: str, model: str, configs) -> Data
                 "*", F.lit(n_trees).alias("n_trees"), F.lit(depth).alias("max_depth"),
                 F.lit(nodes).alias("n_nodes")))
         # The results are a handful of aggregate rows; materialize them before the cache is released.
-        return spark.createDataFrame(reduce(DataFrame.unionByName, parts).collect())
+        results = reduce(DataFrame.unionByName, parts)
+        return spark.createDataFrame(results.collect(), results.schema)
     finally:
         sets.release()
 
@@ -212,25 +215,22 @@ def random_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 # The baseline model: unscaled logistic regression on the six flight features.
 
-def baseline_weights(spark: SparkSession, tables_dir: str) -> list[float]:
-    """Fit the baseline model on the 2007 flight-only examples and return its six coefficients."""
+def fit_baseline(spark: SparkSession, tables_dir: str) -> tuple[list[float], DataFrame]:
+    """Fit the baseline model on 2007: its six coefficients and the written flight-only examples."""
     sets, fitted = _fit_runs(spark, tables_dir, "logistic_regression", (("flight", False),))
     try:
-        return linear_weights(fitted[0][1])
+        return linear_weights(fitted[0][1]), feature_set_rows(read_feature_table(spark, sets.path), "flight")
     finally:
         sets.release()
 
 
-def scored_baseline(spark: SparkSession, tables_dir: str, weights: list[float] | None = None) -> DataFrame:
+def score_baseline(weights: list[float], examples: DataFrame) -> DataFrame:
     """Every 2008 flight-only test row with the baseline margin w.x and hard prediction.
 
     The test rows come from the written feature table (its flight/test
     partition), not from another scan of the raw lines.
     """
-    if weights is None:
-        weights = baseline_weights(spark, tables_dir)
-    table = read_feature_table(spark, feature_table_path(spark, tables_dir))
-    test = feature_set_rows(table, "flight").where(F.col("split") == "test")
+    test = examples.where(F.col("split") == "test")
     margin = margin_of(weights, [F.col("features")[i] for i in range(len(FLIGHT_FEATURES))])
     return test.select("origin", "flight_date", "label", margin.alias("margin"),
                        (margin > 0).cast("double").alias("prediction"))
@@ -238,15 +238,14 @@ def scored_baseline(spark: SparkSession, tables_dir: str, weights: list[float] |
 
 def batch_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hard predictions of the baseline logistic model beside the true labels of 2008."""
-    return scored_baseline(spark, tables_dir)
+    return score_baseline(*fit_baseline(spark, tables_dir))
 
 
 def baseline_delay_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Baseline logistic regression on flight-only features: 2008 confusion counts and metrics."""
-    weights = baseline_weights(spark, tables_dir)
-    scored = scored_baseline(spark, tables_dir, weights)
-    table = read_feature_table(spark, feature_table_path(spark, tables_dir))
-    n_train = feature_set_rows(table, "flight").where(F.col("split") == "train").count()
+    weights, examples = fit_baseline(spark, tables_dir)
+    scored = score_baseline(weights, examples)
+    n_train = examples.where(F.col("split") == "train").count()
     counts = scored.agg(F.lit(n_train).cast("bigint").alias("n_train"), F.count(F.lit(1)).alias("n_test"),
                         F.count_if(F.col("label") == 1.0).alias("delayed_test"), *M.confusion_aggs())
     return M.with_metrics(counts).select(
@@ -254,7 +253,7 @@ def baseline_delay_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _metrics_by(spark: SparkSession, tables_dir: str, key) -> DataFrame:
-    scored = scored_baseline(spark, tables_dir)
+    scored = score_baseline(*fit_baseline(spark, tables_dir))
     counts = scored.groupBy(key).agg(F.count(F.lit(1)).alias("n_test"),
                                      F.count_if(F.col("label") == 1.0).alias("n_late"), *M.confusion_aggs())
     return M.with_metrics(counts)
@@ -283,7 +282,7 @@ def threshold_sweep_metrics(spark: SparkSession, tables_dir: str,
     a margin above log(t / (1 - t)), so one aggregation counts every
     threshold in a single pass.
     """
-    scored = scored_baseline(spark, tables_dir)
+    scored = score_baseline(*fit_baseline(spark, tables_dir))
     aggs = []
     for i, t in enumerate(thresholds):
         pred = (F.col("margin") > math.log(t / (1.0 - t))).cast("double")
@@ -348,6 +347,42 @@ def svm_sgd_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "position int, feature string, weight double, iterations int")
 
 
+# Inputs on which the study trains this SVM: feature set, standardized or not.
+SGD_RUNS = (("flight", False), ("flight_weather", False), ("flight", True))
+
+
+def svm_sgd_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The study's own SVM training on its three inputs: weights, 2008 counts and metrics of each."""
+    written = read_feature_table(spark, write_feature_table(spark, tables_dir))
+    parts = []
+    for feature_set, scaled in SGD_RUNS:
+        rows = feature_set_rows(written, feature_set)
+        if scaled:
+            rows = standardized_rows(rows, FEATURE_SETS[feature_set])
+        names = FEATURE_SETS[feature_set]
+        wide = rows.select("split", "label", *[F.col("features")[i].alias(c) for i, c in enumerate(names)])
+        train = wide.where(F.col("split") == "train")
+        weights, taken = svm_subgradient(train, names)
+        margin = margin_of(weights, [F.col(c) for c in names])
+        test = wide.where(F.col("split") == "test").select("label", (margin > 0).cast("double").alias("prediction"))
+        counts = M.with_metrics(test.agg(F.count(F.lit(1)).alias("n_test"), *M.confusion_aggs()))
+        parts.append(counts.select(
+            F.lit(feature_set).alias("feature_set"), F.lit(scaled).alias("scaled"), F.lit(taken).alias("iterations"),
+            F.array(*map(F.lit, weights)).alias("weights"), F.lit(train.count()).cast("bigint").alias("n_train"),
+            "n_test", "tp", "tn", "fp", "fn", "precision", "recall", "f1", "accuracy"))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def standardized_rows(rows: DataFrame, features: tuple[str, ...]) -> DataFrame:
+    """Feature arrays centered and scaled with the moments of the training rows."""
+    train = rows.where(F.col("split") == "train")
+    moments = train.agg(*[m for i in range(len(features)) for m in (
+        F.avg(F.col("features")[i]).alias(f"m{i}"), F.stddev_samp(F.col("features")[i]).alias(f"s{i}"))]).first()
+    scaled = F.array(*[standardized(F.col("features")[i], moments[f"m{i}"], moments[f"s{i}"])
+                       for i in range(len(features))])
+    return rows.withColumn("features", scaled)
+
+
 # ---------------------------------------------------------------------------
 # Writing predictions and fitted models.
 
@@ -361,7 +396,7 @@ def scored_flights_write(spark: SparkSession, tables_dir: str, out_dir: str | No
     scaling), each run replacing its own partition; each fitted pipeline is
     saved so scoring can be rerun without refitting.
     """
-    out_dir = out_dir or work_path(spark, "scored_flights", stable_name(tables_dir))
+    out_dir = out_dir or work_path(spark, "scored_flights", stable_name(tables_dir), run_id())
     predictions_path = f"{out_dir}/predictions"
 
     def keep(run: Run, model, scored: DataFrame) -> None:

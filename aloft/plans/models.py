@@ -123,6 +123,3 @@ def margin_of(weights: list[float], features) -> Column:
     return out
 
 
-def score(model: PipelineModel, test: DataFrame) -> DataFrame:
-    """Hard 0/1 predictions for every test row, beside its label."""
-    return model.transform(test)

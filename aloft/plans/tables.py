@@ -10,7 +10,7 @@ from aloft.operators.validation import flight_quarantine, weather_quarantine
 from aloft.plans import base
 from aloft.plans.base import DATASETS_SQL_CTE
 from aloft.plans.datasets import both_datasets
-from aloft.session import stable_name, work_path
+from aloft.session import run_id, stable_name, work_path
 
 FEATURE_TABLE_COLUMNS = ("feature_set", "split", "origin", "flight_date", "label", "features")
 
@@ -27,8 +27,8 @@ def write_partitions(df: DataFrame, path: str, partition_by: tuple[str, ...], fm
 
 
 def feature_table_path(spark: SparkSession, tables_dir: str) -> str:
-    """Location of the labeled feature table of ``tables_dir`` under the work folder."""
-    return work_path(spark, "feature_table", stable_name(tables_dir))
+    """New location for a labeled feature table of ``tables_dir`` under the work folder."""
+    return work_path(spark, "feature_table", stable_name(tables_dir), run_id())
 
 
 def write_feature_table(spark: SparkSession, tables_dir: str, path: str | None = None,
@@ -36,8 +36,9 @@ def write_feature_table(spark: SparkSession, tables_dir: str, path: str | None =
     """Write labeled sets partitioned by feature set and split; returns the table path.
 
     Both sets are built from one scan of the flight lines (``both_datasets``)
-    and written by one job.  Only the partitions of ``feature_sets``
-    (default: both) are replaced.
+    and written by one job.  Without a ``path`` the table gets a folder of
+    its own, so earlier tables and frames that read them stay as they are, and
+    callers move on to the new path only once it is complete.
     """
     path = path or feature_table_path(spark, tables_dir)
     rows = both_datasets(spark, tables_dir, feature_sets).select(*FEATURE_TABLE_COLUMNS)
@@ -65,15 +66,15 @@ def flight_feature_table_write(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def _dataset_dir(spark: SparkSession, tables_dir: str, name: str) -> str:
-    return work_path(spark, "datasets", stable_name(tables_dir), name)
+    """New folder for one run's output; results of earlier runs stay readable."""
+    return work_path(spark, "datasets", stable_name(tables_dir), name, run_id())
 
 
 def write_flight_dataset(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> str:
     """Write the flight-only train/test sets (partitioned by split) and the flight quarantine table.
 
     The quarantine holds the operated hub lines that cannot become features,
-    with the first reason; the job never fails on a bad value.  Both
-    outputs replace their previous contents.
+    with the first reason; the job never fails on a bad value.
     """
     out_dir = out_dir or _dataset_dir(spark, tables_dir, "flight")
     flight_quarantine(base.hub_rows(spark, tables_dir)).write.mode("overwrite").parquet(f"{out_dir}/quarantine")

@@ -6,6 +6,7 @@ import os
 import tempfile
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 
@@ -63,6 +64,17 @@ def work_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([work_root(spark), "aloft", *parts])
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is anything at ``path``; errors other than a missing path are raised."""
+    try:
+        spark.read.format("binaryFile").load(path)
+        return True
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return False
+        raise
+
+
 def run_id() -> str:
     return uuid.uuid4().hex[:12]
 

@@ -20,11 +20,11 @@ from aloft.plans import base
 from aloft.plans.deliveries import FLIGHT_IDENTITY, LINE_COLUMNS, VERSION_ORDER, identified_lines
 from aloft.plans.models import as_vectors
 from aloft.operators.vectors import feature_array
-from aloft.session import stable_name, work_path
+from aloft.session import path_exists, stable_name, work_path
 from aloft.sources.flights import scan_flights
 from aloft.sources.layouts import table_path
 from aloft.sources.weather import scan_weather
-from aloft.streaming.runner import latest_per_key, run_available
+from aloft.streaming.runner import batch_folder, latest_per_key, run_available
 from aloft.streaming.sources import flight_line_stream, weather_line_stream
 
 SCAN_COLUMNS = ("year", "month", "day_of_month", "day_of_week", "crs_dep_time", "dep_delay", "origin", "distance",
@@ -82,11 +82,9 @@ def baseline_model_path(spark: SparkSession, tables_dir: str) -> str:
     from aloft.plans.models import Run, fit
 
     path = f"{work_path(spark, 'models', stable_name(tables_dir))}/logistic_regression__flight__raw"
-    try:
-        PipelineModel.load(path)
+    if path_exists(spark, f"{path}/metadata"):
+        PipelineModel.load(path)  # a damaged model is an error, not a reason to fit a new one
         return path
-    except Exception:
-        pass
     sets = PreparedSets(spark, tables_dir, ("flight",))
     try:
         fit(Run("logistic_regression", "flight", False), sets.train("flight")).write().overwrite().save(path)
@@ -118,9 +116,9 @@ def stream_daily_counts(spark: SparkSession, source: str, table: str, checkpoint
     There is no watermark: a line loaded months late still counts for its
     own day.  The state holds one row per hub airport and day, so it grows
     with the calendar, not with the lines.  Each batch's updated rows are
-    written to the table's ``batch_id`` partition, replaced as a whole if
-    the batch is replayed, and the current row of a day is the one from the
-    latest batch.
+    written to a folder of their own.  Counts only grow, so the current row
+    of a day is the one with the highest counts, also when a batch or, with
+    a new checkpoint, the whole stream is replayed.
     """
     rows = flight_features(hub_flights(scan_flights(flight_line_stream(spark, source, max_files_per_trigger))),
                            keep=("loaded_at",))
@@ -129,15 +127,14 @@ def stream_daily_counts(spark: SparkSession, source: str, table: str, checkpoint
         F.max("loaded_at").alias("last_loaded_at"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
+        batch.write.parquet(batch_folder(table))
 
     run_available(counts.writeStream.outputMode("update").foreachBatch(write), checkpoint)
 
 
 def read_daily_counts(spark: SparkSession, table: str) -> DataFrame:
-    """Current per-day counts: for each (origin, day), the row of the latest batch."""
-    log = spark.read.parquet(table)
-    return latest_per_key(log, DAY_KEYS, ("batch_id",), DAY_VALUES).select(*DAY_KEYS, *DAY_VALUES)
+    """Current per-day counts: for each (origin, day), the row with the highest counts."""
+    return latest_per_key(spark.read.parquet(table), DAY_KEYS, DAY_VALUES, ())
 
 
 STREAMING_DAILY_DELAY_COUNTS_SQL = f"""WITH {base.FLIGHT_SCAN_SQL_CTE}
@@ -206,13 +203,14 @@ def stream_dedup(spark: SparkSession, source: str, table: str, checkpoint: str,
     lines = flight_line_stream(spark, source, max_files_per_trigger)
     columns = lines.columns
 
+    spark = lines.sparkSession
+
     def write(batch: DataFrame, batch_id: int) -> None:
         distinct = batch.dropDuplicates().withColumn("load_date", F.to_date("loaded_at"))
         days = [r["load_date"] for r in distinct.select("load_date").distinct().collect()]
-        try:
-            existing = spark.read.parquet(table).where(F.col("load_date").isin(days))
-        except Exception:
-            existing = None
+        existing = None
+        if path_exists(spark, table):
+            existing = spark.read.schema(distinct.schema).parquet(table).where(F.col("load_date").isin(days))
         new = distinct
         if existing is not None:
             new = distinct.join(existing, _null_safe_match(distinct, existing, columns + ["load_date"]), "left_anti")
@@ -239,17 +237,17 @@ WEATHER_KEYS = ("station", "airport_code", "obs_date")
 WEATHER_ORDER = ("loaded_at", "prcp", "awnd", "snow", "tmax", "tmin")
 
 
-def merge_weather(batch: DataFrame, table: str, batch_id: int) -> None:
-    """Merge valid weather rows into the keyed table: reduce the batch per key, then write its partition.
+def merge_weather(batch: DataFrame, table: str) -> None:
+    """Merge valid weather rows into the keyed table: reduce the batch per key, then write its rows.
 
-    The table keeps one partition per applied batch; the current row of a
-    key is the greatest (loaded_at, prcp, awnd, snow, tmax, tmin) over all
-    partitions.  Re-applying a batch replaces its partition, and re-applying
-    the same rows in any batches leaves every key's greatest row unchanged.
+    The table keeps one folder per applied batch; the current row of a key
+    is the greatest (loaded_at, prcp, awnd, snow, tmax, tmin) over all of
+    them.  Applying the same rows again, in any batches and with any
+    checkpoint, leaves every key's greatest row unchanged.
     """
     valid = weather_features(batch, keep=("station", "loaded_at"))
     reduced = latest_per_key(valid, WEATHER_KEYS, WEATHER_ORDER, ())
-    reduced.write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
+    reduced.write.parquet(batch_folder(table))
 
 
 WEATHER_DAILY_UPSERT_SQL = f"""WITH {base.WEATHER_SCAN_SQL_CTE},
@@ -267,13 +265,18 @@ def read_weather_table(spark: SparkSession, table: str) -> DataFrame:
     return current.select(*WEATHER_KEYS, "awnd", "prcp", "snow", "tmax", "tmin", "loaded_at")
 
 
+def compact_weather_table(spark: SparkSession, table: str, target: str) -> None:
+    """Write the table's batches as one into ``target``, from which the stream can go on."""
+    read_weather_table(spark, table).write.parquet(batch_folder(target))
+
+
 def stream_weather_upsert(spark: SparkSession, source: str, table: str, checkpoint: str,
                           max_files_per_trigger: int | None = None) -> None:
-    """Merge streamed weather lines into the keyed table, one partition per batch."""
+    """Merge streamed weather lines into the keyed table."""
     lines = weather_line_stream(spark, source, max_files_per_trigger)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        merge_weather(scan_weather(batch, keep=("station",)), table, batch_id)
+        merge_weather(scan_weather(batch, keep=("station",)), table)
 
     run_available(lines.writeStream.foreachBatch(write), checkpoint)
 
@@ -290,34 +293,43 @@ def weather_daily_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 # Latest version of each scheduled flight, kept as a keyed table.
 
-def merge_flight_versions(lines: DataFrame, table: str, batch_id: int) -> None:
-    """Upsert one batch of delivered lines into the table keyed by the flight identity.
+def merge_flight_versions(lines: DataFrame, table: str) -> None:
+    """Upsert a batch of delivered lines, with their ``input_file``, into the table keyed by the flight identity.
 
-    The batch is reduced to one row per identity (its latest line and its
-    line count) and written as the batch's own partition, replaced as a
-    whole if the batch is replayed; files already processed are never read
-    again, so re-delivered lines cannot double the counts.
+    The batch is reduced to one row per identity and file (the latest line
+    and the number of lines).  A file is always read as a whole, so reading
+    it again, with whatever checkpoint, gives rows that change nothing.
     """
-    per_identity = identified_lines(lines).groupBy(*FLIGHT_IDENTITY).agg(
+    per_file = identified_lines(lines).groupBy(*FLIGHT_IDENTITY, "input_file").agg(
         F.max(F.struct(*VERSION_ORDER)).alias("latest"), F.count(F.lit(1)).alias("versions"))
-    per_identity.write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
+    per_file.write.parquet(batch_folder(table))
+
+
+def _versions_by_file(spark: SparkSession, table: str) -> DataFrame:
+    return spark.read.parquet(table).groupBy(*FLIGHT_IDENTITY, "input_file").agg(
+        F.max("latest").alias("latest"), F.max("versions").alias("versions"))
 
 
 def read_flight_versions(spark: SparkSession, table: str) -> DataFrame:
-    """Current version per flight identity: the greatest latest line over all batches, counts summed."""
-    log = spark.read.parquet(table)
-    current = log.groupBy(*FLIGHT_IDENTITY).agg(F.max("latest").alias("latest"), F.sum("versions").alias("versions"))
+    """Current version per flight identity: the greatest latest line, with the lines of all files counted."""
+    current = _versions_by_file(spark, table).groupBy(*FLIGHT_IDENTITY).agg(
+        F.max("latest").alias("latest"), F.sum("versions").alias("versions"))
     return current.select(*FLIGHT_IDENTITY, "latest.dep_delay", "latest.cancelled", "latest.source_file",
                           "latest.loaded_at", "versions")
 
 
+def compact_flight_versions(spark: SparkSession, table: str, target: str) -> None:
+    """Write the table's batches as one into ``target``, from which the stream can go on."""
+    _versions_by_file(spark, table).write.parquet(batch_folder(target))
+
+
 def stream_flight_versions(spark: SparkSession, source: str, table: str, checkpoint: str,
                            max_files_per_trigger: int | None = None) -> None:
     """Upsert streamed flight lines into the table keyed by flight identity."""
-    lines = flight_line_stream(spark, source, max_files_per_trigger)
+    lines = flight_line_stream(spark, source, max_files_per_trigger).withColumn("input_file", F.input_file_name())
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        merge_flight_versions(batch, table, batch_id)
+        merge_flight_versions(batch, table)
 
     run_available(lines.writeStream.foreachBatch(write), checkpoint)
 

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from aloft.session import run_id
+
 
 def run_available(writer: DataStreamWriter, checkpoint: str, name: str | None = None) -> None:
     """Process every file delivered so far, in micro-batches, then stop.
@@ -23,6 +25,11 @@ def run_available(writer: DataStreamWriter, checkpoint: str, name: str | None =
         raise RuntimeError(f"stream {name or ''} failed: {err}")
 
 
+def batch_folder(table: str) -> str:
+    """New folder of a keyed table for one applied batch; folders are never reused, so no batch replaces another."""
+    return f"{table}/batch={run_id()}"
+
+
 def latest_per_key(log: DataFrame, keys: tuple[str, ...], order: tuple[str, ...], values: tuple[str, ...]) -> DataFrame:
     """Current rows of a keyed table kept as a log: per key, the row greatest in ``order``.
 

@@ -156,8 +156,8 @@ def test_grid_counting_laws(spark, small_dir):
 
 
 def test_baseline_scoring_agrees_with_metrics(spark, small_dir):
-    weights = experiments.baseline_weights(spark, small_dir)
-    scored = experiments.scored_baseline(spark, small_dir, weights).collect()
+    weights, examples = experiments.fit_baseline(spark, small_dir)
+    scored = experiments.score_baseline(weights, examples).collect()
     assert all((r.margin > 0) == (r.prediction == 1.0) for r in scored)
     m = experiments.baseline_delay_metrics(spark, small_dir).collect()[0]
     assert m.n_test == len(scored)
@@ -232,3 +232,36 @@ def test_hinge_pipeline_saves_and_loads(spark, tmp_path):
     before = [r.prediction for r in model.transform(df).collect()]
     after = [r.prediction for r in loaded.transform(df).collect()]
     assert before == after
+
+
+def test_earlier_results_stay_readable(spark, small_dir):
+    from aloft.plans import tables
+    first = tables.flight_dataset_job(spark, small_dir)
+    scores = experiments.batch_scoring(spark, small_dir)
+    tables.flight_dataset_job(spark, small_dir)
+    experiments.logistic_regression(spark, small_dir)
+    assert first.count() > 0 and scores.count() > 0
+
+
+def test_month_metrics_add_up_to_the_baseline(spark, small_dir):
+    whole = experiments.baseline_delay_metrics(spark, small_dir).first()
+    months = experiments.metrics_by_month(spark, small_dir).collect()
+    for column in ("n_test", "tp", "tn", "fp", "fn"):
+        assert sum(r[column] for r in months) == whole[column]
+
+
+def test_forest_that_never_predicts_late_has_null_precision(spark, odd_dir):
+    rows = experiments.random_forest(spark, odd_dir).collect()
+    assert len(rows) == 2
+    for r in rows:
+        assert (r.precision is None) == (r.tp + r.fp == 0)
+
+
+def test_subgradient_svm_runs(spark, small_dir):
+    runs = {(r.feature_set, r.scaled): r for r in experiments.svm_sgd_metrics(spark, small_dir).collect()}
+    assert set(runs) == set(experiments.SGD_RUNS)
+    for r in runs.values():
+        assert r.tp + r.tn + r.fp + r.fn == r.n_test and len(r.weights) == (6 if r.feature_set == "flight" else 11)
+    alone = experiments.svm_sgd_weights(spark, small_dir).orderBy("position").collect()
+    assert runs["flight", False].weights == pytest.approx([r.weight for r in alone], rel=1e-9)
+    assert runs["flight", False].iterations == alone[0].iterations

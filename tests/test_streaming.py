@@ -104,7 +104,7 @@ def test_weather_upsert_keeps_latest(spark, tmp_path, odd_dir):
 def test_streaming_scoring_uses_saved_model(spark, tmp_path, flight_landing, small_dir):
     from pyspark.ml import PipelineModel
 
-    from aloft.plans.experiments import baseline_weights
+    from aloft.plans.experiments import fit_baseline
     landing, _ = flight_landing
     source = os.path.join(small_dir, "flight_records.parquet")
     _deliver(source, landing, 2, [0, 1])
@@ -115,7 +115,7 @@ def test_streaming_scoring_uses_saved_model(spark, tmp_path, flight_landing, sma
     features = cleaning.flight_features(spark, small_dir)
     assert got.count() == features.count()
     weights = [float(v) for v in PipelineModel.load(model_path).stages[-1].coefficients]
-    assert weights == pytest.approx(baseline_weights(spark, small_dir), rel=1e-6)
+    assert weights == pytest.approx(fit_baseline(spark, small_dir)[0], rel=1e-6)
     assert got.where("(label = 1.0) != (dep_delay >= 15)").count() == 0
 
 
@@ -124,3 +124,31 @@ def test_flight_versions_upsert_equals_batch(spark, tmp_path, flight_landing, od
     _run_in_two_deliveries(flight_landing, lambda src: jobs.stream_flight_versions(spark, src, table, ck, 1))
     con = duckdb_connection(odd_dir)
     assert assert_same_rows(jobs.read_flight_versions(spark, table), con, deliveries.FLIGHT_LATEST_VERSION_SQL) > 0
+
+
+def test_replaying_lines_with_a_new_checkpoint_changes_no_keyed_table(spark, tmp_path, flight_landing, odd_dir):
+    landing, _ = flight_landing
+    _deliver(os.path.join(odd_dir, "flight_records.parquet"), landing, 3, [0, 1, 2])
+    versions, counts = str(tmp_path / "versions"), str(tmp_path / "counts")
+    jobs.stream_flight_versions(spark, landing, versions, str(tmp_path / "a"), 1)
+    jobs.stream_daily_counts(spark, landing, counts, str(tmp_path / "b"), 1)
+    before = sorted(map(str, jobs.read_flight_versions(spark, versions).collect()))
+    days = sorted(map(str, jobs.read_daily_counts(spark, counts).collect()))
+    jobs.stream_flight_versions(spark, landing, versions, str(tmp_path / "c"), 2)
+    jobs.stream_daily_counts(spark, landing, counts, str(tmp_path / "d"), 2)
+    assert sorted(map(str, jobs.read_flight_versions(spark, versions).collect())) == before
+    assert sorted(map(str, jobs.read_daily_counts(spark, counts).collect())) == days
+    jobs.compact_flight_versions(spark, versions, str(tmp_path / "compact"))
+    assert sorted(map(str, jobs.read_flight_versions(spark, str(tmp_path / "compact")).collect())) == before
+
+
+def test_an_unreadable_table_is_an_error(spark, tmp_path, flight_landing, small_dir):
+    landing, _ = flight_landing
+    source = os.path.join(small_dir, "flight_records.parquet")
+    _deliver(source, landing, 1, [0])
+    day = pq.read_table(source, columns=["loaded_at"])["loaded_at"][0].as_py().date()
+    table = tmp_path / "table" / f"load_date={day}"
+    table.mkdir(parents=True)
+    (table / "part-0.parquet").write_bytes(b"no parquet file, made up for this test")
+    with pytest.raises(Exception):
+        jobs.stream_dedup(spark, landing, str(tmp_path / "table"), str(tmp_path / "ck"))
