@@ -14,7 +14,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aloft.llm.common import bounded_sample, read_table
+from aloft.llm.common import bounded_sample, read_table, written
 
 CANDIDATE = r"[A-Za-z0-9+/_\-=]{16,}+"
 BEFORE_CHARS, AFTER_CHARS = 48, 24
@@ -92,9 +92,13 @@ def secrets(findings: DataFrame, forest, threshold: float = 0.5) -> DataFrame:
 
 
 def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Secrets in the documents table; the forest learns from the findings whose label is certain."""
+    """Secrets in the documents table; the forest learns from the findings whose label is certain.
+
+    Candidates are few against the texts, so they are written once: training
+    and the final scan then read them instead of searching the texts again.
+    """
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
-    findings = with_features(candidates(docs), common_words(docs))
+    findings = written(with_features(candidates(docs), common_words(docs)), "secret-candidates")
     labelled = findings.withColumn("label", certain_label()).where("label is not null") \
         .withColumn("key", F.xxhash64("doc_id", "place"))
     positive = bounded_sample(labelled.where("label = 1"), "key", TRAINING_ROWS // 2)
