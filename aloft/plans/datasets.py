@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from aloft.config import (
     FEATURE_SETS, FLIGHT_FEATURES, FLIGHT_WEATHER_FEATURES, TEST_YEAR, TRAIN_YEAR, WEATHER_FEATURES,
 )
-from aloft.functions.labels import is_late
+from aloft.functions.labels import delay_label, is_late
 from aloft.functions.text import decimal_text
 from aloft.operators import metrics as M
 from aloft.operators.vectors import feature_array, standardized
@@ -284,6 +285,55 @@ def _sql_standardized() -> str:
 
 STANDARDIZED_FEATURES_SQL = f"WITH {DATASETS_SQL_CTE} {_sql_standardized()}"
 
+# Rows shown of each year's joined rows and of each standardized training set.
+JOINED_PREVIEW_ROWS = 50
+STANDARDIZED_PREVIEW_ROWS = {"flight": 3, "flight_weather": 5}
+
+
+def _first_rows(rows: DataFrame, features: tuple[str, ...], n: int, preview: str, values: list) -> DataFrame:
+    """The first ``n`` rows by delay, then features (a top-k, not a global sort), as ``preview, rank, values``."""
+    order = ("dep_delay", *features)
+    top = rows.select(*order).orderBy(*order).limit(n)
+    return top.select(F.lit(preview).alias("preview"), F.row_number().over(Window.orderBy(*order)).alias("rank"),
+                      F.array(*[v.cast("double") for v in values]).alias("values"))
+
+
+def training_set_previews(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First joined rows of each year and first standardized training rows, in a repeatable order, to check by eye."""
+    joined = base.joined_rows(spark, tables_dir)
+    delay_first = [F.col(c) for c in ("dep_delay", *FLIGHT_WEATHER_FEATURES)]
+    previews = [_first_rows(joined.where(F.col("year") == year), FLIGHT_WEATHER_FEATURES, JOINED_PREVIEW_ROWS,
+                            f"joined_{year}", delay_first) for year in (TRAIN_YEAR, TEST_YEAR)]
+    for name, source in (("flight", base.flight_feature_rows(spark, tables_dir)), ("flight_weather", joined)):
+        features = FEATURE_SETS[name]
+        train = source.where(F.col("year") == TRAIN_YEAR)
+        moments = train.agg(*[m for c in features for m in (
+            F.avg(c).alias(f"mean_{c}"), F.stddev_samp(c).alias(f"std_{c}"))]).first()
+        values = [delay_label(F.col("dep_delay"))] + [
+            standardized(F.col(c), moments[f"mean_{c}"], moments[f"std_{c}"]) for c in features]
+        previews.append(_first_rows(train, features, STANDARDIZED_PREVIEW_ROWS[name], f"standardized_{name}", values))
+    return reduce(DataFrame.unionByName, previews)
+
+
+def _sql_previews() -> str:
+    parts = []
+    for year in (TRAIN_YEAR, TEST_YEAR):
+        parts.append(f"SELECT 'joined_{year}' AS preview, CAST(row_number() OVER (ORDER BY dep_delay, {_F6}, {_W5}) AS INTEGER) "
+                     f"AS rank, [dep_delay, {_F6}, {_W5}] AS \"values\" FROM flight_weather WHERE year = {year} "
+                     f"QUALIFY rank <= {JOINED_PREVIEW_ROWS}")
+    for name, features in FEATURE_SETS.items():
+        src = f"(SELECT * FROM {'flight_features' if name == 'flight' else 'flight_weather'} WHERE year = {TRAIN_YEAR})"
+        moments = ", ".join(f"avg({c}) AS m{i}, stddev_samp({c}) AS s{i}" for i, c in enumerate(features))
+        values = ", ".join(f"CASE WHEN s{i} IS NULL OR s{i} = 0 THEN 0.0 ELSE ({c} - m{i}) / s{i} END"
+                           for i, c in enumerate(features))
+        parts.append(f"SELECT 'standardized_{name}', CAST(row_number() OVER (ORDER BY dep_delay, {', '.join(features)}) AS INTEGER) "
+                     f"AS rank, [CASE WHEN dep_delay >= 15 THEN 1.0 ELSE 0.0 END, {values}] "
+                     f"FROM {src} d, (SELECT {moments} FROM {src}) mo QUALIFY rank <= {STANDARDIZED_PREVIEW_ROWS[name]}")
+    return " UNION ALL ".join(f"({p})" for p in parts)
+
+
+TRAINING_SET_PREVIEWS_SQL = f"WITH {DATASETS_SQL_CTE} {_sql_previews()}"
+
 
 def rain_rule_scored(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Joined test rows predicted late when precipitation is 1 inch or more (a fixed rule)."""

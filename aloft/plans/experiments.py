@@ -22,6 +22,7 @@ from aloft.operators import metrics as M
 from aloft.operators.blocks import cached_blocks, sum_over
 from aloft.operators.vectors import standardized
 from aloft.plans import base
+from aloft.plans.datasets import array_moments
 from aloft.plans.models import (
     ALL_RUNS, DEFAULT_SEED, STUDY_RUNS, Run, as_vectors, cached, final_model, fit, linear_weights, margin_of,
 )
@@ -212,6 +213,38 @@ def random_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _tree_job(spark, tables_dir, "random_forest", (("flight", False), ("flight_weather", False)))
 
 
+TREE_RUNS = tuple(r for r in STUDY_RUNS if r.model in ("decision_tree", "random_forest"))
+
+
+def feature_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What drives the predictions: each feature's share of a tree model's impurity gain, beside its logistic coefficient.
+
+    ``std_coefficient`` is the coefficient times the feature's spread over
+    the run's training rows, so features of different units compare.
+    """
+    sets = PreparedSets(spark, tables_dir)
+    runs = (*(Run("logistic_regression", fs, scaled) for fs, scaled in LINEAR_RUNS), *TREE_RUNS)
+    try:
+        with ThreadPoolExecutor(max_workers=len(runs)) as pool:
+            models = dict(zip(runs, pool.map(lambda r: fit(r, sets.train(r.feature_set)), runs)))
+        spread = {(m["feature_set"], m["position"]): m["std"]
+                  for fs in FEATURE_SETS for m in array_moments(sets.train(fs)).collect()}
+    finally:
+        sets.release()
+    rows = []
+    for run in TREE_RUNS:
+        importances = final_model(models[run]).featureImportances.toArray()
+        weights = linear_weights(models[Run("logistic_regression", run.feature_set, run.scaled)])
+        for i, name in enumerate(FEATURE_SETS[run.feature_set]):
+            std = spread.get((run.feature_set, i + 1))
+            if run.scaled and std is not None:
+                std = float(std > 0)  # standardized features spread by 1, constant ones by 0
+            rows.append((run.model, run.feature_set, run.scaled, name, i + 1, float(importances[i]), weights[i],
+                         None if std is None else weights[i] * std))
+    return spark.createDataFrame(rows, "model string, feature_set string, scaled boolean, feature string, position int, "
+                                       "importance double, coefficient double, std_coefficient double")
+
+
 # ---------------------------------------------------------------------------
 # The baseline model: unscaled logistic regression on the six flight features.
 
@@ -389,8 +422,9 @@ def standardized_rows(rows: DataFrame, features: tuple[str, ...]) -> DataFrame:
 PREDICTION_COLUMNS = ("model", "feature_set", "scaled", "origin", "flight_date", "label", "prediction")
 
 
-def scored_flights_write(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Score every test flight with each of the eleven fitted runs; save models and predictions.
+def scored_flights_write(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                         runs: tuple[Run, ...] = STUDY_RUNS) -> DataFrame:
+    """Score every test flight with each fitted run (the study's eleven by default); save models and predictions.
 
     Predictions go to a table partitioned by model (then feature set and
     scaling), each run replacing its own partition; each fitted pipeline is
@@ -405,7 +439,26 @@ def scored_flights_write(spark: SparkSession, tables_dir: str, out_dir: str | No
                              F.lit(run.scaled).alias("scaled"), "origin", "flight_date", "label", "prediction")
         write_partitions(rows, predictions_path, ("model", "feature_set", "scaled"))
 
-    run_grid(spark, tables_dir, STUDY_RUNS, results_path=f"{out_dir}/results/{run_id()}", on_fitted=keep)
+    run_grid(spark, tables_dir, runs, results_path=f"{out_dir}/results/{run_id()}", on_fitted=keep)
     # Partition values come back as text; restore the flag's type.
     table = spark.read.parquet(predictions_path).withColumn("scaled", F.col("scaled").cast("boolean"))
     return table.select(*PREDICTION_COLUMNS)
+
+
+def weather_lift_by_airport(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per model and origin airport: accuracy and recall on 2008 with and without the weather features.
+
+    The raw runs are fitted and their predictions written once; one
+    aggregation then counts both feature sets side by side.
+    """
+    scored = scored_flights_write(spark, tables_dir, runs=tuple(r for r in STUDY_RUNS if not r.scaled))
+    right = (F.col("prediction") == F.col("label")).cast("double")
+    aggs = []
+    for feature_set, suffix in (("flight", "flight"), ("flight_weather", "weather")):
+        in_set = F.col("feature_set") == feature_set
+        aggs += [F.count_if(in_set).alias(f"n_test_{suffix}"), F.avg(F.when(in_set, right)).alias(f"accuracy_{suffix}"),
+                 F.avg(F.when(in_set & (F.col("label") == 1.0), right)).alias(f"recall_{suffix}")]
+    return scored.groupBy("model", "origin").agg(*aggs).select(
+        "model", "origin", "n_test_flight", "n_test_weather", "accuracy_flight", "accuracy_weather",
+        (F.col("accuracy_weather") - F.col("accuracy_flight")).alias("accuracy_gain"),
+        "recall_flight", "recall_weather")

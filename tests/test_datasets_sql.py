@@ -15,6 +15,7 @@ CASES = [
     ("feature_moments", datasets.feature_moments, datasets.FEATURE_MOMENTS_SQL),
     ("feature_moments_by_split", datasets.feature_moments_by_split, datasets.FEATURE_MOMENTS_BY_SPLIT_SQL),
     ("standardized_features", datasets.standardized_features, datasets.STANDARDIZED_FEATURES_SQL),
+    ("training_set_previews", datasets.training_set_previews, datasets.TRAINING_SET_PREVIEWS_SQL),
     ("confusion_counts", datasets.confusion_counts, datasets.CONFUSION_COUNTS_SQL),
     ("classification_metrics", datasets.classification_metrics, datasets.CLASSIFICATION_METRICS_SQL),
     ("metrics_report", datasets.metrics_report, datasets.METRICS_REPORT_SQL),

@@ -257,6 +257,33 @@ def test_forest_that_never_predicts_late_has_null_precision(spark, odd_dir):
         assert (r.precision is None) == (r.tp + r.fp == 0)
 
 
+def test_feature_importances(spark, small_dir, lr_table):
+    rows = experiments.feature_importance(spark, small_dir).collect()
+    assert len(rows) == 6 + 11 + 6 + 6 + 11
+    runs = {}
+    for r in rows:
+        runs.setdefault((r.model, r.feature_set, r.scaled), []).append(r)
+        assert r.importance >= 0
+        assert r.coefficient == pytest.approx(lr_table[r.feature_set, r.scaled, r.feature].coefficient, rel=1e-6, abs=1e-9)
+    assert all(sum(r.importance for r in run) == pytest.approx(1) for run in runs.values())
+    x, _ = _train_matrix(small_dir, datasets.FLIGHT_DATASET_SQL, FLIGHT_FEATURES)
+    for r in runs["decision_tree", "flight", False]:
+        assert r.std_coefficient == pytest.approx(r.coefficient * x[:, r.position - 1].std(ddof=1))
+    assert all(r.std_coefficient == r.coefficient for r in runs["decision_tree", "flight", True])
+
+
+def test_airport_lift_adds_up_to_the_grid(spark, small_dir):
+    whole = {r.model: r for r in experiments.weather_lift(spark, small_dir).collect()}
+    rows = experiments.weather_lift_by_airport(spark, small_dir).collect()
+    assert len({(r.model, r.origin) for r in rows}) == len(rows)
+    for model, lift in whole.items():
+        own = [r for r in rows if r.model == model]
+        assert sum(r.n_test_flight for r in own) == lift.n_test_flight
+        assert sum(r.n_test_weather for r in own) == lift.n_test_weather
+        right = sum(r.n_test_weather * r.accuracy_weather for r in own if r.n_test_weather)
+        assert right / lift.n_test_weather == pytest.approx(lift.accuracy_weather)
+
+
 def test_subgradient_svm_runs(spark, small_dir):
     runs = {(r.feature_set, r.scaled): r for r in experiments.svm_sgd_metrics(spark, small_dir).collect()}
     assert set(runs) == set(experiments.SGD_RUNS)
