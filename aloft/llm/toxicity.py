@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aloft.llm.common import bounded_sample, held_out, read_table
+from aloft.llm.common import bounded_sample, held_out, read_table, written
 
 # Cyrillic and Greek letters that look like Latin ones, full-width letters, and digits used as letters.
 FOLDED = str.maketrans({
@@ -192,10 +192,16 @@ def score_toxicity(docs: DataFrame, lexicon: ToxicLexicon, text: str = "text") -
         "predicted", (F.col("score") >= 0.5).cast("int"))
 
 
-def labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Texts that may be learned from: labelled and not held out."""
+def labelled_texts(docs: DataFrame, labels: DataFrame, max_rows: int = TRAINING_ROWS) -> DataFrame:
+    """Texts that may be learned from: labelled and not held out, about ``max_rows`` at most.
+
+    Labels are chosen before the texts are read, so the join ships a bounded
+    number of labels and no text is shuffled.  The result is written: it is
+    read several times.
+    """
     known = labels.select("doc_id", "toxic").where("toxic is not null").where(~held_out(F.col("doc_id")))
-    return docs.select("doc_id", "text").join(known, "doc_id")
+    chosen = bounded_sample(known, "doc_id", max_rows)
+    return written(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"), "labelled-texts")
 
 
 def drop_toxic(docs: DataFrame, lexicon: ToxicLexicon, text: str = "text") -> DataFrame:
