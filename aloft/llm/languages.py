@@ -91,8 +91,9 @@ def fit_filters(labelled: DataFrame, text: str = "text", lang: str = "lang", key
                     hashes, counts = np.unique(np.concatenate(found), return_counts=True)
                     yield pd.DataFrame({"lang": language, "gram": hashes.view(np.int64), "n": counts})
 
+    # Rows are counted without their texts, which are then read once.
     sample = bounded_sample(labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang"), F.col(key).alias("key"))
-                            .where("text is not null and lang is not null"), "key", max_rows)
+                            .where("lang is not null"), "key", max_rows).where("text is not null")
     counts = sample.select("text", "lang").mapInPandas(counted, "lang string, gram bigint, n bigint") \
         .groupBy("lang", "gram").agg(F.sum("n").alias("n"))
     rate = F.col("n") / F.sum("n").over(Window.partitionBy("lang"))
