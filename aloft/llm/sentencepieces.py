@@ -17,6 +17,7 @@ from array import array
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,8 +29,8 @@ SPACE = "▁"
 WORD = re.compile(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
 MODEL_FILE = "piece_bpe_32k.model"
 # Characters walked together, and encoded words and piece pairs remembered, per task.
-SLICE_CHARS = 4_000_000
-REMEMBERED = 500_000
+SLICE_CHARS = 1_000_000
+REMEMBERED = 200_000
 
 
 class PieceTable:
@@ -146,20 +147,32 @@ def _as_lists(rows: list[np.ndarray | None]) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets), values, mask=pa.array([r is None for r in rows], pa.bool_()))
 
 
+def _slices(batches):
+    """Texts of the batches in runs of about ``SLICE_CHARS`` characters, which bounds a task's memory."""
+    for texts in batches:
+        ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(zero_copy_only=False), dtype=np.int64)
+        low = 0
+        while low < len(texts):
+            before = ends[low - 1] if low else 0
+            high = max(low + 1, int(np.searchsorted(ends, before + SLICE_CHARS, "right")))
+            yield texts[low:high].to_pylist()
+            low = high
+
+
+def decode_ids(as_bytes: list[bytes], ids: np.ndarray | None) -> str | None:
+    """Text of one list of ids."""
+    if ids is None:
+        return None
+    return b"".join(map(as_bytes.__getitem__, ids.tolist())).decode("utf-8", "replace").replace(SPACE, " ")[1:]
+
+
 def encode(docs: DataFrame, model_path: str, text: str = "text", output: str = "token_ids") -> DataFrame:
     """Add the piece ids of each whole text; null stays null and an empty text has none."""
     shared = docs.sparkSession.sparkContext.broadcast(PieceTable.load(model_path))  # as large as the model file
 
     def ids(batches):
-        for texts in batches:
-            rows, low, chars = [], 0, 0
-            lengths = pa.compute.binary_length(texts).fill_null(0).to_pylist()
-            for high, length in enumerate(lengths, 1):
-                chars += length
-                if chars >= SLICE_CHARS or high == len(lengths):
-                    rows += encode_texts(shared.value, texts[low:high].to_pylist())
-                    low, chars = high, 0
-            yield _as_lists(rows)
+        for texts in _slices(batches):
+            yield _as_lists(encode_texts(shared.value, texts))
 
     return docs.withColumn(output, _iterating(ids, "array<int>")(F.col(text)))
 
@@ -175,13 +188,8 @@ def decode(tokens: DataFrame, model_path: str, token_ids: str = "token_ids", out
 
     def texts(batches):
         for lists in batches:
-            flat, ends = lists.flatten().to_pylist(), np.cumsum(pa.compute.list_value_length(lists).fill_null(0)).tolist()
-            out, low = [], 0
-            for high, valid in zip(ends, lists.is_valid().to_pylist(), strict=True):
-                text = b"".join(map(shared.value.__getitem__, flat[low:high])).decode("utf-8", "replace")
-                out.append(text.replace(SPACE, " ")[1:] if valid else None)
-                low = high
-            yield pa.array(out, pa.string())
+            yield pa.array([decode_ids(shared.value, row.values.to_numpy() if row.is_valid else None) for row in lists],
+                           pa.string())
 
     return tokens.withColumn(output, _iterating(texts, "string")(F.col(token_ids)))
 
@@ -200,11 +208,21 @@ def model_path(folder: str | None = None) -> str:
 
 
 def tokenize(docs: DataFrame, path: str | None = None, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """``doc_id``, ``token_ids``, ``n_tokens`` and ``exact``: whether decoding gives the text back."""
-    path = path or model_path()
-    rows = encode(docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")), path)
-    return decode(rows, path).select("doc_id", "token_ids", F.size("token_ids").alias("n_tokens"),
-                                     F.col("decoded").eqNullSafe(F.col("text")).alias("exact"))
+    """``doc_id``, ``token_ids``, ``n_tokens`` and ``exact``: whether decoding gives the text back.
+
+    A text is encoded and decoded by the same worker, so its ids travel once.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(PieceTable.load(path or model_path()))  # as large as the model file
+
+    def round_trip(batches):
+        for texts in _slices(batches):
+            rows = encode_texts(shared.value, texts)
+            exact = [decode_ids(shared.value.as_bytes, ids) == t for ids, t in zip(rows, texts, strict=True)]
+            yield pa.StructArray.from_arrays([_as_lists(rows), pa.array(exact, pa.bool_())], ["token_ids", "exact"])
+
+    tokens = _iterating(round_trip, "struct<token_ids:array<int>,exact:boolean>")(F.col(text))
+    return docs.select(F.col(doc_id).alias("doc_id"), tokens.alias("t")).select(
+        "doc_id", "t.token_ids", F.size("t.token_ids").alias("n_tokens"), "t.exact")
 
 
 def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
