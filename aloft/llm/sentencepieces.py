@@ -40,7 +40,6 @@ class PieceTable:
         if any(SPACE in p.lstrip(SPACE) for p in pieces):
             raise ValueError("a piece spans two words")
         self.pieces, self.scores, self.byte_ids, self.merges = pieces, scores, byte_ids, merges
-        self.longest = max(map(len, pieces), default=1)
         self.as_bytes = [b""] * len(scores)
         for piece, i in pieces.items():
             self.as_bytes[i] = piece.encode()
@@ -48,11 +47,8 @@ class PieceTable:
             self.as_bytes[i] = bytes([value])
         self.joined: dict[tuple[str, str], bool] = {}
         self.known: dict[str, bytes] = {}
-        # Lengths of the pieces that end in the same two characters, the longest first.
-        lengths: dict[str, set[int]] = {}
-        for piece in pieces:
-            lengths.setdefault(piece[-2:], {1}).add(len(piece))
-        self.ending = {end: tuple(sorted(found, reverse=True)) for end, found in lengths.items()}
+        # By beginning of a piece: lengths of the pieces that end it, the longest first (filled when first needed).
+        self.ending: dict[str, tuple[int, ...] | None] = {piece[:n]: None for piece in pieces for n in range(len(piece) + 1)}
 
     @classmethod
     def load(cls, path: str) -> PieceTable:
@@ -88,14 +84,19 @@ class PieceTable:
 
     def encode_words(self, words: list[str]) -> dict[str, bytes]:
         """Ids of each distinct word as packed 32-bit numbers."""
-        found, lengths, scores, last = {}, [0], [0.0], ""
+        # For each prefix: length of its last piece, score, and its longest ending that begins a piece.
+        found, lengths, scores, endings, last = {}, [0], [0.0], [""], ""
         for word in sorted(words):
             shared, most = 0, min(len(last), len(word))
             while shared < most and last[shared] == word[shared]:
                 shared += 1
-            del lengths[shared + 1:], scores[shared + 1:]
+            del lengths[shared + 1:], scores[shared + 1:], endings[shared + 1:]
             for end in range(shared + 1, len(word) + 1):
-                score, length = self._last_piece(word, end, lengths, scores)
+                ending = endings[-1] + word[end - 1]
+                while ending not in self.ending:
+                    ending = ending[1:]
+                endings.append(ending)
+                score, length = self._last_piece(word, end, ending, lengths, scores)
                 scores.append(score)
                 lengths.append(length)
             ids, end = [], len(word)
@@ -111,14 +112,16 @@ class PieceTable:
             found[word], last = array("i", ids).tobytes(), word
         return found
 
-    def _last_piece(self, word: str, end: int, lengths: list[int], scores: list[float]) -> tuple[float, int]:
+    def _last_piece(self, word: str, end: int, ending: str, lengths: list[int], scores: list[float]) -> tuple[float, int]:
         """Score of the prefix that ends at ``end`` and length of its last piece."""
         pieces, joined = self.pieces, self.joined
         best = (scores[end - 1] - 1e6, 1)  # an unknown character, spelled in bytes
-        for length in self.ending.get(word[max(0, end - 2):end], (1,)):
+        fitting = self.ending[ending]
+        if fitting is None:
+            fitting = self.ending[ending] = tuple(n for n in range(len(ending), 0, -1) if ending[-n:] in pieces)
+        for length in fitting:
             start = end - length
-            if start < 0 or (piece := word[start:end]) not in pieces:
-                continue
+            piece = word[start:end]
             if self.merges:
                 before = word[start - lengths[start]:start]
                 fits = joined.get((before, piece))
