@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aloft.llm.common import read_table, written
@@ -82,26 +82,50 @@ def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     """Passages of at least ``min_chars`` characters whose chunks occur in other documents too.
 
     One row per passage: ``doc_id``, ``start`` and ``end`` (character
-    positions), ``first_doc_id`` (the smallest id of a document that holds
-    part of it) and ``first`` (whether this is that document).  Null and
-    empty texts have no passages, text repeated only within one document does
-    not count, rows with a null id are ignored, and rows that repeat an id
-    count as one document.
+    positions), ``first_doc_id`` (the smallest id of a document that holds it)
+    and ``first`` (whether this is that document).  A stretch whose parts come
+    from several documents gives one row for each part, and ``min_chars``
+    applies to the whole stretch.  What a document shares with earlier ones in
+    less than ``min_chars`` counts as its own, so that the first copy of a
+    passage stays in one piece.  Null and empty texts have no passages, text
+    repeated only within one document does not count, rows with a null id are
+    ignored, and rows that repeat an id count as one document.
     """
     chunks = docs.select(F.col(doc_id).alias("doc_id"), F.explode(_chunk_lists(average_bytes)(F.col(text))).alias("c")) \
         .where("doc_id is not null").select("doc_id", "c.start", "c.end", "c.digest")
     # Written before the join, so that adaptive execution can split a very common chunk.
     shared = written(chunks.groupBy("digest").agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last"))
                      .where("first_doc_id <> last").select("digest", "first_doc_id"), "shared-chunks")
-    in_order = Window.partitionBy("doc_id").orderBy("start", "end")
-    runs = chunks.join(shared, "digest").withColumn("before", F.lag("end").over(in_order)).withColumn(
-        "run", F.sum(F.when(F.col("before") >= F.col("start"), 0).otherwise(1)).over(in_order))
-    return runs.groupBy("doc_id", "run").agg(
-        F.min("start").alias("start"), F.max("end").alias("end"), F.min("first_doc_id").alias("first_doc_id")) \
-        .where(F.col("end") - F.col("start") >= min_chars) \
+    parts = _joined(chunks.join(shared, "digest").select("doc_id", "start", "end", "first_doc_id"), F.col("first_doc_id"))
+    earlier = F.col("first_doc_id") < F.col("doc_id")
+    parts = _with_stretch(parts, earlier).withColumn(
+        "first_doc_id", F.when(F.col("chars") < min_chars, F.col("doc_id")).otherwise(F.col("first_doc_id")))
+    parts = _joined(parts.select("doc_id", "start", "end", "first_doc_id"), F.col("first_doc_id"))
+    return _with_stretch(parts, F.lit(True)).where(F.col("chars") >= min_chars) \
         .select("doc_id", "start", "end", "first_doc_id", (F.col("doc_id") == F.col("first_doc_id")).alias("first"))
 
 
+def _numbered(spans: DataFrame, kind: Column) -> DataFrame:
+    """Add ``run``, which changes at gaps between the spans of a document and where ``kind`` does."""
+    in_order = Window.partitionBy("doc_id").orderBy("start", "end")
+    spans = spans.withColumn("kind", kind)
+    joins = (F.lag("end").over(in_order) >= F.col("start")) & (F.lag("kind").over(in_order) == F.col("kind"))
+    return spans.withColumn("joins", joins).withColumn(
+        "run", F.sum(F.when(F.col("joins"), 0).otherwise(1)).over(in_order)).drop("kind", "joins")
+
+
+def _joined(spans: DataFrame, kind: Column) -> DataFrame:
+    """Neighbouring spans of one first document as one span."""
+    return _numbered(spans, kind).groupBy("doc_id", "run").agg(
+        F.min("start").alias("start"), F.max("end").alias("end"), F.first("first_doc_id").alias("first_doc_id")).drop("run")
+
+
+def _with_stretch(spans: DataFrame, kind: Column) -> DataFrame:
+    """Add ``chars``, the length of the stretch of neighbouring spans of one ``kind``."""
+    stretch = Window.partitionBy("doc_id", "run")
+    return _numbered(spans, kind).withColumn("chars", F.max("end").over(stretch) - F.min("start").over(stretch)).drop("run")
+
+
 def drop_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                            average_bytes: int = AVERAGE_BYTES, min_chars: int = MIN_CHARS) -> DataFrame:
     """``docs`` with every repeated passage cut from all documents but the first that holds it."""

@@ -89,6 +89,18 @@ def test_repeated_passages(spark, docs):
     assert {r.doc_id for r in chunks.repeated_passages(docs).collect()} == {4, 5, 6}
 
 
+def test_every_passage_keeps_one_copy(spark):
+    a, b, short = prose(31, 120), prose(32, 120), prose(33, 12)
+    b = f"{b} {short} {prose(34, 120)}"
+    rows = [(1, f"{prose(41, 80)} {a} {prose(42, 80)}"), (2, f"{prose(43, 80)} {short} {prose(44, 80)}"),
+            (5, f"{prose(45, 80)} {a} {b} {prose(46, 80)}"), (7, f"{prose(47, 80)} {a} {b} {prose(48, 80)}")]
+    rest = {r.doc_id: r.text for r in chunks.drop_repeated_passages(
+        spark.createDataFrame(rows, "doc_id bigint, text string"), average_bytes=16).collect()}
+    assert rest[1] == rows[0][1] and rest[2] == rows[1][1]
+    assert b[60:] in rest[5] and a[100:-100] not in rest[5]
+    assert len(rest[7]) < len(rows[3][1]) - len(a) - len(b) + 250
+
+
 def test_benchmark_matches(spark, docs):
     item = prose(21, 30)
     words = item.split()
