@@ -1,9 +1,11 @@
 """Passages that repeat across documents, by content-defined chunking.
 
-A gear rolling hash over the last 32 bytes decides where a chunk ends, so the
-cuts move with the content: text inserted before a passage does not change
-the chunks inside it.  Chunks are compared by digest, and neighbouring chunks
-that also occur elsewhere are joined to passages.
+A chunk ends where the rolling gear hash of the last 32 bytes is the smallest of
+some window of positions, so the cuts move with the content: text inserted
+before a passage does not change the chunks inside it, and every window within
+a passage has a cut.  Chunks are compared by digest together with the 32 bytes
+before them, and neighbouring chunks that also occur elsewhere are joined to
+passages.
 """
 
 from __future__ import annotations
@@ -17,10 +19,10 @@ from pyspark.sql import functions as F
 
 from aloft.llm.common import read_table, written
 
-AVERAGE_BYTES = 48
-LONGEST_BYTES = 1024
-# Shortest repeated run that is reported.  Up to a chunk at each end of a
-# repeated passage is not covered, so this finds passages from about 50 words.
+AVERAGE_BYTES = 40
+# Shortest repeated run that is reported.  Less than two average chunks at each
+# end of a repeated passage are not covered, so every passage of 100 characters
+# and 160 bytes more is found, which is about 50 words.
 MIN_CHARS = 100
 
 GEAR_BYTES = 32
@@ -32,25 +34,42 @@ CHUNK_TYPE = "array<struct<start:int,end:int,digest:bigint>>"
 def cut_points(data: bytes, average: int = AVERAGE_BYTES) -> np.ndarray:
     """Ends of the chunks of ``data``, its own end included.
 
-    A chunk ends after every byte at which the gear hash of the last 32 bytes
-    is below ``2^32 / average``; chunks over ``LONGEST_BYTES`` are cut there.
+    A chunk ends after every byte whose gear hash of the last 32 bytes is the
+    smallest in some window of ``2 * average`` bytes, but never within a
+    character.  Where text repeats itself at once, as in a ruled line, the same
+    smallest hash comes back in every window; there, cuts are about a window apart.
     """
-    ends = []
+    window = 2 * average
+    ends, lows = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
     for start in range(0, len(data), BLOCK):
         seen = max(0, start - GEAR_BYTES + 1)
-        part = GEAR[np.frombuffer(data, np.uint8, min(len(data), start + BLOCK) - seen, seen)]
+        raw = np.frombuffer(data, np.uint8, min(len(data), start + BLOCK + window) - seen, seen)
+        part = GEAR[raw]
         width = 1
         while width < GEAR_BYTES:  # sums of 2, 4, ... 32 shifted bytes
             part[width:] += part[:-width] << np.uint32(width)
             width *= 2
-        found = np.flatnonzero(part[GEAR_BYTES - 1:] < (1 << 32) // average)
-        ends.append(found + seen + GEAR_BYTES)
-    ends = np.concatenate([[0], *ends, [len(data)]]).astype(np.int64)
-    gaps = np.diff(ends)
-    if gaps.max(initial=0) > LONGEST_BYTES:
-        ends = np.concatenate([np.arange(a, b, LONGEST_BYTES) for a, b in zip(ends[:-1], ends[1:], strict=True)]
-                              + [ends[-1:]])
-    return np.unique(ends)[1:]
+        part[:-1][raw[1:] & 0xC0 == 0x80] = 0xFFFFFFFF
+        keys = part[GEAR_BYTES - 1:].astype(np.uint64) << np.uint64(32)
+        if len(keys) < window:
+            break
+        keys |= np.arange(len(keys), dtype=np.uint64)  # the first of equal hashes counts
+        width = 1
+        while width < window:  # minima of 2, 4, ... positions, then of the whole window
+            step = min(width, window - width)
+            keys = np.minimum(keys[:-step], keys[step:])
+            width += step
+        keys = keys[np.flatnonzero(np.diff(keys, prepend=keys[:1] + np.uint64(1)))]
+        ends.append((keys & np.uint64(0xFFFFFFFF)).astype(np.int64) + seen + GEAR_BYTES)
+        lows.append(keys >> np.uint64(32))
+    ends, first = np.unique(np.concatenate(ends), return_index=True)
+    lows = np.concatenate(lows)[first]
+    if len(ends) > 1:
+        place = np.arange(len(ends))
+        group = np.maximum.accumulate(np.where(np.diff(lows, prepend=lows[:1]) != 0, place, 0))
+        gap = ends[np.minimum(group + 1, len(ends) - 1)] - ends[group]
+        ends = ends[(place - group) % np.maximum(1, window // np.maximum(gap, 1)) == 0]
+    return np.union1d(ends, [len(data)])
 
 
 def _chunk_lists(average: int):
@@ -63,11 +82,10 @@ def _chunk_lists(average: int):
                 # Positions are given in characters: bytes that don't continue one.
                 chars = np.cumsum(np.frombuffer(text, np.uint8) & 0xC0 != 0x80)
                 ends.append(chars[cuts - 1])
-                starts.append(np.concatenate([[0], ends[-1][:-1]]))
-                low = 0
-                for high in cuts.tolist():
+                lows = np.maximum(np.concatenate([[0], cuts[:-1]]) - GEAR_BYTES, 0)
+                starts.append(np.where(lows > 0, chars[lows - 1], 0))
+                for low, high in zip(lows.tolist(), cuts.tolist(), strict=True):
                     digests.append(xxhash.xxh3_64_intdigest(text[low:high]))
-                    low = high
         flat = pa.StructArray.from_arrays([
             pa.array(np.concatenate(starts or [np.zeros(0)]).astype(np.int32)),
             pa.array(np.concatenate(ends or [np.zeros(0)]).astype(np.int32)),
@@ -96,27 +114,26 @@ def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     # Written before the join, so that adaptive execution can split a very common chunk.
     shared = written(chunks.groupBy("digest").agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last"))
                      .where("first_doc_id <> last").select("digest", "first_doc_id"), "shared-chunks")
-    parts = _joined(chunks.join(shared, "digest").select("doc_id", "start", "end", "first_doc_id"), F.col("first_doc_id"))
-    earlier = F.col("first_doc_id") < F.col("doc_id")
-    parts = _with_stretch(parts, earlier).withColumn(
+    parts = _joined(chunks.join(shared, "digest").select("doc_id", "start", "end", "first_doc_id"))
+    parts = _with_stretch(parts, F.col("first_doc_id") < F.col("doc_id")).withColumn(
         "first_doc_id", F.when(F.col("chars") < min_chars, F.col("doc_id")).otherwise(F.col("first_doc_id")))
-    parts = _joined(parts.select("doc_id", "start", "end", "first_doc_id"), F.col("first_doc_id"))
-    return _with_stretch(parts, F.lit(True)).where(F.col("chars") >= min_chars) \
+    return _with_stretch(_joined(parts.drop("chars")), F.lit(True)).where(F.col("chars") >= min_chars) \
         .select("doc_id", "start", "end", "first_doc_id", (F.col("doc_id") == F.col("first_doc_id")).alias("first"))
 
 
 def _numbered(spans: DataFrame, kind: Column) -> DataFrame:
-    """Add ``run``, which changes at gaps between the spans of a document and where ``kind`` does."""
+    """Add ``run``, which changes at gaps between the spans of a document and where ``kind`` does; cut overlaps."""
     in_order = Window.partitionBy("doc_id").orderBy("start", "end")
     spans = spans.withColumn("kind", kind)
-    joins = (F.lag("end").over(in_order) >= F.col("start")) & (F.lag("kind").over(in_order) == F.col("kind"))
-    return spans.withColumn("joins", joins).withColumn(
-        "run", F.sum(F.when(F.col("joins"), 0).otherwise(1)).over(in_order)).drop("kind", "joins")
+    spans = spans.withColumn("before", F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))) \
+        .withColumn("joins", (F.col("before") >= F.col("start")) & (F.lag("kind").over(in_order) == F.col("kind")))
+    return spans.withColumn("run", F.sum(F.when(F.col("joins"), 0).otherwise(1)).over(in_order)).withColumn(
+        "start", F.least("end", F.greatest("start", "before"))).drop("kind", "joins", "before")
 
 
-def _joined(spans: DataFrame, kind: Column) -> DataFrame:
-    """Neighbouring spans of one first document as one span."""
-    return _numbered(spans, kind).groupBy("doc_id", "run").agg(
+def _joined(spans: DataFrame) -> DataFrame:
+    """Neighbouring spans with the same first document as one span."""
+    return _numbered(spans, F.col("first_doc_id")).groupBy("doc_id", "run").agg(
         F.min("start").alias("start"), F.max("end").alias("end"), F.first("first_doc_id").alias("first_doc_id")).drop("run")
 
 

@@ -3,6 +3,7 @@
 import os
 import random
 
+import numpy as np
 import pytest
 
 from aloft.llm import benchmarks, chunks, languages, licence_scan, lines, secret_scan, sentencepieces, simhash, toxicity
@@ -101,6 +102,27 @@ def test_every_passage_keeps_one_copy(spark):
     assert len(rest[7]) < len(rows[3][1]) - len(a) - len(b) + 250
 
 
+def test_short_passages_are_always_found(spark):
+    rows = []
+    for i in range(600):
+        passage = prose(5000 + i, 51)
+        rows += [(2 * i, f"{prose(7000 + i, 30)} {passage} {prose(8000 + i, 30)}"), (2 * i + 1, f"{prose(9000 + i, 40)} {passage}")]
+    found = chunks.repeated_passages(spark.createDataFrame(rows, "doc_id bigint, text string"))
+    assert {r.doc_id for r in found.select("doc_id").collect()} == set(range(1200))
+
+
+def test_cuts_follow_the_content():
+    r = random.Random(8)
+    for filler in ("", "-" * 3000, "=-" * 900, "é" * 2000, "漢字" * 700):
+        passage = (prose(r.randrange(999), 60) + filler + prose(r.randrange(999), 60)).encode()
+        before = [prose(r.randrange(999), 30).encode() for _ in range(2)]
+        a, b = ({c - len(x) for c in chunks.cut_points(x + passage + x).tolist()} for x in before)
+        inside = range(112, len(passage) - 80)
+        assert a & set(inside) == b & set(inside) and len(a) < len(passage) / 20
+    long = prose(3, 200_000).encode()
+    assert chunks.cut_points(long).tolist()[-1] == len(long) and max(np.diff(chunks.cut_points(long))) <= 80
+
+
 def test_benchmark_matches(spark, docs):
     item = prose(21, 30)
     words = item.split()
