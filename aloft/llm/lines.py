@@ -13,14 +13,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aloft.llm.common import read_table, written
+from aloft.llm.simhash import near_duplicate_groups
 
 LEADING_WORDS = 3
 PARTS = 4
 # Shorter lines are too plain to be told from ordinary text.
 MIN_WORDS = 3
 MIN_DOCS = 5
-# A document with more than this share of its characters in recurring lines is
-# itself a copy, which near-duplicate removal deals with.
+# A document with more than this share of its characters in recurring lines may
+# itself be a copy, so near-duplicates among such documents count once.
 COPIED_SHARE = 0.5
 
 
@@ -49,9 +50,11 @@ def drop_recurring_lines(docs: DataFrame, text: str = "text", doc_id: str = "doc
                          copied_share: float = COPIED_SHARE) -> DataFrame:
     """``docs`` without the lines whose template recurs in at least ``min_docs`` documents.
 
-    Documents that consist mostly of recurring lines are copies of each other
-    and don't make a line recurring, so a group of copies keeps its text; but
-    lines that recur elsewhere are dropped from them too.  Lines of under
+    Documents that consist mostly of recurring lines may be copies of each
+    other.  Near-duplicates among them count as one document, so a group of
+    copies keeps its text; but lines that recur elsewhere are dropped from them
+    too.  A line that too few other documents hold stays in one document, so
+    that no text is lost where copies differ too much to be grouped.  Lines of under
     ``MIN_WORDS`` words stay.  Null and empty texts stay as they are, and a
     text that loses all lines becomes empty.  Every row and column is kept;
     equal rows are treated alike and count once each.
@@ -71,10 +74,17 @@ def drop_recurring_lines(docs: DataFrame, text: str = "text", doc_id: str = "doc
     found = written(lines.join(recurring, "key"), "recurring-lines")
     copied = found.groupBy("row", "at").agg(F.first("chars").alias("chars"), F.first("doc_chars").alias("doc_chars")) \
         .groupBy("row").agg((F.sum("chars") > copied_share * F.first("doc_chars")).alias("copied"))
-    own = found.join(copied.where("copied").select("row"), "row", "left_anti")
-    boilerplate = written(own.select("row", "key").distinct().groupBy("key").count()
-                          .where(F.col("count") >= min_docs).select("key"), "boilerplate-keys")
-    dropped = found.join(boilerplate, "key", "left_semi").groupBy("row").agg(
+    copied = written(copied.where("copied").select(F.col("row").alias("copied_row")), "copied-rows")
+    texts = docs.select(row.alias("row"), F.col(text).alias("text")).join(copied, F.col("row") == F.col("copied_row"), "left_semi")
+    groups = near_duplicate_groups(texts, "row", "text").select(F.col("doc_id").alias("row"), "component_id").distinct()
+    counted = found.select("row", "key").distinct().join(groups, "row", "left") \
+        .groupBy("key", F.coalesce("component_id", "row").alias("unit")).agg(
+            F.min("row").alias("row"), F.max(F.col("component_id").isNull().cast("int")).alias("other"))
+    boilerplate = written(counted.groupBy("key").agg(
+        F.count("unit").alias("units"), F.sum("other").alias("others"), F.min("row").alias("first_row"))
+        .where(F.col("units") >= min_docs)
+        .select("key", F.when(F.col("others") < min_docs, F.col("first_row")).alias("kept_row")), "boilerplate-keys")
+    dropped = found.join(boilerplate, "key").where("kept_row is null or kept_row <> row").groupBy("row").agg(
         F.collect_set("at").alias("__dropped")).withColumnRenamed("row", "__row")
     kept = F.array_join(F.filter(F.split(F.col(text), "\n"), lambda _, i: ~F.array_contains("__dropped", i)), "\n")
     return docs.join(dropped, row == F.col("__row"), "left").withColumn(

@@ -76,6 +76,18 @@ def test_recurring_lines(spark, docs):
     assert same.columns == docs.columns and sorted(map(str, same.collect())) == sorted(map(str, docs.collect()))
 
 
+def test_notice_that_fills_most_of_short_pages(spark):
+    notice = prose(60, 60)
+    rows = [(i, f"{prose(6000 + i, 20)}\n{notice}") for i in range(40)]
+    # Copies with a word put in at different places, too many for one fingerprint group.
+    parts = [prose(61 + i, 12) for i in range(6)]
+    rows += [(100 + i, "\n".join(f"{prose(6100 + i, 5)} {p}" if n == i % 6 else p for n, p in enumerate(parts))) for i in range(12)]
+    got = {r.doc_id: r.text for r in lines.drop_recurring_lines(
+        spark.createDataFrame(rows, "doc_id bigint, text string")).collect()}
+    assert sum(notice in got[i] for i in range(40)) <= 1 and all(prose(6000 + i, 20) in got[i] for i in range(40))
+    assert all(any(p in got[100 + i] for i in range(12)) for p in parts)
+
+
 def test_repeated_passages(spark, docs):
     passage = prose(7, 60)
     rows = [(1, prose(11, 200) + " " + passage + " " + prose(12, 100)), (2, "Inserted. " + prose(13, 77) + " " + passage),
