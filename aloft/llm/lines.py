@@ -17,8 +17,11 @@ from aloft.llm.simhash import near_duplicate_groups
 
 LEADING_WORDS = 3
 PARTS = 4
-# Shorter lines are too plain to be told from ordinary text.
+# Lines of fewer words are compared as they are, without open words: in scripts
+# without spaces one "word" may be a whole sentence.
 MIN_WORDS = 3
+# Such lines with fewer letters are brackets, rules and numbers, which are part of the text.
+MIN_LETTERS = 4
 MIN_DOCS = 5
 # A document with more than this share of its characters in recurring lines may
 # itself be a copy, so near-duplicates among such documents count once.
@@ -26,7 +29,10 @@ COPIED_SHARE = 0.5
 
 
 def template_keys(line: Column, leading: int = LEADING_WORDS, parts: int = PARTS, min_words: int = MIN_WORDS) -> Column:
-    """Keys of the templates that a line fits: the line with variable words open, then with one part open each."""
+    """Keys of the templates that a line fits: the line with variable words open, then with one part open each.
+
+    A line of under ``min_words`` words has one key, for the line as it is, or none if it has under ``MIN_LETTERS`` letters.
+    """
     masked = F.regexp_replace(line, r"\S*[0-9]\S*", "<*>")
     words = F.filter(F.split(masked, r"\s+"), lambda w: w != "")
 
@@ -40,7 +46,8 @@ def template_keys(line: Column, leading: int = LEADING_WORDS, parts: int = PARTS
                               F.array_join(F.slice(words, low + step + 1, n), " "))
 
         whole = F.xxhash64(n, F.array_join(words, " "))
-        return F.when(n < min_words, F.array().cast("array<bigint>")).when(
+        return F.when((n < min_words) & line.rlike(rf"(\p{{L}}\P{{L}}*){{{MIN_LETTERS}}}"), F.array(F.xxhash64(F.trim(line)))).when(
+            n < min_words, F.array().cast("array<bigint>")).when(
             n < leading + 2 * parts, F.array(whole)).otherwise(F.array(whole, *map(open_part, range(parts))))
 
     return F.element_at(F.transform(F.array(words), keys), 1)
@@ -55,7 +62,7 @@ def drop_recurring_lines(docs: DataFrame, text: str = "text", doc_id: str = "doc
     copies keeps its text; but lines that recur elsewhere are dropped from them
     too.  A line that too few other documents hold stays in one document, so
     that no text is lost where copies differ too much to be grouped.  Lines of under
-    ``MIN_WORDS`` words stay.  Null and empty texts stay as they are, and a
+    ``MIN_WORDS`` words and ``MIN_LETTERS`` letters stay.  Null and empty texts stay as they are, and a
     text that loses all lines becomes empty.  Every row and column is kept;
     equal rows are treated alike and count once each.
     """

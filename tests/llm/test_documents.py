@@ -76,6 +76,14 @@ def test_recurring_lines(spark, docs):
     assert same.columns == docs.columns and sorted(map(str, same.collect())) == sorted(map(str, docs.collect()))
 
 
+def test_recurring_lines_of_few_words(spark):
+    sentence = "版权所有未经许可不得转载本网站的任何内容2020"
+    rows = [(i, f"{prose(i, 40)}\nRead more\n{sentence}\n}}\n42\n第{i}页今天天气很好我们去公园{i * 7}") for i in range(8)]
+    got = {r.doc_id: r.text for r in lines.drop_recurring_lines(
+        spark.createDataFrame(rows, "doc_id bigint, text string")).collect()}
+    assert got == {i: t.replace(f"Read more\n{sentence}\n", "") for i, t in rows}
+
+
 def test_notice_that_fills_most_of_short_pages(spark):
     notice = prose(60, 60)
     rows = [(i, f"{prose(6000 + i, 20)}\n{notice}") for i in range(40)]
