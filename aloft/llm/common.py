@@ -2,6 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +32,23 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def text_slices(texts: pa.Array, max_chars: int) -> Iterator[list[str | None]]:
+    """The texts in runs of about ``max_chars`` bytes, which bounds what a task holds; a longer text is a run of its own."""
+    ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    low = 0
+    while low < len(texts):
+        before = ends[low - 1] if low else 0
+        high = max(low + 1, int(np.searchsorted(ends, before + max_chars, "right")))
+        yield texts[low:high].to_pylist()
+        low = high
+
+
+def iterator_udf(function: Callable[[Iterator[pa.Array]], Iterator[pa.Array]], result_type: str) -> Callable:
+    """An Arrow function over all batches of a partition, so that it can keep what it has learned."""
+    function.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
+    return F.arrow_udf(function, result_type)
+
+
 def held_out(doc_id: Column) -> Column:
     """True for the fifth of the documents that no model may learn from."""
     return F.crc32(doc_id.cast("string")) % HELD_OUT_FOLDS == 0
