@@ -8,8 +8,12 @@ end at the same byte, the text falls into groups that hold the same bytes.
 
 from __future__ import annotations
 
+import hashlib
 import json
 import os
+from collections.abc import Iterator
+from functools import cache
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -27,11 +31,13 @@ BYTE_FILE = "byte_bpe_50k.json"
 PIECE_FILE = "piece_bpe_32k.model"
 # How byte-level vocabularies of this kind split a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# Bytes of text aligned together, and of the documents that look up their link counts together.
+# Bytes of text aligned together, and bytes of the documents that look up their link counts together.
 SLICE_BYTES = 1_000_000
 BLOCK_BYTES = 8_000_000
-ALIGNMENT_TYPE = ("struct<groups:array<struct<a:array<int>,b:array<int>>>,link_a:array<int>,link_b:array<int>,"
-                  "block:bigint>")
+# The greatest token id that is expected.
+MAX_ID = 65_535
+ALIGNMENT_TYPE = "struct<groups:array<struct<a:array<int>,b:array<int>>>,link_a:array<int>,link_b:array<int>>"
+DOCUMENT_COLUMNS = "n_a int, n_b int, n_groups int, n_links int, groups_sha256 string"
 
 
 def byte_alphabet() -> dict[str, int]:
@@ -85,7 +91,7 @@ class PieceTokenizer:
 
 def token_table(rows: list[list[int]], as_bytes: dict[int, bytes]) -> pd.DataFrame:
     """One row per token: its document, id, first byte and end, counted over all documents."""
-    ids = np.fromiter((i for row in rows for i in row), np.int32)
+    ids = np.fromiter(chain.from_iterable(rows), np.int32)
     sizes = np.zeros(max(as_bytes) + 1, np.int64)
     sizes[list(as_bytes)] = [len(b) for b in as_bytes.values()]
     ends = np.cumsum(sizes[ids])
@@ -102,34 +108,69 @@ def overlaps(a: pd.DataFrame, b: pd.DataFrame) -> pd.DataFrame:
     return pd.concat([covered_a, covered_b])[["doc", "id_a", "id_b", "start"]].sort_values("start", kind="stable")
 
 
-def _offsets(docs: np.ndarray, n_docs: int) -> pa.Array:
-    return pa.array(np.searchsorted(docs, np.arange(n_docs + 1)), pa.int32())
+@cache
+def written_ids(mark: str) -> np.ndarray:
+    """Every token id as decimal text with ``mark`` after it."""
+    return np.array([f"{i}{mark}" for i in range(MAX_ID + 1)], object)
 
 
-def align_texts(first, second, texts: list[str | None]) -> dict[str, pa.Array]:
-    """Groups and links of each text; a text that either side doesn't spell byte by byte has none."""
-    given = [t or "" for t in texts]
-    rows_a, rows_b = first.encode(given), second.encode(given)
-    for k, text in enumerate(given):
-        whole = b" " + text.encode()
-        if not text or any(b"".join(map(side.as_bytes.__getitem__, rows[k])) != whole
-                           for side, rows in ((first, rows_a), (second, rows_b))):
-            rows_a[k], rows_b[k] = [], []
-    a, b = token_table(rows_a, first.as_bytes), token_table(rows_b, second.as_bytes)
-    ends_a, ends_b = a["end"].to_numpy(), b["end"].to_numpy()
-    at = np.searchsorted(ends_b, ends_a)
-    shared = ends_b[at] == ends_a if len(a) else np.zeros(0, bool)
+class Alignment:
+    """Tokens of both sides of some texts, the groups between common ends, and the links between overlapping tokens.
 
-    def lists(ids: pd.Series, group_ends: np.ndarray) -> pa.Array:
-        return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], group_ends]), pa.int32()), pa.array(ids.to_numpy()))
+    A text that is null, empty or not given back byte by byte by either side has none.
+    """
 
-    groups = pa.StructArray.from_arrays(
-        [lists(a["id"], np.flatnonzero(shared) + 1), lists(b["id"], at[shared] + 1)], ["a", "b"])
-    links = overlaps(a, b)
-    of_links = _offsets(links["doc"].to_numpy(), len(texts))
-    return {"groups": pa.ListArray.from_arrays(_offsets(a["doc"].to_numpy()[shared], len(texts)), groups),
-            "link_a": pa.ListArray.from_arrays(of_links, pa.array(links["id_a"].to_numpy(), pa.int32())),
-            "link_b": pa.ListArray.from_arrays(of_links, pa.array(links["id_b"].to_numpy(), pa.int32()))}
+    def __init__(self, first: ByteTokenizer, second: PieceTokenizer, texts: list[str | None]):
+        self.n_docs = len(texts)
+        given = [t or "" for t in texts]
+        rows_a, rows_b = first.encode(given), second.encode(given)
+        for k, text in enumerate(given):
+            whole = b" " + text.encode()
+            if not text or any(b"".join(map(side.as_bytes.__getitem__, rows[k])) != whole
+                               for side, rows in ((first, rows_a), (second, rows_b))):
+                rows_a[k], rows_b[k] = [], []
+        self.a, self.b = token_table(rows_a, first.as_bytes), token_table(rows_b, second.as_bytes)
+        self.links = overlaps(self.a, self.b)
+        ends_a, ends_b = self.a["end"].to_numpy(), self.b["end"].to_numpy()
+        at = np.searchsorted(ends_b, ends_a)
+        shared = ends_b[at] == ends_a if len(ends_a) else np.zeros(0, bool)
+        # Tokens of each side up to the end of each group.
+        self.groups_a, self.groups_b = np.flatnonzero(shared) + 1, at[shared] + 1
+        self.group_docs = self.a["doc"].to_numpy()[shared]
+
+    def per_doc(self, docs: np.ndarray) -> np.ndarray:
+        """Where each document begins in rows that are sorted by document."""
+        return np.searchsorted(docs, np.arange(self.n_docs + 1))
+
+    def columns(self) -> pa.StructArray:
+        """One row per text, of ``ALIGNMENT_TYPE``."""
+        def lists(offsets: np.ndarray, values) -> pa.Array:
+            return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
+
+        groups = pa.StructArray.from_arrays(
+            [lists(np.append(0, ends), pa.array(side["id"].to_numpy()))
+             for ends, side in ((self.groups_a, self.a), (self.groups_b, self.b))], ["a", "b"])
+        of_links = self.per_doc(self.links["doc"].to_numpy())
+        return pa.StructArray.from_arrays(
+            [lists(self.per_doc(self.group_docs), groups),
+             *[lists(of_links, pa.array(self.links[c].to_numpy(), pa.int32())) for c in ("id_a", "id_b")]],
+            ["groups", "link_a", "link_b"])
+
+    def digests(self) -> list[str]:
+        """SHA-256 of each text's groups written as ``a1,a2|b1;a3|b2,b3``, or an empty string without tokens."""
+        ids = [side["id"].to_numpy() for side in (self.a, self.b)]
+        parts = np.empty(len(ids[0]) + len(ids[1]), object)
+        # Each group's tokens of the first side stand before those of the second one.
+        before_b = np.repeat(np.append(0, self.groups_b)[:-1], np.diff(self.groups_a, prepend=0))
+        before_a = np.repeat(self.groups_a, np.diff(self.groups_b, prepend=0))
+        for side, ends, others, mark in ((ids[0], self.groups_a, before_b, "|"), (ids[1], self.groups_b, before_a, ";")):
+            texts = written_ids(",")[side]
+            texts[ends - 1] = written_ids(mark)[side[ends - 1]]
+            parts[np.arange(len(side)) + others] = texts
+        parts = parts.tolist()
+        bounds = self.per_doc(self.a["doc"].to_numpy()) + self.per_doc(self.b["doc"].to_numpy())
+        return [hashlib.sha256("".join(parts[low:high])[:-1].encode()).hexdigest() if low < high else ""
+                for low, high in zip(bounds, bounds[1:])]
 
 
 def align(docs: DataFrame, first: ByteTokenizer, second: PieceTokenizer, text: str = "text",
@@ -138,82 +179,103 @@ def align(docs: DataFrame, first: ByteTokenizer, second: PieceTokenizer, text: s
 
     ``groups`` holds, in order, the ids of both sides between two common ends;
     all groups together are the whole text.  ``link_a`` and ``link_b`` hold the
-    ids of each pair of overlapping tokens.  ``block`` numbers runs of documents
-    that one task can hold.  A text that is null, empty or not given back byte by
-    byte by either side has no groups and links.  A column named ``output`` is replaced.
+    ids of each pair of overlapping tokens.  A text that is null, empty or not
+    given back byte by byte by either side has no groups and links.  A column named ``output`` is replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast((first, second))  # as large as the two vocabularies
 
     def rows(batches):
-        block, size = TaskContext.get().partitionId() << 32, 0
         for batch in batches:
             for texts in text_slices(batch, SLICE_BYTES):
-                columns = align_texts(*shared.value, texts)
-                columns["block"] = pa.array(np.full(len(texts), block))
-                yield pa.StructArray.from_arrays(list(columns.values()), list(columns))
-                size += sum(len(t) for t in texts if t)
-                if size >= BLOCK_BYTES:
-                    block, size = block + 1, 0
+                yield Alignment(*shared.value, texts).columns()
 
     return docs.withColumn(output, iterator_udf(rows, ALIGNMENT_TYPE)(F.col(text)))
 
 
-def _summed(docs: pa.Table, counts: pa.Table) -> pa.Table:
-    """Add to each document of a block how usual its links are."""
-    order = np.argsort(keys := counts["pair"].to_numpy())
-    offsets = np.concatenate([[0], np.cumsum([len(x) for x in docs["link_a"]])]).astype(np.int64)
+def _block(number: int, docs: list[pa.StructArray], links: list[np.ndarray]) -> pa.RecordBatch:
+    """One row for a block: its documents, its distinct links with their counts, and the packed sequence of links."""
+    pairs, sequence, counts = np.unique(np.concatenate(links), return_inverse=True, return_counts=True)
+    packed = pa.Codec("zstd").compress(sequence.astype(np.uint32).tobytes(), asbytes=True)
+    docs = pa.concat_arrays(docs)
+    return pa.RecordBatch.from_arrays(
+        [pa.array([number]), *[pa.ListArray.from_arrays(pa.array([0, len(v)], pa.int32()), v)
+                               for v in (docs, pa.array(pairs), pa.array(counts))], pa.array([packed])],
+        ["block", "docs", "pairs", "counts", "links"])
 
-    def flat(name: str) -> np.ndarray:
-        return docs[name].combine_chunks().flatten().to_numpy().astype(np.int64)
 
-    at = order[np.searchsorted(keys, flat("link_a") << 32 | flat("link_b"), sorter=order)]
+def _summed(blocks: pa.Table, totals: pa.Table) -> pa.Table:
+    """Documents of a block with the counts of their links added up."""
+    docs = blocks["docs"].combine_chunks().flatten()
+    offsets = np.append(0, np.cumsum(docs.field("n_links").to_numpy(), dtype=np.int64))
+    packed = blocks["links"][0].as_py()
+    links = np.frombuffer(pa.Codec("zstd").decompress(packed, 4 * int(offsets[-1])), np.uint32)
+    order = np.argsort(totals["pair"].to_numpy())
 
-    def per_doc(values: np.ndarray) -> pa.Array:
-        return pa.array(np.diff(np.concatenate([[0], np.cumsum(values)])[offsets]), pa.int64())
+    def added(name: str) -> pa.Array:
+        values = totals[name].to_numpy()[order][links]
+        return pa.array(np.diff(np.append(0, np.cumsum(values))[offsets]), pa.int64())
 
-    best, total = counts["best"].to_numpy(), counts["total"].to_numpy()
-    return docs.drop_columns(["block", "link_a", "link_b"]).append_column("n_best", per_doc(best[at])).append_column(
-        "count_sum", per_doc(total[at]))
+    return pa.Table.from_arrays([*docs.flatten(), added("best"), added("total")],
+                                [*[f.name for f in docs.type], "n_best", "count_sum"])
 
 
-def with_link_counts(aligned: DataFrame) -> DataFrame:
-    """Replace each document's links by how usual they are in all documents together.
+def alignment_summaries(docs: DataFrame, first: ByteTokenizer, second: PieceTokenizer, doc_id: str = "doc_id",
+                        text: str = "text") -> DataFrame:
+    """Per document: tokens of both sides, groups, links, how usual the links are, and a digest of the groups.
 
-    ``aligned`` has ``block``, ``link_a`` and ``link_b`` (see ``align``) and is
-    read three times, so it should be a written table.  A pair of ids counts as often as it is linked anywhere.
-    ``count_sum`` adds up the counts of a document's links; ``n_best`` counts those whose pair is the most
-    frequent one of its second id, ties included.  Each block asks once for each
-    of its distinct pairs, so the counts, which grow with the corpus, never have to fit in a task.
+    A pair of ids counts as often as it is linked in all documents together.
+    ``count_sum`` adds up the counts of a document's links; ``n_best`` counts those
+    whose pair is the most frequent one of its second id, ties included.  Texts
+    without an alignment have zeros and an empty digest.  Documents are held
+    in blocks that one task can hold; each asks once for each of its distinct
+    pairs, so the counts, which grow with the corpus, never have to fit in a task.
     """
-    pairs = aligned.select("block", F.explode(F.arrays_zip("link_a", "link_b")).alias("p")).select(
-        "block", F.expr("shiftleft(cast(p.link_a as bigint), 32) | p.link_b").alias("pair"))
-    of_block = written(pairs.groupBy("block", "pair").count(), "link-counts")
+    shared = docs.sparkSession.sparkContext.broadcast((first, second))  # as large as the two vocabularies
+    id_type = docs.schema[doc_id].dataType.simpleString()
+    columns = f"doc_id {id_type}, {DOCUMENT_COLUMNS}"
+    nested = columns.replace(" ", ":").replace(",:", ",")
+
+    def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number, size, rows, links = TaskContext.get().partitionId() << 32, 0, [], []
+        for batch in batches:
+            low = 0
+            for texts in text_slices(batch["text"], SLICE_BYTES):
+                found = Alignment(*shared.value, texts)
+                n_a, n_b, n_groups, n_links = (
+                    pa.array(np.diff(found.per_doc(of)), pa.int32()) for of in (
+                        found.a["doc"].to_numpy(), found.b["doc"].to_numpy(), found.group_docs, found.links["doc"].to_numpy()))
+                rows.append(pa.StructArray.from_arrays(
+                    [batch["doc_id"][low:low + len(texts)], n_a, n_b, n_groups, n_links, pa.array(found.digests(), pa.string())],
+                    ["doc_id", *[c.split()[0] for c in DOCUMENT_COLUMNS.split(", ")]]))
+                links.append(found.links["id_a"].to_numpy().astype(np.int64) << 32 | found.links["id_b"].to_numpy().astype(np.int64))
+                low += len(texts)
+                size += sum(len(t) for t in texts if t)
+                if size >= BLOCK_BYTES:
+                    yield _block(number, rows, links)
+                    number, size, rows, links = number + 1, 0, [], []
+        if rows:
+            yield _block(number, rows, links)
+
+    aligned = written(docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")).mapInArrow(
+        blocks, f"block bigint, docs array<struct<{nested}>>, pairs array<bigint>, counts array<bigint>, links binary"),
+        "aligned-blocks")
+    asked = aligned.select("block", F.explode(F.arrays_zip("pairs", "counts")).alias("p")).select(
+        "block", F.col("p.pairs").alias("pair"), F.col("p.counts").alias("count"))
     of_second = Window.partitionBy(F.expr("pair & 4294967295"))  # at most one row per id of the first side
-    totals = of_block.groupBy("pair").agg(F.sum("count").alias("total")).withColumn(
+    totals = asked.groupBy("pair").agg(F.sum("count").alias("total")).withColumn(
         "best", (F.col("total") == F.max("total").over(of_second)).cast("bigint"))
-    answers = of_block.select("block", "pair").join(totals, "pair")
-    kept = [f for f in aligned.schema if f.name not in ("block", "link_a", "link_b")]
-    schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in kept), "n_best bigint", "count_sum bigint"])
-    return aligned.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(_summed, schema)
+    answers = asked.select(F.col("block").alias("asking"), "pair").join(totals, "pair")
+    return aligned.select("block", "docs", "links").groupBy("block").cogroup(answers.groupBy("asking")).applyInArrow(
+        _summed, f"{columns}, n_best bigint, count_sum bigint")
 
 
 def document_alignments(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """How the tokens of a byte-level and a SentencePiece vocabulary line up in every document.
 
-    One row per document: tokens of both sides, groups, links, how usual the
-    links are, and a digest of the groups, by which two runs can be compared.
-    The vocabularies are read from ``folder``, or from the one that TOKENIZER_DIR names.
+    The digest tells whether two runs give the same groups.  The vocabularies
+    are read from ``folder``, or from the one that TOKENIZER_DIR names.
     """
     folder = folder or os.environ["TOKENIZER_DIR"]
-    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
-    aligned = align(docs, ByteTokenizer(f"{folder}/{BYTE_FILE}"), PieceTokenizer(f"{folder}/{PIECE_FILE}"))
-    written_groups = F.array_join(F.transform("alignment.groups", lambda g: F.concat(
-        F.array_join(g["a"].cast("array<string>"), ","), F.lit("|"), F.array_join(g["b"].cast("array<string>"), ","))), ";")
-    rows = written(aligned.select(
-        F.col("doc_id").cast("bigint").alias("doc_id"),
-        F.size(F.flatten("alignment.groups.a")).alias("n_a"), F.size(F.flatten("alignment.groups.b")).alias("n_b"),
-        F.size("alignment.groups").alias("n_groups"), F.size("alignment.link_a").alias("n_links"),
-        F.when(F.size("alignment.groups") == 0, "").otherwise(F.sha2(written_groups, 256)).alias("groups_sha256"),
-        "alignment.block", "alignment.link_a", "alignment.link_b"), "aligned-tokens")
-    return with_link_counts(rows).select(
-        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+    docs = read_table(spark, tables_dir, "documents").select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
+    found = alignment_summaries(docs, ByteTokenizer(f"{folder}/{BYTE_FILE}"), PieceTokenizer(f"{folder}/{PIECE_FILE}"))
+    return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
