@@ -9,15 +9,20 @@ from aloft.config import HOLIDAY_DISTANCE_CAP, HOLIDAYS, holiday_dates
 
 
 def hour_of(hhmm: Column, strict: bool = False) -> Column:
-    """Hour of a time written HHMM, the last two digits dropped: 5 -> 0, 930 -> 9, 2400 -> 24.
+    """Hour of a time written HHMM, its first two characters: 5 -> 0, 930 -> 9, 2400 -> 24.
 
-    ``strict=True`` gives null outside 0..9999, the range where dropping the
-    last two digits is the hour.
+    Longer numbers, which are no times, give their first two characters too
+    (12345 -> 12); ``strict=True`` gives null outside 0..9999 instead.
     """
     hour = (hhmm / F.lit(100)).cast("int")
     if strict:
         return F.when(hhmm.between(0, 9999), hour)
-    return hour
+    return F.when(hhmm.between(-999, 9999), hour).otherwise(F.substring(hhmm.cast("string"), 1, 2).cast("int"))
+
+
+def minute_of_day(hhmm: Column) -> Column:
+    """Minutes after midnight of a time written HHMM: 930 -> 570, 2400 -> 1440."""
+    return (hhmm / F.lit(100)).cast("int") * 60 + hhmm % 100
 
 
 def date_key(date: Column) -> Column:

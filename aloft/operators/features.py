@@ -20,7 +20,7 @@ def flight_features(hub_rows: DataFrame, holidays: tuple[str, ...] = HOLIDAYS,
     """Valid operated hub flights as the six features plus delay, origin and date.
 
     ``day_of_week`` is taken as delivered, never derived from the date;
-    ``dep_hour`` drops the last two digits of the scheduled HHMM time.
+    ``dep_hour`` is the first two characters of the scheduled HHMM time.
     Invalid rows are left out (see ``flight_quarantine``).  ``keep`` carries
     extra columns (such as ``loaded_at``) through.
     """

@@ -38,9 +38,9 @@ def airports(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_airports(spark, table_path(tables_dir, "airports"))
 
 
-def flight_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed flight lines, header lines dropped."""
-    return scan_flights(flight_lines(spark, tables_dir))
+def flight_scan(spark: SparkSession, tables_dir: str, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Typed flight lines, header lines dropped; ``keep`` carries raw fields along."""
+    return scan_flights(flight_lines(spark, tables_dir), keep)
 
 
 def weather_scan(spark: SparkSession, tables_dir: str, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -91,6 +91,13 @@ def flight_dataset_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return labeled(flight_feature_rows(spark, tables_dir), FLIGHT_FEATURES)
 
 
+def flight_dataset_rows_with(spark: SparkSession, tables_dir: str, raw: tuple[str, ...] = ()) -> DataFrame:
+    """Labeled flight-only rows with the scheduled departure time and the raw fields named in ``raw``."""
+    kept = ("crs_dep_time", *raw)
+    rows = feat.flight_features(hub_flights(flight_scan(spark, tables_dir, raw)), keep=kept)
+    return labeled(rows, (*FLIGHT_FEATURES, *kept))
+
+
 def flight_weather_dataset_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Labeled flight-plus-weather train/test rows."""
     return labeled(joined_rows(spark, tables_dir), FLIGHT_WEATHER_FEATURES)
@@ -135,7 +142,8 @@ flight_scan AS (
   SELECT {_sql_int('year')} AS year, {_sql_int('month')} AS month,
          {_sql_int('day_of_month')} AS day_of_month, {_sql_int('day_of_week')} AS day_of_week,
          {_sql_int('crs_dep_time')} AS crs_dep_time, {_sql_double('dep_delay')} AS dep_delay,
-         origin, {_sql_double('distance')} AS distance, cancelled, source_file, loaded_at, unique_carrier
+         origin, {_sql_double('distance')} AS distance, cancelled, source_file, loaded_at, unique_carrier,
+         tail_num, dest, {_sql_int('crs_arr_time')} AS crs_arr_time, {_sql_double('arr_delay')} AS arr_delay
   FROM flight_records WHERE year IS DISTINCT FROM 'Year'
 ),
 hub_rows AS (
@@ -152,9 +160,10 @@ checked_rows AS (
 flight_features AS (
   SELECT origin, flight_date, year, dep_delay, CAST(month AS DOUBLE) AS month,
          CAST(day_of_month AS DOUBLE) AS day_of_month, CAST(day_of_week AS DOUBLE) AS day_of_week,
-         CAST(crs_dep_time // 100 AS DOUBLE) AS dep_hour, distance,
+         CAST(CASE WHEN crs_dep_time BETWEEN -999 AND 9999 THEN crs_dep_time // 100
+              ELSE CAST(substring(CAST(crs_dep_time AS VARCHAR), 1, 2) AS INTEGER) END AS DOUBLE) AS dep_hour, distance,
          CAST({_sql_holiday_distance('flight_date')} AS DOUBLE) AS days_from_holiday,
-         source_file, loaded_at, unique_carrier
+         source_file, loaded_at, unique_carrier, tail_num, crs_dep_time
   FROM checked_rows WHERE reason IS NULL
 )"""
 

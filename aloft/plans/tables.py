@@ -93,6 +93,13 @@ def write_flight_weather_dataset(spark: SparkSession, tables_dir: str, out_dir:
     return out_dir
 
 
+def written_sets(rows: DataFrame, tables_dir: str, name: str) -> DataFrame:
+    """Write labeled sets, one folder per split, to a new folder of this run, and return what was written."""
+    path = f"{_dataset_dir(rows.sparkSession, tables_dir, name)}/sets"
+    rows.write.partitionBy("split").parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+
+
 def flight_dataset_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build and write the labeled flight-only sets; returns the written sets."""
     out_dir = write_flight_dataset(spark, tables_dir)

@@ -60,7 +60,7 @@ def typed_flight_columns(lines: DataFrame) -> list[Column]:
     ]
 
 
-def scan_flights(lines: DataFrame) -> DataFrame:
+def scan_flights(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Typed view of flight lines; header lines dropped, nothing else.
 
     Integers parse only from an optional minus sign and digits, doubles only
@@ -68,6 +68,7 @@ def scan_flights(lines: DataFrame) -> DataFrame:
     the job.  ``origin`` and ``cancelled`` are kept exactly as delivered.
     Columns: year, month, day_of_month, day_of_week, crs_dep_time (INT),
     dep_delay (DOUBLE), origin, distance (DOUBLE), cancelled, source_file,
-    loaded_at.
+    loaded_at, and the raw text fields named in ``keep``.
     """
-    return lines.where(~is_flight_header(lines)).select(*typed_flight_columns(lines))
+    return lines.where(~is_flight_header(lines)).select(
+        *typed_flight_columns(lines), *[flight_field(lines, c).alias(c) for c in keep])

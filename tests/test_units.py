@@ -30,7 +30,8 @@ def test_calendar_date_rejects_impossible_days(spark):
     assert got == [None, dt.date(2008, 2, 29), None]
 
 
-@pytest.mark.parametrize("hhmm,hour", [(5, 0), (930, 9), (2400, 24), (2359, 23), (530, 5)])
+@pytest.mark.parametrize("hhmm,hour", [(5, 0), (930, 9), (2400, 24), (2359, 23), (530, 5), (12345, 12), (-930, -9),
+                                       (-5, 0), (-12345, -1)])
 def test_hour_of(spark, hhmm, hour):
     assert spark.range(1).select(calendar.hour_of(F.lit(hhmm)).alias("h")).first().h == hour
 
