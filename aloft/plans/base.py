@@ -143,7 +143,7 @@ flight_scan AS (
          {_sql_int('day_of_month')} AS day_of_month, {_sql_int('day_of_week')} AS day_of_week,
          {_sql_int('crs_dep_time')} AS crs_dep_time, {_sql_double('dep_delay')} AS dep_delay,
          origin, {_sql_double('distance')} AS distance, cancelled, source_file, loaded_at, unique_carrier,
-         tail_num, dest, {_sql_int('crs_arr_time')} AS crs_arr_time, {_sql_double('arr_delay')} AS arr_delay
+         flight_num, tail_num, dest, {_sql_int('crs_arr_time')} AS crs_arr_time, {_sql_double('arr_delay')} AS arr_delay
   FROM flight_records WHERE year IS DISTINCT FROM 'Year'
 ),
 hub_rows AS (
@@ -163,7 +163,7 @@ flight_features AS (
          CAST(CASE WHEN crs_dep_time BETWEEN -999 AND 9999 THEN crs_dep_time // 100
               ELSE CAST(substring(CAST(crs_dep_time AS VARCHAR), 1, 2) AS INTEGER) END AS DOUBLE) AS dep_hour, distance,
          CAST({_sql_holiday_distance('flight_date')} AS DOUBLE) AS days_from_holiday,
-         source_file, loaded_at, unique_carrier, tail_num, crs_dep_time
+         source_file, loaded_at, unique_carrier, flight_num, tail_num, dest, crs_dep_time
   FROM checked_rows WHERE reason IS NULL
 )"""
 

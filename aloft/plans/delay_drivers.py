@@ -20,7 +20,7 @@ SET_COLUMNS = ("split", "origin", "flight_date", "label", *FLIGHT_FEATURES)
 _SETS_SQL = f"""
 numbered AS (
   SELECT row_number() OVER () AS row_id, CASE WHEN year = 2007 THEN 'train' ELSE 'test' END AS split,
-         CASE WHEN dep_delay >= 15 THEN 1.0 ELSE 0.0 END AS label, * EXCLUDE (source_file, loaded_at, unique_carrier)
+         CASE WHEN dep_delay >= 15 THEN 1.0 ELSE 0.0 END AS label, * EXCLUDE (source_file, loaded_at, unique_carrier, flight_num, dest)
   FROM flight_features WHERE year IN (2007, 2008)
 )"""
 _MINUTES_SQL = "({0} // 100 * 60 + {0} % 100)"

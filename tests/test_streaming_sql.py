@@ -3,7 +3,7 @@
 import pytest
 
 from aloft.plans import deliveries
-from aloft.streaming import jobs
+from aloft.streaming import current_weather, jobs
 from tests.sqlcheck import assert_same_rows, duckdb_connection
 
 CASES = [
@@ -12,6 +12,7 @@ CASES = [
     ("streaming_weather_enrichment", jobs.streaming_weather_enrichment, jobs.STREAMING_WEATHER_ENRICHMENT_SQL),
     ("streaming_flight_dedup", jobs.streaming_flight_dedup, jobs.STREAMING_FLIGHT_DEDUP_SQL),
     ("weather_daily_upsert", jobs.weather_daily_upsert, jobs.WEATHER_DAILY_UPSERT_SQL),
+    ("current_flight_weather", current_weather.current_flight_weather, current_weather.CURRENT_FLIGHT_WEATHER_SQL),
     ("flight_latest_version_upsert", jobs.flight_latest_version_upsert, deliveries.FLIGHT_LATEST_VERSION_SQL),
 ]
 
