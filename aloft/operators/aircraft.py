@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aloft.functions.calendar import minute_of_day
@@ -28,24 +30,49 @@ def arrivals(flights: DataFrame) -> DataFrame:
                        .alias("arrival_date"), "crs_arr_time", "arr_delay")
 
 
-def with_inbound_leg(flights: DataFrame, legs: DataFrame) -> DataFrame:
-    """Add ``inbound_arr_delay`` and ``turn_minutes`` of the latest earlier arrival of each flight's aircraft.
+def with_latest_arrival(flights: DataFrame, legs: DataFrame, order: tuple[str, ...]) -> DataFrame:
+    """Add ``inbound``: the latest earlier arrival of each flight's aircraft at its origin on its day.
 
-    An as-of join: of the ``legs`` (see ``arrivals``) that brought the
-    aircraft to the flight's origin on its day, the last one scheduled to arrive
-    by the flight's departure time counts, and of equal times the most delayed one.
-    Both columns are null without one.  The arrivals of one aircraft at one
+    An as-of join: of the ``legs`` (``tail_num``, ``dest``, ``arrival_date``,
+    ``crs_arr_time`` and the columns in ``order``), the last one scheduled to arrive by
+    the flight's departure time counts, and of equal times the greatest in ``order``.
+    ``inbound`` is null without one.  The arrivals of one aircraft at one
     airport and day are first reduced to one per time of day, so their list is
     short even for a tail number that very many flights share; the join then
     is an ordinary one on equal keys, in which Spark splits such a tail number.
     """
-    by_time = legs.groupBy("tail_num", "dest", "arrival_date", "crs_arr_time").agg(F.max("arr_delay").alias("arr_delay"))
+    by_time = legs.groupBy("tail_num", "dest", "arrival_date", "crs_arr_time").agg(F.max(F.struct(*order)).alias("leg"))
     of_day = by_time.groupBy("tail_num", "dest", "arrival_date").agg(
-        F.collect_list(F.struct("crs_arr_time", "arr_delay")).alias("_legs")).select(
+        F.collect_list(F.struct("crs_arr_time", "leg.*")).alias("_legs")).select(
         F.col("tail_num").alias("_tail"), F.col("dest").alias("_dest"), F.col("arrival_date").alias("_date"), "_legs")
     joined = flights.join(of_day, (flights["tail_num"] == of_day["_tail"]) & (flights["origin"] == of_day["_dest"])
                           & (flights["flight_date"] == of_day["_date"]), "left")
     last = F.array_max(F.filter("_legs", lambda leg: leg["crs_arr_time"] <= F.col("crs_dep_time")))
-    return joined.withColumn("_leg", last).select(
-        *flights.columns, F.col("_leg.arr_delay").alias("inbound_arr_delay"),
-        (minute_of_day(F.col("crs_dep_time")) - minute_of_day(F.col("_leg.crs_arr_time"))).alias("turn_minutes"))
+    return joined.select(*[flights[c] for c in flights.columns], last.alias("inbound"))
+
+
+def with_inbound_leg(flights: DataFrame, legs: DataFrame) -> DataFrame:
+    """Add ``inbound_arr_delay`` and ``turn_minutes`` of the latest earlier arrival (see ``arrivals``), null without one."""
+    turn = minute_of_day(F.col("crs_dep_time")) - minute_of_day(F.col("inbound.crs_arr_time"))
+    return with_latest_arrival(flights, legs, ("arr_delay",)).select(
+        *flights.columns, F.col("inbound.arr_delay").alias("inbound_arr_delay"), turn.alias("turn_minutes"))
+
+
+def followed(nodes: DataFrame, merged: dict[str, Column], save: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Follow each row's ``up`` to the end, taking values along.
+
+    ``nodes`` has a unique ``node``, ``up`` (another row's node, or null at
+    the end) and value columns.  ``merged`` gives each value from the row's own
+    columns and those of the row above, named ``above.<column>``.  Every round
+    doubles the distance, so a path of n steps takes about log2(n) rounds.
+    ``save`` writes a round's rows and reads them back, so that a lost executor repeats one round at most.
+    """
+    rows = save(nodes)
+    while not rows.where(F.col("up").isNotNull()).isEmpty():
+        above = rows.select(F.struct(*rows.columns).alias("above"))
+        has_above = F.col("up").isNotNull()
+        rows = save(rows.join(above, rows["up"] == F.col("above.node"), "left").select(
+            "node", F.col("above.up").alias("up"),
+            *[F.when(has_above, merged[c]).otherwise(rows[c]).alias(c) if c in merged else rows[c]
+              for c in rows.columns if c not in ("node", "up")]))
+    return rows.drop("up")

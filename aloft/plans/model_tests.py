@@ -12,12 +12,13 @@ from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aloft.config import FLIGHT_FEATURES, FLIGHT_WEATHER_FEATURES, TEST_YEAR, TRAIN_YEAR
+from aloft.config import FLIGHT_FEATURES, FLIGHT_WEATHER_FEATURES, TEST_YEAR, TRAIN_YEAR, WEATHER_FEATURES
 from aloft.functions.labels import delay_label
 from aloft.operators import metrics as M
 from aloft.operators.ranking import area_under_curve, log_loss
 from aloft.operators.vectors import feature_array
 from aloft.plans import base
+from aloft.plans.delay_drivers import INBOUND_COLUMNS, RECENT_COLUMNS, driver_rows
 from aloft.plans.experiments import PreparedSets, fit_baseline, score_baseline
 from aloft.plans.models import MODELS, Run, as_vectors, cached, fit, linear_weights, make_estimator, margin_of
 from aloft.session import run_id, stable_name, work_path
@@ -121,6 +122,50 @@ def forest_tuning(spark: SparkSession, tables_dir: str) -> DataFrame:
                                        "validation_auc double, chosen boolean, test_auc double")
 
 
+# ---------------------------------------------------------------------------
+# What predicts late departures best.
+
+DRIVER_SETS = {
+    "flight": FLIGHT_FEATURES,
+    "weather": (*FLIGHT_FEATURES, *WEATHER_FEATURES),
+    "inbound": (*FLIGHT_FEATURES, *INBOUND_COLUMNS),
+    "recent": (*FLIGHT_FEATURES, *RECENT_COLUMNS),
+    "all": (*FLIGHT_FEATURES, *WEATHER_FEATURES, *INBOUND_COLUMNS, *RECENT_COLUMNS),
+}
+
+
+def delay_driver_test(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """AUC and log loss of two models on 2008 when weather, the inbound aircraft or recent delays are added to the features.
+
+    All fits see the same rows; what is not known of a flight counts as 0.
+    """
+    columns = DRIVER_SETS["all"]
+    rows = driver_rows(spark, tables_dir).select("split", "label", *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in columns])
+    written = _written(rows, tables_dir, "drivers")
+    train, test = (cached(written.where(F.col("split") == split)) for split in ("train", "test"))
+    n_train = train.count()
+    counts = test.agg(F.count("*"), F.count_if(F.col("label") == 1.0)).first()
+
+    def judge(run: tuple[str, str]) -> tuple:
+        model, feature_set = run
+        vector = array_to_vector(feature_array(DRIVER_SETS[feature_set])).alias("raw_features")
+        fitted = fit(Run(model, feature_set, False), train.select("label", vector))
+        scored = fitted.transform(test.select("label", vector)).select(
+            "label", vector_to_array("probability")[1].alias("probability"))
+        loss = scored.agg(F.avg(log_loss(F.col("probability"), F.col("label"))).alias("loss")).first().loss
+        auc = area_under_curve(scored).first()
+        return (model, feature_set, n_train, *counts, auc.auc if auc else None, loss)
+
+    try:
+        with ThreadPoolExecutor(max_workers=5) as pool:
+            results = list(pool.map(judge, [(m, s) for m in ("logistic_regression", "random_forest") for s in DRIVER_SETS]))
+    finally:
+        train.unpersist()
+        test.unpersist()
+    return spark.createDataFrame(results, "model string, feature_set string, n_train bigint, n_test bigint, n_late bigint, "
+                                          "auc double, log_loss double")
+
+
 # ---------------------------------------------------------------------------
 # Calibrated probabilities.
 

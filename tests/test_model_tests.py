@@ -66,6 +66,14 @@ def test_forest_tuning_chooses_the_best(spark, small_dir):
     assert all(0 <= r.validation_auc <= 1 for r in rows)
 
 
+def test_delay_drivers_see_the_same_rows(spark, small_dir):
+    rows = model_tests.delay_driver_test(spark, small_dir).collect()
+    features = base.flight_dataset_rows(spark, small_dir).groupBy("split").count().collect()
+    assert len({(r.model, r.feature_set) for r in rows}) == 10
+    assert {(r.n_train, r.n_test) for r in rows} == {tuple(dict(features)[s] for s in ("train", "test"))}
+    assert all(0 < r.auc < 1 and np.isfinite(r.log_loss) for r in rows)
+
+
 def plain_isotonic(p, y):
     """Pool adjacent violators over rows sorted by score, equal scores together."""
     blocks = []
