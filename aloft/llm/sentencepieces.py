@@ -28,9 +28,27 @@ from aloft.llm.common import read_table
 SPACE = "▁"
 WORD = re.compile(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
 MODEL_FILE = "piece_bpe_32k.model"
-# Characters walked together, and encoded words and piece pairs remembered, per task.
+# Characters walked together, and words, prefixes and piece pairs remembered, per task.
 SLICE_CHARS = 1_000_000
-REMEMBERED = 200_000
+REMEMBERED = 500_000
+
+
+class Prefix(dict):
+    """What merging can still change about a prefix.  By next character: the longer prefix and the length of its last piece."""
+
+    def __init__(self, table: PieceTable, begun: tuple[tuple[str, str], ...]):
+        super().__init__()
+        # Pieces that have begun but not ended, the longest first, each with the piece before it.
+        self.table, self.begun = table, begun
+
+    def __missing__(self, char: str) -> tuple[Prefix, int]:
+        table = self.table
+        # An unknown character is a piece of its own, spelled in bytes.
+        piece = next((part + char for part, before in self.begun
+                      if part + char in table.pieces and table.follows(before, part + char)), char)
+        longer = [(part + char, before) for part, before in self.begun if part + char in table.ending]
+        grown = self[char] = table.prefix((*longer, ("", piece))), len(piece)
+        return grown
 
 
 class PieceTable:
@@ -47,6 +65,7 @@ class PieceTable:
             self.as_bytes[i] = bytes([value])
         self.joined: dict[tuple[str, str], bool] = {}
         self.known: dict[str, bytes] = {}
+        self.prefixes: dict[tuple, Prefix] = {}
         # By beginning of a piece: lengths of the pieces that end it, the longest first (filled when first needed).
         self.ending: dict[str, tuple[int, ...] | None] = {piece[:n]: None for piece in pieces for n in range(len(piece) + 1)}
 
@@ -82,21 +101,35 @@ class PieceTable:
             self.joined[key] = self.merged(before + piece) == ([before, piece] if before else [piece])
         return self.joined[key]
 
+    def prefix(self, begun: tuple[tuple[str, str], ...]) -> Prefix:
+        if begun not in self.prefixes:
+            self.prefixes[begun] = Prefix(self, begun)
+        return self.prefixes[begun]
+
     def encode_words(self, words: list[str]) -> dict[str, bytes]:
         """Ids of each distinct word as packed 32-bit numbers."""
-        # For each prefix: length of its last piece, score, and its longest ending that begins a piece.
-        found, lengths, scores, endings, last = {}, [0], [0.0], [""], ""
+        if len(self.prefixes) > REMEMBERED:
+            self.prefixes = {}
+        # For each prefix: length of its last piece, and for merging its state, else its score and its longest
+        # ending that begins a piece.
+        found, lengths, states, scores, endings, last = {}, [0], [self.prefix((("", ""),))], [0.0], [""], ""
         for word in sorted(words):
             shared, most = 0, min(len(last), len(word))
             while shared < most and last[shared] == word[shared]:
                 shared += 1
-            del lengths[shared + 1:], scores[shared + 1:], endings[shared + 1:]
-            for end in range(shared + 1, len(word) + 1):
+            del lengths[shared + 1:], states[shared + 1:], scores[shared + 1:], endings[shared + 1:]
+            if self.merges:
+                state = states[-1]
+                for char in word[shared:]:
+                    state, length = state[char]
+                    states.append(state)
+                    lengths.append(length)
+            for end in range(shared + 1, len(word) + 1) if not self.merges else ():
                 ending = endings[-1] + word[end - 1]
                 while ending not in self.ending:
                     ending = ending[1:]
                 endings.append(ending)
-                score, length = self._last_piece(word, end, ending, lengths, scores)
+                score, length = self._last_piece(word, end, ending, scores)
                 scores.append(score)
                 lengths.append(length)
             ids, end = [], len(word)
@@ -112,23 +145,16 @@ class PieceTable:
             found[word], last = array("i", ids).tobytes(), word
         return found
 
-    def _last_piece(self, word: str, end: int, ending: str, lengths: list[int], scores: list[float]) -> tuple[float, int]:
-        """Score of the prefix that ends at ``end`` and length of its last piece."""
-        pieces, joined = self.pieces, self.joined
+    def _last_piece(self, word: str, end: int, ending: str, scores: list[float]) -> tuple[float, int]:
+        """Score of the prefix that ends at ``end`` and length of its last piece, by the highest sum of scores."""
+        pieces = self.pieces
         best = (scores[end - 1] - 1e6, 1)  # an unknown character, spelled in bytes
         fitting = self.ending[ending]
         if fitting is None:
             fitting = self.ending[ending] = tuple(n for n in range(len(ending), 0, -1) if ending[-n:] in pieces)
         for length in fitting:
             start = end - length
-            piece = word[start:end]
-            if self.merges:
-                before = word[start - lengths[start]:start]
-                fits = joined.get((before, piece))
-                if fits if fits is not None else self.follows(before, piece):
-                    return 0.0, length
-            else:
-                best = max(best, (scores[start] + self.scores[pieces[piece]], length))
+            best = max(best, (scores[start] + self.scores[pieces[word[start:end]]], length))
         return best
 
 
