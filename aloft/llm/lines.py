@@ -94,7 +94,8 @@ def drop_recurring_lines(docs: DataFrame, text: str = "text", doc_id: str = "doc
     dropped = found.join(boilerplate, "key").where("kept_row is null or kept_row <> row").groupBy("row").agg(
         F.collect_set("at").alias("__dropped")).withColumnRenamed("row", "__row")
     kept = F.array_join(F.filter(F.split(F.col(text), "\n"), lambda _, i: ~F.array_contains("__dropped", i)), "\n")
-    return docs.join(dropped, row == F.col("__row"), "left").withColumn(
+    # The list of dropped lines grows with the corpus, so it is never broadcast.
+    return docs.join(dropped.hint("merge"), row == F.col("__row"), "left").withColumn(
         text, F.when(F.col("__dropped").isNull(), F.col(text)).otherwise(kept)).drop("__row", "__dropped")
 
 
