@@ -34,8 +34,6 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # Bytes of text aligned together, and bytes of the documents that look up their link counts together.
 SLICE_BYTES = 1_000_000
 BLOCK_BYTES = 8_000_000
-# The greatest token id that is expected.
-MAX_ID = 65_535
 ALIGNMENT_TYPE = "struct<groups:array<struct<a:array<int>,b:array<int>>>,link_a:array<int>,link_b:array<int>>"
 DOCUMENT_COLUMNS = "n_a int, n_b int, n_groups int, n_links int, groups_sha256 string"
 
@@ -109,9 +107,9 @@ def overlaps(a: pd.DataFrame, b: pd.DataFrame) -> pd.DataFrame:
 
 
 @cache
-def written_ids(mark: str) -> np.ndarray:
-    """Every token id as decimal text with ``mark`` after it."""
-    return np.array([f"{i}{mark}" for i in range(MAX_ID + 1)], object)
+def written_ids(mark: str, below: int) -> np.ndarray:
+    """Every token id below ``below`` as decimal text with ``mark`` after it."""
+    return np.array([f"{i}{mark}" for i in range(below)], object)
 
 
 class Alignment:
@@ -121,7 +119,7 @@ class Alignment:
     """
 
     def __init__(self, first: ByteTokenizer, second: PieceTokenizer, texts: list[str | None]):
-        self.n_docs = len(texts)
+        self.n_docs, self.n_ids = len(texts), 1 + max(*first.as_bytes, *second.as_bytes)
         given = [t or "" for t in texts]
         rows_a, rows_b = first.encode(given), second.encode(given)
         for k, text in enumerate(given):
@@ -164,8 +162,8 @@ class Alignment:
         before_b = np.repeat(np.append(0, self.groups_b)[:-1], np.diff(self.groups_a, prepend=0))
         before_a = np.repeat(self.groups_a, np.diff(self.groups_b, prepend=0))
         for side, ends, others, mark in ((ids[0], self.groups_a, before_b, "|"), (ids[1], self.groups_b, before_a, ";")):
-            texts = written_ids(",")[side]
-            texts[ends - 1] = written_ids(mark)[side[ends - 1]]
+            texts = written_ids(",", self.n_ids)[side]
+            texts[ends - 1] = written_ids(mark, self.n_ids)[side[ends - 1]]
             parts[np.arange(len(side)) + others] = texts
         parts = parts.tolist()
         bounds = self.per_doc(self.a["doc"].to_numpy()) + self.per_doc(self.b["doc"].to_numpy())
