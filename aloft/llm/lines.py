@@ -78,7 +78,8 @@ def drop_recurring_lines(docs: DataFrame, text: str = "text", doc_id: str = "doc
                         .groupBy("key").count().where(F.col("count") >= min_docs).select("key"), "recurring-keys")
     lines = per_doc.select("row", F.col("chars").alias("doc_chars"), F.explode("lines").alias("line")) \
         .select("row", "doc_chars", "line.at", "line.chars", F.explode("line.keys").alias("key"))
-    found = written(lines.join(recurring, "key"), "recurring-lines")
+    # Lists of keys and lines grow with the corpus, so none is broadcast.
+    found = written(lines.join(recurring.hint("merge"), "key"), "recurring-lines")
     copied = found.groupBy("row", "at").agg(F.first("chars").alias("chars"), F.first("doc_chars").alias("doc_chars")) \
         .groupBy("row").agg((F.sum("chars") > copied_share * F.first("doc_chars")).alias("copied"))
     copied = written(copied.where("copied").select(F.col("row").alias("copied_row")), "copied-rows")
@@ -91,10 +92,9 @@ def drop_recurring_lines(docs: DataFrame, text: str = "text", doc_id: str = "doc
         F.count("unit").alias("units"), F.sum("other").alias("others"), F.min("row").alias("first_row"))
         .where(F.col("units") >= min_docs)
         .select("key", F.when(F.col("others") < min_docs, F.col("first_row")).alias("kept_row")), "boilerplate-keys")
-    dropped = found.join(boilerplate, "key").where("kept_row is null or kept_row <> row").groupBy("row").agg(
+    dropped = found.join(boilerplate.hint("merge"), "key").where("kept_row is null or kept_row <> row").groupBy("row").agg(
         F.collect_set("at").alias("__dropped")).withColumnRenamed("row", "__row")
     kept = F.array_join(F.filter(F.split(F.col(text), "\n"), lambda _, i: ~F.array_contains("__dropped", i)), "\n")
-    # The list of dropped lines grows with the corpus, so it is never broadcast.
     return docs.join(dropped.hint("merge"), row == F.col("__row"), "left").withColumn(
         text, F.when(F.col("__dropped").isNull(), F.col(text)).otherwise(kept)).drop("__row", "__dropped")
 
