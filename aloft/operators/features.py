@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aloft.config import HOLIDAY_DISTANCE_CAP, HOLIDAYS, WEATHER_FEATURES
@@ -15,6 +15,17 @@ FLIGHT_FEATURE_COLUMNS = (
 )
 
 
+def feature_columns(holidays: tuple[str, ...] = HOLIDAYS, cap: int = HOLIDAY_DISTANCE_CAP) -> list[Column]:
+    """The columns of ``FLIGHT_FEATURE_COLUMNS`` from a typed flight row with its ``flight_date``."""
+    return [
+        *[F.col(c) for c in ("origin", "flight_date", "year", "dep_delay")],
+        *[F.col(c).cast("double").alias(c) for c in ("month", "day_of_month", "day_of_week")],
+        hour_of(F.col("crs_dep_time")).cast("double").alias("dep_hour"),
+        F.col("distance"),
+        days_from_holiday(F.col("flight_date"), holidays, cap).cast("double").alias("days_from_holiday"),
+    ]
+
+
 def flight_features(hub_rows: DataFrame, holidays: tuple[str, ...] = HOLIDAYS,
                     cap: int = HOLIDAY_DISTANCE_CAP, keep: tuple[str, ...] = ()) -> DataFrame:
     """Valid operated hub flights as the six features plus delay, origin and date.
@@ -25,16 +36,7 @@ def flight_features(hub_rows: DataFrame, holidays: tuple[str, ...] = HOLIDAYS,
     extra columns (such as ``loaded_at``) through.
     """
     valid = with_flight_reason(hub_rows).where(F.col("reason").isNull())
-    return valid.select(
-        "origin", "flight_date", "year", "dep_delay",
-        F.col("month").cast("double").alias("month"),
-        F.col("day_of_month").cast("double").alias("day_of_month"),
-        F.col("day_of_week").cast("double").alias("day_of_week"),
-        hour_of(F.col("crs_dep_time")).cast("double").alias("dep_hour"),
-        F.col("distance"),
-        days_from_holiday(F.col("flight_date"), holidays, cap).cast("double").alias("days_from_holiday"),
-        *[F.col(c) for c in keep],
-    )
+    return valid.select(*feature_columns(holidays, cap), *[F.col(c) for c in keep])
 
 
 def weather_features(weather_rows: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:

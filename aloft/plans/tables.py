@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aloft.config import FLIGHT_FEATURES, FLIGHT_WEATHER_FEATURES
-from aloft.operators.validation import flight_quarantine, weather_quarantine
+from aloft.functions.labels import delay_label
+from aloft.operators.features import feature_columns
+from aloft.operators.validation import flight_quarantine, weather_quarantine, with_flight_reason
 from aloft.plans import base
 from aloft.plans.base import DATASETS_SQL_CTE
 from aloft.plans.datasets import both_datasets
@@ -71,15 +73,19 @@ def _dataset_dir(spark: SparkSession, tables_dir: str, name: str) -> str:
 
 
 def write_flight_dataset(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> str:
-    """Write the flight-only train/test sets (partitioned by split) and the flight quarantine table.
+    """Write the flight-only train and test sets and the quarantine, each a ``split`` of one table, in one scan.
 
     The quarantine holds the operated hub lines that cannot become features,
-    with the first reason; the job never fails on a bad value.
+    with the first reason and where they came from; the job never fails on a bad value.
     """
     out_dir = out_dir or _dataset_dir(spark, tables_dir, "flight")
-    flight_quarantine(base.hub_rows(spark, tables_dir)).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
-    base.flight_dataset_rows(spark, tables_dir).write.mode("overwrite").partitionBy("split").parquet(
-        f"{out_dir}/sets")
+    bad = F.col("reason").isNotNull()
+    lines = with_flight_reason(base.hub_rows(spark, tables_dir)).select(
+        *feature_columns(), "reason", *[F.when(bad, F.col(c)).alias(c) for c in ("source_file", "loaded_at")])
+    split = F.when(bad, "quarantine").otherwise(base.split_column()).alias("split")
+    lines.select(split, "origin", "flight_date", delay_label(F.col("dep_delay")).alias("label"), *FLIGHT_FEATURES,
+                 "reason", "source_file", "loaded_at").where("split is not null").write.mode("overwrite").partitionBy(
+        "split").parquet(f"{out_dir}/sets")
     return out_dir
 
 
@@ -103,7 +109,8 @@ def written_sets(rows: DataFrame, tables_dir: str, name: str) -> DataFrame:
 def flight_dataset_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build and write the labeled flight-only sets; returns the written sets."""
     out_dir = write_flight_dataset(spark, tables_dir)
-    return spark.read.parquet(f"{out_dir}/sets").select("split", "origin", "flight_date", "label", *FLIGHT_FEATURES)
+    return spark.read.parquet(f"{out_dir}/sets").where(F.col("split") != "quarantine").select(
+        "split", "origin", "flight_date", "label", *FLIGHT_FEATURES)
 
 
 def flight_weather_dataset_job(spark: SparkSession, tables_dir: str) -> DataFrame:

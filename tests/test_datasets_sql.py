@@ -2,7 +2,7 @@
 
 import pytest
 
-from aloft.plans import datasets, tables
+from aloft.plans import cleaning, datasets, tables
 from tests.sqlcheck import assert_same_rows, duckdb_connection
 
 CASES = [
@@ -33,3 +33,9 @@ def test_job_matches_sql(spark, small_dir, odd_dir, name, job, sql, which):
     con = duckdb_connection(tables)
     n = assert_same_rows(job(spark, tables), con, sql)
     assert n > 0
+
+
+def test_flight_sets_and_quarantine_hold_every_line(spark, odd_dir, tmp_path):
+    written = spark.read.parquet(f"{tables.write_flight_dataset(spark, odd_dir, str(tmp_path / 'out'))}/sets")
+    bad = written.where("split = 'quarantine'").select("source_file", "loaded_at", "origin", "reason")
+    assert assert_same_rows(bad, duckdb_connection(odd_dir), cleaning.FLIGHT_ROW_VALIDATION_SQL) > 0
