@@ -12,9 +12,12 @@ from aloft.operators.validation import flight_quarantine, weather_quarantine, wi
 from aloft.plans import base
 from aloft.plans.base import DATASETS_SQL_CTE
 from aloft.plans.datasets import both_datasets
-from aloft.session import run_id, stable_name, work_path
+from aloft.session import path_exists, run_id, stable_name, work_path
 
+FEATURE_TABLE_SCHEMA = ("feature_set string, split string, origin string, flight_date date, label double, "
+                        "features array<double>")
 FEATURE_TABLE_COLUMNS = ("feature_set", "split", "origin", "flight_date", "label", "features")
+POINTER_SCHEMA = "number bigint, path string"
 
 
 def write_partitions(df: DataFrame, path: str, partition_by: tuple[str, ...], fmt: str = "parquet") -> None:
@@ -33,24 +36,51 @@ def feature_table_path(spark: SparkSession, tables_dir: str) -> str:
     return work_path(spark, "feature_table", stable_name(tables_dir), run_id())
 
 
-def write_feature_table(spark: SparkSession, tables_dir: str, path: str | None = None,
-                        feature_sets: tuple[str, ...] | None = None) -> str:
+def write_feature_table(spark: SparkSession, tables_dir: str, feature_sets: tuple[str, ...] | None = None) -> str:
     """Write labeled sets partitioned by feature set and split; returns the table path.
 
     Both sets are built from one scan of the flight lines (``both_datasets``)
-    and written by one job.  Without a ``path`` the table gets a folder of
-    its own, so earlier tables and frames that read them stay as they are, and
-    callers move on to the new path only once it is complete.
+    and written by one job.  Each table gets a folder of its own, so earlier
+    tables and frames that read them stay as they are.
     """
-    path = path or feature_table_path(spark, tables_dir)
+    path = feature_table_path(spark, tables_dir)
     rows = both_datasets(spark, tables_dir, feature_sets).select(*FEATURE_TABLE_COLUMNS)
-    write_partitions(rows, path, ("feature_set", "split"))
+    rows.write.partitionBy("feature_set", "split").parquet(path)
     return path
 
 
+def _pointers(spark: SparkSession, tables_dir: str) -> str:
+    return work_path(spark, "feature_table", stable_name(tables_dir), "current")
+
+
+def current_feature_table_path(spark: SparkSession, tables_dir: str) -> str | None:
+    """Path of the feature table of ``tables_dir`` that was published last, or None."""
+    last = _last_pointer(spark, _pointers(spark, tables_dir))
+    return last.path if last else None
+
+
+def _last_pointer(spark: SparkSession, pointers: str):
+    if not path_exists(spark, pointers):
+        return None
+    return spark.read.schema(POINTER_SCHEMA).json(pointers).orderBy(F.desc("number"), "path").first()
+
+
+def publish_feature_table(spark: SparkSession, tables_dir: str, path: str) -> None:
+    """Make the complete table at ``path`` the current one of ``tables_dir``.
+
+    One small file is added that names the table, so all partitions are
+    replaced at once, those without new rows included, and a run that stopped
+    before this step leaves the current table as it was.
+    """
+    pointers = _pointers(spark, tables_dir)
+    last = _last_pointer(spark, pointers)
+    spark.createDataFrame([((last.number if last else 0) + 1, path)], POINTER_SCHEMA).coalesce(1).write.mode(
+        "append").json(pointers)
+
+
 def read_feature_table(spark: SparkSession, path: str) -> DataFrame:
     """The written feature table (partition columns restored)."""
-    return spark.read.parquet(path).select(*FEATURE_TABLE_COLUMNS)
+    return spark.read.schema(FEATURE_TABLE_SCHEMA).parquet(path).select(*FEATURE_TABLE_COLUMNS)
 
 
 FLIGHT_FEATURE_TABLE_WRITE_SQL = f"""WITH {DATASETS_SQL_CTE}
@@ -63,8 +93,10 @@ FROM flight_weather_dataset"""
 
 
 def flight_feature_table_write(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write the labeled flight-only and flight-plus-weather sets as a partitioned table and read it back."""
-    return read_feature_table(spark, write_feature_table(spark, tables_dir))
+    """Write the labeled flight-only and flight-plus-weather sets as a partitioned table, make it current and read it back."""
+    path = write_feature_table(spark, tables_dir)
+    publish_feature_table(spark, tables_dir, path)
+    return read_feature_table(spark, path)
 
 
 def _dataset_dir(spark: SparkSession, tables_dir: str, name: str) -> str:

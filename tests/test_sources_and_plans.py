@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 from aloft.operators.features import flight_features, weather_features
 from aloft.operators.filters import hub_flights
 from aloft.operators.joins import join_weather
-from aloft.plans import cleaning
+from aloft.plans import cleaning, tables
 from aloft.sources import read_flight_lines, read_weather_lines, scan_flights, scan_weather
 from aloft.sources.layouts import FLIGHT_FIELDS
 from tests.sqlcheck import normalized_rows
@@ -120,3 +120,24 @@ def test_both_labeled_sets_come_from_one_scan(spark, small_dir):
     plan = _plan(datasets.feature_vector(spark, small_dir))
     assert plan.count("flight_records.parquet") == 1
     assert "BroadcastHashJoin" in plan
+
+
+def test_rerun_replaces_the_current_feature_table(spark, small_dir, tmp_path):
+    def deliver(keep):
+        spark.read.parquet(f"{small_dir}/flight_records.parquet").where(keep).write.mode("overwrite").parquet(
+            f"{tables_dir}/flight_records.parquet")
+
+    tables_dir = str(tmp_path)
+    spark.read.parquet(f"{small_dir}/weather_daily.parquet").write.parquet(f"{tables_dir}/weather_daily.parquet")
+    deliver("true")
+    assert tables.current_feature_table_path(spark, tables_dir) is None
+    first = tables.flight_feature_table_write(spark, tables_dir)
+    rows = first.count()
+    deliver("year <> '2008'")
+    tables.write_feature_table(spark, tables_dir)  # a run that stopped before its table was published
+    current = tables.read_feature_table(spark, tables.current_feature_table_path(spark, tables_dir))
+    assert current.count() == rows
+    tables.flight_feature_table_write(spark, tables_dir)
+    current = tables.read_feature_table(spark, tables.current_feature_table_path(spark, tables_dir))
+    assert {r.split for r in current.select("split").distinct().collect()} == {"train"}
+    assert first.count() == rows
