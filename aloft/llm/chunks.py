@@ -145,13 +145,20 @@ def _with_stretch(spans: DataFrame, kind: Column) -> DataFrame:
 
 def drop_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                            average_bytes: int = AVERAGE_BYTES, min_chars: int = MIN_CHARS) -> DataFrame:
-    """``docs`` with every repeated passage cut from all documents but the first that holds it."""
-    spans = repeated_passages(docs, doc_id, text, average_bytes, min_chars).where("not first").groupBy("doc_id").agg(
+    """``docs`` with every repeated passage cut from all documents but the first that holds it.
+
+    Rows are told apart by id and text, so a repeated id never lends its
+    positions to another text.  Equal rows are treated alike, and rows
+    without an id stay as they are.
+    """
+    row = F.when(F.col(doc_id).isNotNull(), F.struct(F.col(doc_id).alias("id"), F.xxhash64(text).alias("text")))
+    rows = docs.select(row.alias("row"), F.col(text).alias("text"))
+    spans = repeated_passages(rows, "row", "text", average_bytes, min_chars).where("not first").groupBy("doc_id").agg(
         F.sort_array(F.collect_list(F.struct("start", "end"))).alias("__spans")).withColumnRenamed("doc_id", "__id")
     rest = F.aggregate("__spans", F.struct(F.lit("").alias("kept"), F.lit(0).alias("at")), lambda done, span: F.struct(
         F.concat(done["kept"], F.substring(F.col(text), done["at"] + 1, span["start"] - done["at"])).alias("kept"),
         span["end"].alias("at")), lambda done: F.concat(done["kept"], F.substring(F.col(text), done["at"] + 1, F.length(text))))
-    return docs.join(spans, docs[doc_id] == spans["__id"], "left").withColumn(
+    return docs.join(spans, row == F.col("__id"), "left").withColumn(
         text, F.when(F.col("__spans").isNull(), F.col(text)).otherwise(rest)).drop("__id", "__spans")
 
 

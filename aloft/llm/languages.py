@@ -64,20 +64,22 @@ class LanguageFilters:
         hits = np.zeros(len(self.languages))
         for low in range(0, len(hashes), BLOCK):
             masks = self.containing(hashes[low:low + BLOCK])
-            hits += [np.count_nonzero(masks & np.uint64(1 << i)) for i in range(len(self.languages))]
+            hits += [np.count_nonzero(masks[i // 64] & np.uint64(1 << i % 64)) for i in range(len(self.languages))]
         chance = self.chance
         return np.clip((hits / len(hashes) - chance) / (1 - chance), 0, 1)
 
     def containing(self, hashes: np.ndarray) -> np.ndarray:
-        """Of each n-gram: the languages that contain it, as bits."""
-        masks = np.full(len(hashes), np.iinfo(np.uint64).max, np.uint64)
+        """For every 64 languages and each n-gram: those that contain it, as bits."""
+        masks = np.full((len(self.slots), len(hashes)), np.iinfo(np.uint64).max, np.uint64)
         for m in MULTIPLIERS:
-            masks &= self.slots[hashes * m >> np.uint64(64 - SLOT_BITS)]
+            places = hashes * m >> np.uint64(64 - SLOT_BITS)
+            for mask, slots in zip(masks, self.slots, strict=True):
+                mask &= slots[places]
         return masks
 
     def __post_init__(self):
-        filled = [np.count_nonzero(self.slots & np.uint64(1 << i)) for i in range(len(self.languages))]
-        self.chance = np.minimum((np.array(filled) / len(self.slots)) ** len(MULTIPLIERS), 0.999)
+        filled = [np.count_nonzero(self.slots[i // 64] & np.uint64(1 << i % 64)) for i in range(len(self.languages))]
+        self.chance = np.minimum((np.array(filled) / (1 << SLOT_BITS)) ** len(MULTIPLIERS), 0.999)
 
 
 def fit_filters(labelled: DataFrame, text: str = "text", lang: str = "lang", key: str = "doc_id",
@@ -102,13 +104,11 @@ def fit_filters(labelled: DataFrame, text: str = "text", lang: str = "lang", key
         .withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "gram"))) \
         .where(F.col("place") <= grams).select("lang", "gram").toPandas()
     languages = sorted(kept.lang.unique())
-    if len(languages) > 64:
-        raise ValueError("a slot has bits for 64 languages")
-    slots = np.zeros(1 << SLOT_BITS, np.uint64)
+    slots = np.zeros((-(-len(languages) // 64), 1 << SLOT_BITS), np.uint64)
     for i, language in enumerate(languages):
         hashes = kept.gram[kept.lang == language].to_numpy(np.int64).view(np.uint64)
         for m in MULTIPLIERS:
-            slots[np.unique(hashes * m >> np.uint64(64 - SLOT_BITS))] |= np.uint64(1 << i)
+            slots[i // 64, np.unique(hashes * m >> np.uint64(64 - SLOT_BITS))] |= np.uint64(1 << i % 64)
     return LanguageFilters(languages, slots)
 
 
@@ -119,7 +119,7 @@ def identify_language(docs: DataFrame, filters: LanguageFilters, text: str = "te
     text if nothing was learned.  On a tie the first language in
     alphabetical order wins, also for letters that no language contains.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(filters)  # 8 MB whatever the input
+    shared = docs.sparkSession.sparkContext.broadcast(filters)  # 8 MB for every 64 languages, whatever the input
 
     def predict(texts: pa.Array) -> pa.Array:
         names, scores = [], []

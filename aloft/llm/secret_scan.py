@@ -1,6 +1,7 @@
 """Secrets in texts: candidate strings, with false positives removed by a random forest.
 
-Long runs of letters, digits and signs are candidates.  A forest judges each by
+Long runs of letters, digits and signs are candidates, and so are shorter
+values assigned to a password, secret or token.  A forest judges each by
 its length, changes between kinds of characters, coverage by dictionary words,
 whether it belongs to a path, and the words around it.  Everything runs as
 DataFrame functions and ``pyspark.ml``.
@@ -16,14 +17,20 @@ from pyspark.sql import functions as F
 
 from aloft.llm.common import bounded_sample, read_table, written
 
-CANDIDATE = r"[A-Za-z0-9+/_\-=]{16,}+"
+# An equals sign ends a candidate unless it pads its end, so that "token=..." gives the value alone.
+LONG_RUN = r"[A-Za-z0-9+/_\-]{16,}+={0,2}"
+ASSIGNED_VALUE = (r"""(?<=[=:"' ])(?<=(?i:passw(?:or)?d|pwd|secret|token)["']?[ ]{0,2}[=:][ ]{0,2}["']?)"""
+                  r"""[^\s"'=:,;<>()]{8,}+""")
+CANDIDATE = f"{LONG_RUN}|{ASSIGNED_VALUE}"
 BEFORE_CHARS, AFTER_CHARS = 48, 24
 FEATURES = ("length", "changes", "digits", "dictionary", "path", "credential_word", "assigned", "harmless_word")
 CREDENTIAL_WORDS = r"(?i)(token|secret|passw|pwd|api.?key|auth|credential|private|access.?key)"
 HARMLESS_WORDS = r"(?i)(example|sample|dummy|sha-?1|sha-?256|md5|commit|checksum|digest|uuid|revision)"
 ASSIGNED = r"""[=:]\s*["']?$"""
-# Bounds of what is learned: documents for the dictionary, its words, labelled findings.
-DICTIONARY_DOCS, DICTIONARY_WORDS, TRAINING_ROWS = 2_000, 300, 20_000
+# The dictionary holds every word with this share of all words, which are 5,000 at most.
+WORD_SHARE = 1 / 5_000
+# Labelled findings that the forest learns from.
+TRAINING_ROWS = 20_000
 
 
 def candidates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -33,21 +40,24 @@ def candidates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> D
     """
     around = F.split(F.col(text), CANDIDATE)
     found = F.regexp_extract_all(F.col(text), F.lit(CANDIDATE), F.lit(0))
-    listed = F.transform(found, lambda x, i: F.struct(
+    listed = F.transform("found", lambda x, i: F.struct(
         i.alias("place"), x.alias("finding"),
-        F.right(F.get(F.col("around"), i), F.lit(BEFORE_CHARS)).alias("before"),
-        F.left(F.get(F.col("around"), i + 1), F.lit(AFTER_CHARS)).alias("after")))
+        # A neighbour may itself be a candidate, such as the long name of a setting.
+        F.right(F.concat(F.when(i > 0, F.get("found", i - 1)).otherwise(""), F.get("around", i)),
+                F.lit(BEFORE_CHARS)).alias("before"),
+        F.left(F.concat(F.get("around", i + 1), F.coalesce(F.get("found", i + 1), F.lit(""))),
+               F.lit(AFTER_CHARS)).alias("after")))
     rows = docs.where(F.col(text).rlike(CANDIDATE)).select(
-        F.col(doc_id).alias("doc_id"), F.col(text), around.alias("around"))
+        F.col(doc_id).alias("doc_id"), found.alias("found"), around.alias("around"))
     return rows.select("doc_id", F.explode(listed).alias("c")).select("doc_id", "c.*")
 
 
-def common_words(docs: DataFrame, text: str = "text", key: str = "doc_id") -> list[str]:
-    """The most frequent words of 4 to 10 letters in a bounded sample of texts."""
-    sample = bounded_sample(docs.select(F.col(key).alias("key"), F.col(text).alias("text")), "key", DICTIONARY_DOCS)
-    words = sample.select(F.explode(F.split(F.lower("text"), r"[^a-z]+")).alias("word")).where(
-        F.length("word").between(4, 10))
-    return [r.word for r in words.groupBy("word").count().orderBy(F.desc("count"), "word").limit(DICTIONARY_WORDS).collect()]
+def common_words(docs: DataFrame, text: str = "text", share: float = WORD_SHARE) -> list[str]:
+    """The words of 4 to 10 letters that make up at least ``share`` of all such words, counted over all texts."""
+    words = docs.select(F.explode(F.split(F.lower(text), r"[^a-z]+")).alias("word")).where(F.length("word").between(4, 10))
+    counts = written(words.groupBy("word").count(), "word-counts")
+    total = counts.agg(F.sum("count")).first()[0] or 0
+    return [r.word for r in counts.where(F.col("count") >= share * total).orderBy("word").collect()]
 
 
 def with_features(findings: DataFrame, dictionary: list[str]) -> DataFrame:
@@ -55,8 +65,13 @@ def with_features(findings: DataFrame, dictionary: list[str]) -> DataFrame:
     finding = F.col("finding")
     kinds = F.regexp_replace(F.regexp_replace(F.regexp_replace(finding, "[a-z]+", "a"), "[A-Z]+", "A"), "[0-9]+", "0")
     listed = "|".join(sorted(dictionary, key=lambda w: (-len(w), w))) or "$^"
-    share = lambda rest: 1 - F.length(rest) / F.length(finding)
-    matches = lambda column, pattern: F.col(column).rlike(pattern).cast("double")
+
+    def share(rest: Column) -> Column:
+        return 1 - F.length(rest) / F.length(finding)
+
+    def matches(column: str, pattern: str) -> Column:
+        return F.col(column).rlike(pattern).cast("double")
+
     return findings.select(
         "*", F.length(finding).cast("double").alias("length"),
         ((F.length(kinds) - 1) / F.length(finding)).alias("changes"),

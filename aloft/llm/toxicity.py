@@ -26,10 +26,12 @@ from aloft.llm.common import bounded_sample, held_out, read_table, written
 
 # Cyrillic and Greek letters that look like Latin ones, full-width letters, and digits used as letters.
 FOLDED = str.maketrans({
-    **dict(zip("абвгдеёзіјкмнорстухѕԁԛԝ", "a6brдeeзijkmhopctyxsdqw", strict=True)),
+    **dict(zip("абвгдеёзіјкмнорстухѕԁԛԝ", "aбbrдeeзijkmhopctyxsdqw", strict=True)),
     **dict(zip("αβεικνορτυχ", "abeiknoptux", strict=True)),
     **{chr(0xFF41 + i): chr(97 + i) for i in range(26)},
     "0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t",
+    # Characters without width, which would split a word unseen.
+    **dict.fromkeys("\u00ad\u200b\u200c\u200d\u2060\ufeff"),
 })
 INNER_SIGNS = re.compile(r"(?<=[^\W\d_])[@$](?=[^\W\d_])")
 WORDS = re.compile(r"[^\W\d_]+")

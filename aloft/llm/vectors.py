@@ -79,7 +79,7 @@ def _cells(radius: float, pivots: dict):
 
 def _links_within(min_cosine: float, block_rows: int):
     """Of one pair of blocks: links of each vector, and the smallest id that it reaches inside the pair."""
-    def compare(key, rows: pd.DataFrame) -> pd.DataFrame:
+    def compare(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         first, second = key[2], key[3]
         parts = []
         for size, group in rows.groupby(rows.vector.map(len)):
@@ -123,8 +123,8 @@ def near_duplicate_vectors(vectors: DataFrame, vec_id: str = "vec_id", vector: s
     lengths are equal and their cosine, in double precision, is at least
     ``min_cosine``.  Vectors that are null, empty, zero or hold a null or
     non-finite component, and those without a label, have no links and are
-    their own component.  ``n_links`` counts the other vectors linked
-    directly, ``component_id`` is the smallest id reachable and ``kept`` says
+    their own component; so do vectors without an id, whose component is null.
+    ``n_links`` counts the other vectors linked directly, ``component_id`` is the smallest id reachable and ``kept`` says
     whether that is the vector itself.  Equal vectors are merged before
     anything is compared, links are counted where they are found and only
     spanning links leave a task, so a large group of copies stays cheap.
@@ -133,7 +133,8 @@ def near_duplicate_vectors(vectors: DataFrame, vec_id: str = "vec_id", vector: s
         raise ValueError("min_cosine must be in (0, 1]")
     rows = vectors.select(F.col(vec_id).alias("vec_id"), F.col(label).alias("label"),
                           F.col(vector).cast("array<double>").alias("vector"))
-    rows = rows.withColumn("usable", F.coalesce(_usable("vector") & F.col("label").isNotNull(), F.lit(False)))
+    rows = rows.withColumn("usable", F.coalesce(
+        _usable("vector") & F.col("label").isNotNull() & F.col("vec_id").isNotNull(), F.lit(False)))
     # Adding 0.0 makes -0.0 and 0.0 the same key.
     usable = rows.where("usable").withColumn("vector", F.expr("transform(vector, x -> x + 0d)"))
     classes = written(usable.groupBy("label", "vector").agg(
@@ -160,7 +161,7 @@ def near_duplicate_vectors(vectors: DataFrame, vec_id: str = "vec_id", vector: s
     result = linked.select("vec_id", F.col("links").alias("n_links"), F.col("component").alias("component_id"))
     alone = rows.where("not usable").select("vec_id", F.lit(0).cast("bigint").alias("n_links"),
                                             F.col("vec_id").alias("component_id"))
-    return result.unionByName(alone).withColumn("kept", F.col("vec_id") == F.col("component_id"))
+    return result.unionByName(alone).withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
 
 
 def vector_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

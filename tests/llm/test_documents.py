@@ -110,6 +110,14 @@ def test_repeated_passages(spark, docs):
     assert {r.doc_id for r in chunks.repeated_passages(docs).collect()} == {4, 5, 6}
 
 
+def test_repeated_id_keeps_its_other_text(spark):
+    shared, own = prose(900, 200), prose(901, 300)
+    rows = [(1, shared), (2, f"{prose(902, 50)} {shared}"), (2, own), (None, shared)]
+    left = chunks.drop_repeated_passages(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert {(1, shared), (2, own), (None, shared)} < {(r.doc_id, r.text) for r in left}
+    assert min(len(r.text) for r in left) < len(shared) < len(rows[1][1])
+
+
 def test_every_passage_keeps_one_copy(spark):
     a, b, short = prose(31, 120), prose(32, 120), prose(33, 12)
     b = f"{b} {short} {prose(34, 120)}"
@@ -197,6 +205,25 @@ def test_secrets_and_false_positives(spark, docs):
     assert secret_scan.candidates(docs.where("text is null or text = ''")).count() == 0
 
 
+def test_forms_of_secrets(spark, docs):
+    """The credentials here are made up for the test."""
+    value = "0f3a" * 10
+    texts = [f"set token={value} now", f'api_secret_access_key = "{value}"', 'password = "hunter2!xy"', f"key {value}==", "x" * 100_000]
+    found = secret_scan.with_features(secret_scan.candidates(
+        spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")), WORDS).collect()
+    got = {(r.doc_id, r.finding): (r.credential_word, r.assigned) for r in found}
+    assert got == {(0, value): (1, 1), (1, "api_secret_access_key"): (0, 0), (1, value): (1, 1), (2, "hunter2!xy"): (1, 1),
+                   (3, value + "=="): (0, 0), (4, "x" * 100_000): (0, 0)}
+
+
+def test_dictionary_counts_all_texts(spark):
+    texts = [(i, "common words") for i in range(3000)] + [(3000, "Rare"), (3001, None), (3002, "")]
+    table = spark.createDataFrame(texts, "doc_id bigint, text string")
+    assert secret_scan.common_words(table) == ["common", "words"]
+    assert secret_scan.common_words(table, share=1 / 6001) == ["common", "rare", "words"]
+    assert secret_scan.common_words(table.limit(0)) == []
+
+
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR is not set")
 def test_pieces_equal_the_library_and_decode_exactly(spark, docs):
     import sentencepiece
@@ -228,6 +255,24 @@ def test_languages_of_held_out_texts(spark, docs):
     assert languages.identify_language(docs, empty).where("lang_pred <> 'und'").count() == 0
 
 
+def test_more_languages_than_bits_in_a_word(spark):
+    """Each language is made up of three letters of its own."""
+    letters = [chr(0x4E00 + i) for i in range(3 * 70)]
+    def text(i, seed):
+        return "".join(random.Random(seed).choices(letters[3 * i:3 * i + 3], k=300))
+    rows = [(100 * i + j, text(i, 100 * i + j), f"l{i:02}") for i in range(70) for j in range(3)]
+    filters = languages.fit_filters(spark.createDataFrame(rows, "doc_id bigint, text string, lang string"))
+    new = spark.createDataFrame([(i, text(i, -i - 1)) for i in range(70)], "doc_id bigint, text string")
+    assert [r.lang_pred for r in languages.identify_language(new, filters).orderBy("doc_id").collect()] == [
+        f"l{i:02}" for i in range(70)]
+
+
+def test_folded_words():
+    assert toxicity.folded_words("бабушка") == ["бaбyшka"]
+    assert toxicity.folded_words("mug\u200bwump MUGWUMP mugwurnp n1nc0mp00p") == ["mugwump", "mugwump", "mugwurnp", "nincompoop"]
+    assert toxicity.folded_words(None) == []
+
+
 def test_toxicity_of_held_out_texts(spark, docs):
     rows = [(i, prose(i, 60) + (" you mugwump and nincompoop" if i % 3 == 0 else ""), int(i % 3 == 0)) for i in range(150)]
     train = spark.createDataFrame(rows[:100], "doc_id bigint, text string, toxic int")

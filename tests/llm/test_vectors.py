@@ -35,3 +35,11 @@ def test_links_equal_all_pairs(spark):
         assert {i: g.component_id for i, g in got.items()} == component
         assert all(g.kept == (g.vec_id == g.component_id) for g in got.values())
     assert near_duplicate_vectors(table.limit(0)).count() == 0
+
+
+def test_vectors_without_an_id_leave_large_ids_exact(spark):
+    big = 2 ** 60 + 1
+    rows = [(big, [1.0, 2.0], 1), (big + 1, [1.0, 2.001], 1), (None, [1.0, 2.002], 1)]
+    got = {r.vec_id: (r.n_links, r.component_id, r.kept) for r in near_duplicate_vectors(
+        spark.createDataFrame(rows, "vec_id bigint, embedding array<double>, label int")).collect()}
+    assert got == {big: (1, big, True), big + 1: (1, big, False), None: (0, None, True)}
