@@ -182,12 +182,43 @@ def test_bit_parallel_distance_equals_the_table():
 
 
 def test_licence_notices(spark, docs):
+    bsd = licence_scan.BSD_CONDITIONS
+    gpl = next(t for name, t in licence_scan.TEMPLATES if name == "GPL-3.0" and "redistribute" in t).split()
+    comment = "/*\n * " + "\n * ".join(" ".join(gpl[i:i + 9]) for i in range(0, len(gpl), 9))
     rows = [(1, "Some text.\nReleased under the MIT licence.\nLicensed under the Apache License, Version 2.0!"),
-            (2, "The MIT licence of this is released or under."), (3, None), (4, "\n".join(licence_scan.TEMPLATES[4][1].split(",")))]
+            (2, "The MIT licence of this is released or under."), (3, None),
+            (4, "Copyright 2020 Foo. Released under the MIT License. See the LICENSE file."),
+            (5, f"{prose(1, 5000)}\n{comment}\n * This program comes without any warranty.\n */\n{prose(2, 50)}"),
+            (6, f"Copyright (c) 1999 A. Person\n{bsd}\nTHIS SOFTWARE IS PROVIDED AS IS"),
+            (7, f"{bsd} 3. Neither the name of the University nor the names of its contributors may be used to endorse or "
+                "promote products derived from this software without specific prior written permission."),
+            (8, "This work is licensed under the GNU General Public License, version 2."), (8, "Licensed under CC BY-NC-SA 4.0")]
     got = {(r.doc_id, r.licence) for r in licence_scan.licence_notices(
-        spark.createDataFrame(rows, "doc_id bigint, text string"), min_dice=0.7).collect()}
-    assert got == {(1, "Apache-2.0"), (1, "MIT"), (4, "MIT")}
-    assert licence_scan.licence_notices(docs).count() == 0
+        spark.createDataFrame(rows, "doc_id bigint, text string")).collect()}
+    assert got == {(1, "Apache-2.0"), (4, "MIT"), (5, "GPL-3.0"), (6, "BSD-2-Clause"), (7, "BSD-3-Clause"), (8, "GPL-2.0"),
+                   (8, "CC-BY-NC-SA-4.0")}
+    assert licence_scan.licence_notices(docs).count() == licence_scan.licence_notices(docs.limit(0)).count() == 0
+    assert licence_scan.licence_notices(docs, ()).count() == 0
+
+
+def test_licence_coefficients_equal_all_stretches(spark):
+    """One template of random words; texts hold changed copies of it in any place."""
+    r = random.Random(4)
+    template = r.choices(WORDS, k=14)
+    rows = []
+    for i in range(120):
+        copy = [w if r.random() > i / 400 else r.choice(WORDS) for w in template]
+        rows.append((i, " ".join(r.choices(WORDS, k=r.randrange(300)) + copy[:r.randrange(8, 15)] + r.choices(WORDS, k=r.randrange(60)))))
+    pairs = lambda words: list(zip(words, words[1:]))
+    wanted, expected = set(pairs(template)), {}
+    for i, text in rows:
+        grams = pairs(text.split())
+        stretches = [set(grams[k:k + 13]) for k in range(len(grams)) if grams[k] in wanted]
+        best = max((2 * len(s & wanted) / (len(s) + len(wanted)) for s in stretches), default=0)
+        if best >= 0.8:
+            expected[i] = best
+    got = licence_scan.licence_notices(spark.createDataFrame(rows, "doc_id bigint, text string"), (("X", " ".join(template)),))
+    assert {r.doc_id: r.dice for r in got.collect()} == pytest.approx(expected) and 20 < len(expected) < 110
 
 
 def test_secrets_and_false_positives(spark, docs):
