@@ -11,6 +11,7 @@ stretch is compared.  Everything runs as DataFrame functions.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 import numpy as np
 
@@ -85,10 +86,15 @@ def words(text: Column) -> Column:
     return F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda w: w != "")
 
 
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once; otherwise each mention would repeat the work."""
+    return F.element_at(F.transform(F.array(value), use), 1)
+
+
 def bigrams(words: Column) -> Column:
     """Hashes of a list's word bigrams, in order; empty for less than two words."""
-    return F.zip_with(F.slice(words, 1, F.greatest(F.size(words) - 1, F.lit(0))), F.slice(words, 2, F.size(words)),
-                      lambda a, b: F.xxhash64(a, b))
+    return let(words, lambda w: F.zip_with(
+        F.slice(w, 1, F.greatest(F.size(w) - 1, F.lit(0))), F.slice(w, 2, F.size(w)), lambda a, b: F.xxhash64(a, b)))
 
 
 def known_templates(spark: SparkSession, templates: tuple[tuple[str, str], ...]) -> list[tuple[str, int, list[int]]]:
@@ -128,29 +134,34 @@ def licence_notices(docs: DataFrame, templates: tuple[tuple[str, str], ...] = TE
         F.sequence(F.lit(0), F.floor((F.size("words") - 1) / step).cast("int")), lambda b: F.struct(
             F.when(b > 0, longest).otherwise(0).alias("own"),
             F.slice("words", F.greatest(b * step - longest, F.lit(0)) + 1, step + 3 * longest + 1).alias("words")))).alias("b"))
-    blocks = blocks.select("doc_id", "b.*").withColumn("grams", bigrams(F.col("words")))
-
-    def matches(template: int) -> Column:
-        licence, size, grams = known[template]
-        grams = F.lit(np.array(grams))
-
-        def match(place: Column) -> Column:
-            stretch = F.slice("grams", place + 1, size)
-            shared = F.size(F.array_intersect(stretch, grams))
-            return F.struct(
-                shared.alias("shared"), (2 * shared / (F.size(F.array_distinct(stretch)) + F.size(grams))).alias("dice"),
-                F.lit(-template).alias("order"), place.alias("low"), (place + size).alias("high"), F.lit(licence).alias("licence"))
-
-        starts = F.filter(F.sequence(F.lit(0), F.size("grams") - 1), lambda i: F.array_contains(grams, F.get("grams", i)))
-        found = F.filter(F.transform(starts, match), lambda m: m.dice >= min_dice)
-        return F.when(F.size(F.array_intersect("grams", grams)) >= least[template], found)
-
-    found = blocks.where(F.size("grams") > 0).withColumn("found", F.flatten(F.array_compact(F.array(*map(matches, range(len(known)))))))
-    best = F.filter("found", lambda m: (m.low >= F.col("own")) & (m.low < F.col("own") + step) & ~F.exists(
-        "found", lambda o: (o.low <= m.high) & (m.low <= o.high) & (o.licence != m.licence) & (
-            F.struct(o.shared, o.dice, o.order) > F.struct(m.shared, m.dice, m.order))))
-    notices = found.where(F.size("found") > 0).select("doc_id", "words", F.explode(best).alias("m")).select(
-        "doc_id", "m.licence", "m.dice", F.array_join(F.slice("words", F.col("m.low") + 1, F.col("m.high") - F.col("m.low") + 1), " ").alias("notice"))
+    licences, sizes = F.lit([licence for licence, _, _ in known]), F.lit([size for _, size, _ in known])
+    grams_of, least = F.array(*(F.lit(np.array(grams)) for _, _, grams in known)), F.lit(least)
+
+    def stretches(grams: Column, template: Column) -> Column:
+        wanted, size = F.get(grams_of, template), F.get(sizes, template)
+
+        def compare(place: Column) -> Column:
+            return let(F.slice(grams, place + 1, size), lambda s: let(F.size(F.array_intersect(s, wanted)), lambda shared: F.struct(
+                shared.alias("shared"), (2 * shared / (F.size(F.array_distinct(s)) + F.size(wanted))).alias("dice"),
+                (-template).alias("order"), place.alias("low"), (place + size).alias("high"),
+                F.get(licences, template).alias("licence"))))
+
+        starts = F.filter(F.sequence(F.lit(0), F.size(grams) - 1), lambda i: F.array_contains(wanted, F.get(grams, i)))
+        return F.filter(F.transform(starts, compare), lambda m: m.dice >= min_dice)
+
+    def best(found: Column) -> Column:
+        return F.filter(found, lambda m: (m.low >= F.col("b.own")) & (m.low < F.col("b.own") + step) & ~F.exists(
+            found, lambda o: (o.low <= m.high) & (m.low <= o.high) & (o.licence != m.licence) & (
+                F.struct(o.shared, o.dice, o.order) > F.struct(m.shared, m.dice, m.order))))
+
+    def notices_in(grams: Column) -> Column:
+        possible = F.filter(F.sequence(F.lit(0), F.lit(len(known) - 1)), lambda t: F.size(
+            F.array_intersect(grams, F.get(grams_of, t))) >= F.get(least, t))
+        return let(F.flatten(F.transform(possible, lambda t: stretches(grams, t))), best)
+
+    notices = blocks.select("doc_id", "b.words", F.explode(let(bigrams(F.col("b.words")), notices_in)).alias("m")).select(
+        "doc_id", "m.licence", "m.dice",
+        F.array_join(F.slice("words", F.col("m.low") + 1, F.col("m.high") - F.col("m.low") + 1), " ").alias("notice"))
     return notices.groupBy("doc_id", "licence").agg(
         F.max("dice").alias("dice"), F.min_by("notice", F.struct(-F.col("dice"), "notice")).alias("notice"))
 

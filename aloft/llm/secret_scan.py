@@ -3,8 +3,10 @@
 Long runs of letters, digits and signs are candidates, and so are shorter
 values assigned to a password, secret or token.  A forest judges each by
 its length, changes between kinds of characters, coverage by dictionary words,
-whether it belongs to a path, and the words around it.  Everything runs as
-DataFrame functions and ``pyspark.ml``.
+whether it belongs to a path, and the words around it.  It learns from strings
+planted in stretches of the corpus, whose labels are known: random values where
+credentials stand, and the same values, or plain words, where they are harmless.
+Everything runs as DataFrame functions and ``pyspark.ml``.
 """
 
 from __future__ import annotations
@@ -23,14 +25,21 @@ ASSIGNED_VALUE = (r"""(?<=[=:"' ])(?<=(?i:passw(?:or)?d|pwd|secret|token)["']?[
                   r"""[^\s"'=:,;<>()]{8,}+""")
 CANDIDATE = f"{LONG_RUN}|{ASSIGNED_VALUE}"
 BEFORE_CHARS, AFTER_CHARS = 48, 24
-FEATURES = ("length", "changes", "digits", "dictionary", "path", "credential_word", "assigned", "harmless_word")
+FEATURES = ("length", "changes", "digits", "dictionary", "path", "credential_word", "named", "assigned", "harmless_word")
 CREDENTIAL_WORDS = r"(?i)(token|secret|passw|pwd|api.?key|auth|credential|private|access.?key)"
 HARMLESS_WORDS = r"(?i)(example|sample|dummy|sha-?1|sha-?256|md5|commit|checksum|digest|uuid|revision)"
+# The credential word is in the name right before the finding.
+NAMED = CREDENTIAL_WORDS + r"""[\w\-]*["']?[\s=:]*(bearer\s+)?["']?$"""
 ASSIGNED = r"""[=:]\s*["']?$"""
 # The dictionary holds every word with this share of all words, which are 5,000 at most.
 WORD_SHARE = 1 / 5_000
-# Labelled findings that the forest learns from.
-TRAINING_ROWS = 20_000
+# Documents that lend a stretch of text to four planted strings each.
+TRAINING_DOCS = 5_000
+# Where secrets stand, and where strings that look alike are harmless.
+SECRET_FORMS = ('token = "{}"', "token={}", "password: {}", "api_key={}", "Authorization: Bearer {}", "secret_key: '{}'",
+                "export ACCESS_TOKEN={}", '"client_secret": "{}"', "--auth-token {}", "the private key {}", 'db_passwd = "{}"')
+HARMLESS_FORMS = ("commit {}", "sha256: {}", 'checksum = "{}"', "revision {}", 'etag: "{}"', 'id = "{}"', "digest={}",
+                  "https://files.example.org/media/{}", "/var/cache/objects/{}", 'integrity="{}"', "build {}", "session_id={}")
 
 
 def candidates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -78,15 +87,44 @@ def with_features(findings: DataFrame, dictionary: list[str]) -> DataFrame:
         share(F.regexp_replace(finding, "[0-9]", "")).alias("digits"),
         share(F.regexp_replace(F.lower(finding), listed, "")).alias("dictionary"),
         (finding.contains("/") & F.col("before").rlike(r"(://|[./\\~])$")).cast("double").alias("path"),
-        matches("before", CREDENTIAL_WORDS).alias("credential_word"), matches("before", ASSIGNED).alias("assigned"),
+        matches("before", CREDENTIAL_WORDS).alias("credential_word"), matches("before", NAMED).alias("named"),
+        matches("before", ASSIGNED).alias("assigned"),
         F.greatest(matches("before", HARMLESS_WORDS), matches("after", HARMLESS_WORDS)).alias("harmless_word"))
 
 
-def certain_label() -> Column:
-    """Labels that need no reader: 1 for a mixed string assigned to a credential, 0 for plain words and named digests."""
-    mixed = F.col("finding").rlike("[0-9]") & F.col("finding").rlike("[A-Za-z]")
-    return F.when(mixed & (F.col("credential_word") == 1) & (F.col("assigned") == 1) & (F.col("harmless_word") == 0), 1.0) \
-        .when(~F.col("finding").rlike("[0-9]") | (F.col("harmless_word") == 1), 0.0)
+def planted_findings(docs: DataFrame, secret_forms: tuple[str, ...] = SECRET_FORMS, harmless_forms: tuple[str, ...] = HARMLESS_FORMS,
+                     doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """Findings with ``label``: strings made up from hashes and planted in a stretch of each document.
+
+    Two of a document's four strings are secrets.  Null and empty texts take
+    strings without a surrounding; equal rows take equal strings.
+    """
+    def number(salt: str, n: int | Column) -> Column:
+        return F.pmod(F.xxhash64(doc_id, F.lit(salt)), F.lit(n) if isinstance(n, int) else n).cast("int")
+
+    def value(salt: str) -> Column:
+        digest = F.sha2(F.concat_ws(":", F.col(doc_id).cast("string"), F.lit(salt)), 256)
+        mixed = F.regexp_replace(F.base64(F.unhex(digest)), "=+$", "")
+        return F.get(F.array(F.left(digest, F.lit(32)), F.left(digest, F.lit(40)), digest, F.left(mixed, F.lit(20)), mixed,
+                             F.regexp_replace(F.left(mixed, F.lit(36)), "[+/]", "x")), number(f"kind {salt}", 6))
+
+    def plant(label: int, forms: tuple[str, ...], value: Column, salt: str) -> Column:
+        return F.struct(F.lit(float(label)).alias("label"), value.alias("value"),
+                        F.get(F.lit(list(forms)), number(f"form {salt}", len(forms))).alias("form"))
+
+    words = F.filter(F.split(F.left(F.col(text), F.lit(2_000)), r"[^\p{L}]+"), lambda w: F.length(w) > 3)
+    plain = F.concat_ws("_", F.lit("your"), F.slice(words, 1, 3), F.lit("value"))
+    plants = F.explode(F.array(
+        plant(1, secret_forms, value("a"), "a"), plant(1, secret_forms, value("b"), "b"),
+        plant(0, harmless_forms, value("c"), "c"), plant(0, secret_forms + harmless_forms, plain, "d")))
+    at = number("place", F.greatest(F.length(text), F.lit(1))) + 1
+    planted = docs.select(plants.alias("plant"), F.coalesce(F.substring(F.col(text), at, F.lit(60)), F.lit("")).alias("before"),
+                          F.coalesce(F.substring(F.col(text), at + 60, F.lit(40)), F.lit("")).alias("after"))
+    planted = planted.select("plant", F.concat_ws(" ", "before", F.replace("plant.form", F.lit("{}"), "plant.value"), "after").alias("text"))
+    # The stretch may hold findings of its own, whose label is not known.
+    return candidates(planted, "plant", "text").withColumnRenamed("doc_id", "plant").where(
+        F.col("finding").contains(F.col("plant.value")) | F.col("plant.value").contains(F.col("finding"))) \
+        .select("plant.label", "place", "finding", "before", "after")
 
 
 def fit_filter(labelled: DataFrame, trees: int = 30, depth: int = 6, seed: int = 42):
@@ -107,15 +145,13 @@ def secrets(findings: DataFrame, forest, threshold: float = 0.5) -> DataFrame:
 
 
 def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Secrets in the documents table; the forest learns from the findings whose label is certain.
+    """Secrets in the documents table, told by a forest that learned from strings planted in these documents.
 
-    Candidates are few against the texts, so they are written once: training
-    and the final scan then read them instead of searching the texts again.
+    Candidates are few against the texts, so they are written before they are scored.
     """
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
-    findings = written(with_features(candidates(docs), common_words(docs)), "secret-candidates")
-    labelled = findings.withColumn("label", certain_label()).where("label is not null") \
-        .withColumn("key", F.xxhash64("doc_id", "place"))
-    positive = bounded_sample(labelled.where("label = 1"), "key", TRAINING_ROWS // 2)
-    forest = fit_filter(positive.unionByName(bounded_sample(labelled.where("label = 0"), "key", TRAINING_ROWS // 2)))
-    return secrets(findings, forest).select("doc_id", "place", "finding", "before", "probability")
+    dictionary = common_words(docs)
+    planted = written(planted_findings(bounded_sample(docs, "doc_id", TRAINING_DOCS)), "planted-findings")
+    findings = written(with_features(candidates(docs), dictionary), "secret-candidates")
+    return secrets(findings, fit_filter(with_features(planted, dictionary))).select(
+        "doc_id", "place", "finding", "before", "probability")

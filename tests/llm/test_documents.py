@@ -209,7 +209,7 @@ def test_licence_coefficients_equal_all_stretches(spark):
     for i in range(120):
         copy = [w if r.random() > i / 400 else r.choice(WORDS) for w in template]
         rows.append((i, " ".join(r.choices(WORDS, k=r.randrange(300)) + copy[:r.randrange(8, 15)] + r.choices(WORDS, k=r.randrange(60)))))
-    pairs = lambda words: list(zip(words, words[1:]))
+    pairs = lambda words: list(zip(words, words[1:]))
     wanted, expected = set(pairs(template)), {}
     for i, text in rows:
         grams = pairs(text.split())
@@ -224,12 +224,13 @@ def test_licence_coefficients_equal_all_stretches(spark):
 def test_secrets_and_false_positives(spark, docs):
     """The credentials here are random strings made up for the test."""
     r = random.Random(9)
-    hexa = lambda: "".join(r.choices("0123456789abcdef", k=40))
+    hexa = lambda: "".join(r.choices("0123456789abcdef", k=40))
     rows = [(i, f'{prose(i, 20)} token = "{hexa()}" {prose(i, 5)} unbelievablylongword {"field" * 5}') for i in range(30)]
     rows += [(100 + i, f"{prose(i, 20)} commit {hexa()} {prose(i, 5)}") for i in range(30)] + [(200, None), (201, "")]
     table = spark.createDataFrame(rows, "doc_id bigint, text string")
     findings = secret_scan.with_features(secret_scan.candidates(table), WORDS)
-    labelled = findings.withColumn("label", secret_scan.certain_label()).where("label is not null")
+    labelled = secret_scan.with_features(secret_scan.planted_findings(
+        spark.createDataFrame([(i, prose(i, 60)) for i in range(300)] + [(None, None), (400, "")], "doc_id bigint, text string")), WORDS)
     kept = secret_scan.secrets(findings, secret_scan.fit_filter(labelled)).collect()
     assert sorted(r.doc_id for r in kept) == list(range(30)) and all(len(r.finding) == 40 for r in kept)
     assert secret_scan.fit_filter(labelled.where("label = 1")) is None
@@ -243,10 +244,25 @@ def test_forms_of_secrets(spark, docs):
     found = secret_scan.with_features(secret_scan.candidates(
         spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")), WORDS).collect()
     got = {(r.doc_id, r.finding): (r.credential_word, r.assigned) for r in found}
+    assert {r.doc_id for r in found if r.named} == {0, 1, 2}
     assert got == {(0, value): (1, 1), (1, "api_secret_access_key"): (0, 0), (1, value): (1, 1), (2, "hunter2!xy"): (1, 1),
                    (3, value + "=="): (0, 0), (4, "x" * 100_000): (0, 0)}
 
 
+def test_secrets_in_forms_never_trained_on(spark):
+    """The credentials are strings made up from hashes."""
+    texts = lambda low, high: spark.createDataFrame([(i, prose(i, 60)) for i in range(low, high)], "doc_id bigint, text string")
+    forest = secret_scan.fit_filter(secret_scan.with_features(secret_scan.planted_findings(texts(0, 500)), WORDS))
+    new = secret_scan.planted_findings(
+        texts(1000, 1400), ("apikey: '{}'", "set pwd={}", "X-Auth-Key: {}", 'credentials = "{}"', "aws_secret_access_key = {}"),
+        ("md5 {}", "uuid: {}", 'href="/assets/img/{}"', "tree {}", 'nonce = "{}"'))
+    scored = secret_scan.with_features(new, WORDS)
+    kept = secret_scan.secrets(scored, forest)
+    counts = {r.label: r["count"] for r in scored.groupBy("label").count().collect()}
+    found = {r.label: r["count"] for r in kept.groupBy("label").count().collect()}
+    assert counts[1] >= 790 and found[1] >= 0.9 * counts[1] and found.get(0, 0) <= 0.1 * counts[0]
+
+
 def test_dictionary_counts_all_texts(spark):
     texts = [(i, "common words") for i in range(3000)] + [(3000, "Rare"), (3001, None), (3002, "")]
     table = spark.createDataFrame(texts, "doc_id bigint, text string")
@@ -270,12 +286,12 @@ def test_pieces_equal_the_library_and_decode_exactly(spark, docs):
 def test_unigram_model_takes_the_best_sum():
     pieces = {"▁": 0, "a": 1, "b": 2, "ab": 3, "▁a": 4, "bc": 5, "c": 6}
     table = sentencepieces.PieceTable(pieces, [-3.0, -3.0, -3.0, -2.0, -1.5, -1.0, -3.0] + [0.0] * 256, list(range(7, 263)), False)
-    ids = lambda text: sentencepieces.encode_texts(table, [text])[0].tolist()
+    ids = lambda text: sentencepieces.encode_texts(table, [text])[0].tolist()
     assert ids("abc") == [4, 5] and ids("ab") == [4, 2] and ids("é") == [0, 7 + 0xC3, 7 + 0xA9]
 
 
 def test_languages_of_held_out_texts(spark, docs):
-    other = lambda seed, n: prose(seed, n).translate(str.maketrans("aeiort", "oiueyk"))
+    other = lambda seed, n: prose(seed, n).translate(str.maketrans("aeiort", "oiueyk"))
     rows = [(i, prose(i, 40) if i % 2 else other(i, 40), "en" if i % 2 else "xx") for i in range(80)]
     filters = languages.fit_filters(spark.createDataFrame(rows[:60], "doc_id bigint, text string, lang string"))
     test = spark.createDataFrame(rows[60:], "doc_id bigint, text string, lang string")
