@@ -20,8 +20,9 @@ from pyspark.sql import functions as F
 from aloft.llm.common import bounded_sample, read_table, written
 
 # An equals sign ends a candidate unless it pads its end, so that "token=..." gives the value alone.
-LONG_RUN = r"[A-Za-z0-9+/_\-]{16,}+={0,2}"
-ASSIGNED_VALUE = (r"""(?<=[=:"' ])(?<=(?i:passw(?:or)?d|pwd|secret|token)["']?[ ]{0,2}[=:][ ]{0,2}["']?)"""
+# The first look back in each pattern is quick and rules out most places.
+LONG_RUN = r"(?<![A-Za-z0-9+/_\-])[A-Za-z0-9+/_\-]{16,}+={0,2}"
+ASSIGNED_VALUE = (r"""(?<=[=:"' ])(?<=[=:][ ]{0,2}["']?)(?<=(?i:passw(?:or)?d|pwd|secret|token)["']?[ ]{0,2}[=:][ ]{0,2}["']?)"""
                   r"""[^\s"'=:,;<>()]{8,}+""")
 CANDIDATE = f"{LONG_RUN}|{ASSIGNED_VALUE}"
 BEFORE_CHARS, AFTER_CHARS = 48, 24
@@ -151,7 +152,9 @@ def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     dictionary = common_words(docs)
-    planted = written(planted_findings(bounded_sample(docs, "doc_id", TRAINING_DOCS)), "planted-findings")
+    planted = planted_findings(bounded_sample(docs, "doc_id", TRAINING_DOCS))
+    # The forest reads its rows many times.
+    planted = written(with_features(planted, dictionary), "planted-findings")
     findings = written(with_features(candidates(docs), dictionary), "secret-candidates")
-    return secrets(findings, fit_filter(with_features(planted, dictionary))).select(
+    return secrets(findings, fit_filter(planted)).select(
         "doc_id", "place", "finding", "before", "probability")
