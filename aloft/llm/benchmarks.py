@@ -3,13 +3,16 @@
 An item may differ from its copy in a document by a small share of its
 characters.  Cut into one piece more than edits are allowed, at least one
 piece must be there unchanged.  An automaton finds such pieces, and Myers'
-bit-parallel edit distance checks the text around each.
+bit-parallel edit distance checks the text around each.  The same rule holds for
+any run of pieces, so a growing run around the found piece is checked
+first, which ends most chance hits after a few characters.
 """
 
 from __future__ import annotations
 
 import math
 import re
+from functools import cache
 
 import ahocorasick
 import pyarrow as pa
@@ -19,7 +22,8 @@ from pyspark.sql import functions as F
 
 from aloft.llm.common import read_table
 
-EDITS_PER_CHAR = 0.05
+# Enough to replace one word of a short item or a few words of a long one.
+EDITS_PER_CHAR = 0.1
 # Shorter items are ordinary phrases that prove nothing.
 MIN_CHARS = 40
 # Characters of items in one automaton; a larger benchmark takes several passes.
@@ -32,14 +36,17 @@ def normalized(text: str | None) -> str:
     return NOT_WORD.sub(" ", (text or "").lower()).strip()
 
 
-def nearest_distance(item: str, text: str, masks: dict[str, int] | None = None) -> int:
-    """Fewest edits that turn ``item`` into some substring of ``text`` (Myers, one big integer per column)."""
+def nearest_distance(item: str, text: str, masks: dict[str, int] | None = None, low: int = 0) -> int:
+    """Fewest edits that turn ``item`` into some substring of ``text`` (Myers, one big integer per column).
+
+    ``masks`` may be those of a longer text that holds ``item`` from ``low`` on.
+    """
     masks = masks if masks is not None else character_masks(item)
     full, last = (1 << len(item)) - 1, 1 << len(item) - 1
     up, down, distance = full, 0, len(item)
     best = distance
     for char in text:
-        same = masks.get(char, 0)
+        same = masks.get(char, 0) >> low & full
         level = (((same & up) + up) ^ up) | same | down
         rises, falls = down | ~(level | up) & full, up & level
         if rises & last:
@@ -68,42 +75,80 @@ class ItemFinder:
 
     def _prepare(self) -> None:
         self.masks = [character_masks(text) for _, text in self.items]
-        pieces: dict[str, list[tuple[int, int]]] = {}
+        pieces: dict[str, list[tuple]] = {}
         for k, (_, text) in enumerate(self.items):
-            parts = self.edits[k] + 1
-            cuts = [len(text) * i // parts for i in range(parts + 1)]
-            for low, high in zip(cuts[:-1], cuts[1:], strict=True):
-                pieces.setdefault(text[low:high], []).append((k, high))
+            for piece in range(self.edits[k] + 1):
+                pieces.setdefault(text[self._cut(k, piece):self._cut(k, piece + 1)], []).append((k, piece, *self._neighbour(k, piece)))
         self.found = ahocorasick.Automaton()
         for piece, places in pieces.items():
             self.found.add_word(piece, places)
         self.found.make_automaton()
 
+    def _cut(self, k: int, piece: int) -> int:
+        """Where a piece of item ``k`` begins."""
+        return len(self.items[k][1]) * piece // (self.edits[k] + 1)
+
+    def _neighbour(self, k: int, piece: int) -> tuple[int, int, str, str]:
+        """Where to look, from the piece's end on, for the halves of the other piece of its pair.
+
+        A pair needs one edit at most, so one half is there unchanged.  Without a pair the halves are empty, which any text holds.
+        """
+        first, last = runs_around(piece, self.edits[k] + 1)[0]
+        if last - first != 2:
+            return 0, 0, "", ""
+        other = first if piece > first else first + 1
+        low, high, end = self._cut(k, other), self._cut(k, other + 1), self._cut(k, piece + 1)
+        text, middle = self.items[k][1], (low + high) // 2
+        return low - end - (other < piece), high - end + (other > piece), text[low:middle], text[middle:high]
+
+    def _distance(self, k: int, runs: list[tuple[int, int]], start: int, text: str) -> int | None:
+        """Edits of item ``k`` near ``start``, or None if one of the runs of pieces needs as many edits as it has pieces."""
+        distance = 0
+        for first, last in runs:
+            edits, low, high = last - first - 1, self._cut(k, first), self._cut(k, last)
+            around = text[max(0, start + low - edits):max(0, start + high + edits)]
+            distance = nearest_distance(self.items[k][1][low:high], around, self.masks[k], low)
+            if distance > edits:
+                return None
+        return distance
+
     def search(self, text: str) -> list[tuple[int, int]]:
-        """``(id, edits)`` of each item in the text."""
+        """``(id, edits)`` of each item in the text, with the fewest edits."""
         if self.found is None:
             self._prepare()
         if not self.items:
             return []
         best: dict[int, int] = {}
-        seen = set()
         for end, places in self.found.iter(text):
-            for k, high in places:
-                start = end + 1 - high
-                if best.get(k) == 0 or (k, start) in seen:
+            for k, piece, low, high, left, right in places:
+                near = text[max(0, end + 1 + low):max(0, end + 1 + high)]
+                if left not in near and right not in near or best.get(k) == 0:
                     continue
-                seen.add((k, start))
-                item, edits = self.items[k][1], self.edits[k]
-                if text.startswith(item, max(start, 0)):
+                start = end + 1 - self._cut(k, piece + 1)
+                if start >= 0 and text.startswith(self.items[k][1], start):
                     best[k] = 0
                     continue
-                around = text[max(0, start - edits):max(0, start + len(item) + edits)]
-                distance = nearest_distance(item, around, self.masks[k])
-                if distance <= edits:
+                distance = self._distance(k, runs_around(piece, self.edits[k] + 1), start, text)
+                if distance is not None:
                     best[k] = min(distance, best.get(k, distance))
         return [(self.items[k][0], distance) for k, distance in sorted(best.items())]
 
 
+@cache
+def runs_around(piece: int, pieces: int) -> list[tuple[int, int]]:
+    """Runs of pieces that hold ``piece``, from the shortest to all, by halving.
+
+    If all pieces need fewer edits than there are pieces, so does one of the halves.
+    """
+    first, last, runs = 0, pieces, [(0, pieces)]
+    while last - first > 2:
+        middle = (first + last) // 2
+        first, last = (first, middle) if piece < middle else (middle, last)
+        if last - first > 1:
+            runs.append((first, last))
+    return runs[::-1]
+
+
 def _search(shared):
     """Arrow function that gives the items in each text."""
     def search(texts: pa.Array) -> pa.Array:

@@ -181,6 +181,22 @@ def test_bit_parallel_distance_equals_the_table():
         assert benchmarks.nearest_distance(a, b) == edit_distance_to_substring(a, b)
 
 
+def test_items_found_equal_a_plain_search():
+    """Items with words replaced, letters changed or parts missing, at any place of a text."""
+    r = random.Random(12)
+    items = [(i, prose(300 + i, r.randrange(7, 16))) for i in range(25)]
+    finder, found = benchmarks.ItemFinder(items), 0
+    for n in range(150):
+        words = r.choice(items)[1].split()
+        for _ in range(n % 4):
+            words[r.randrange(len(words))] = r.choice(["x", "other", "glass", ""])
+        text = benchmarks.normalized(f"{prose(n, r.randrange(12))} {' '.join(words)} {prose(n + 500, r.randrange(12))}")
+        expected = [(i, d) for i, item in items if (d := edit_distance_to_substring(item, text)) <= int(0.1 * len(item))]
+        assert finder.search(text) == expected
+        found += len(expected)
+    assert found >= 70
+
+
 def test_licence_notices(spark, docs):
     bsd = licence_scan.BSD_CONDITIONS
     gpl = next(t for name, t in licence_scan.TEMPLATES if name == "GPL-3.0" and "redistribute" in t).split()
