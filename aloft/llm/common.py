@@ -75,7 +75,8 @@ def connected_components(links: DataFrame, a: str, b: str, name: str = "componen
     chain.  Each round is written to the shared work folder, so a lost
     executor repeats one round at most.  Minima are combined before the
     shuffle, and a node with very many neighbours meets one row only in the
-    joins, which adaptive execution splits.  Nodes without links are absent.
+    joins, which adaptive execution splits.  No side of a join is broadcast, as
+    the links grow with the data.  Nodes without links are absent.
     """
     pairs = links.select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).where("u <> v").distinct()
     pairs = written(pairs, name)
@@ -83,10 +84,10 @@ def connected_components(links: DataFrame, a: str, b: str, name: str = "componen
     while state[0]:
         both = pairs.unionByName(pairs.select(F.col("v").alias("u"), F.col("u").alias("v")))
         smallest = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
-        large = both.join(smallest, "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v"))
+        large = both.join(smallest.hint("merge"), "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v"))
         large = large.where("u <> v").distinct()
         smallest = large.groupBy("u").agg(F.min("v").alias("m"))
-        small = large.join(smallest, "u").select(F.explode(F.array(
+        small = large.join(smallest.hint("merge"), "u").select(F.explode(F.array(
             F.struct(F.col("u").alias("u"), F.col("m").alias("v")),
             F.struct(F.col("v").alias("u"), F.col("m").alias("v")))).alias("p")).select("p.u", "p.v")
         pairs = written(small.where("u <> v").distinct(), name)

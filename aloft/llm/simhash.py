@@ -155,14 +155,16 @@ def with_fingerprint(docs: DataFrame, text: str = "text", shingle_words: int = S
 def fingerprint_links(classes: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     """Pairs ``(a, b)`` of the ids of different fingerprints at ``max_bits`` or fewer differing bits.
 
-    ``classes`` has one row ``(simhash, id)`` per distinct fingerprint.
+    ``classes`` has one row ``(simhash, id)`` per distinct fingerprint.  Spark judges
+    the key lists by the size of ``classes``, which is far smaller, so they
+    are merged: a broadcast of them would fill the driver's memory.
     """
     if not 0 <= max_bits <= 3:
         raise ValueError("the keys cover up to 3 differing bits")
     left, right = (classes.select(F.col("simhash").alias(f"{x}_print"), F.col("id").alias(x),
                                   F.explode(_keys_udf(i)("simhash")).alias("key")) for i, x in enumerate("ab"))
     close = F.bit_count(F.col("a_print").bitwiseXOR(F.col("b_print"))) <= max_bits
-    return left.join(right, (left["key"] == right["key"]) & (F.col("a_print") < F.col("b_print")) & close) \
+    return left.join(right.hint("merge"), (left["key"] == right["key"]) & (F.col("a_print") < F.col("b_print")) & close) \
         .select("a", "b").distinct()
 
 
@@ -182,9 +184,9 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     classes = written(prints.groupBy("simhash").agg(F.min("doc_id").alias("id")).where("id is not null"),
                       "simhash-classes")
     groups = connected_components(fingerprint_links(classes, max_bits), "a", "b", "simhash-links")
-    labelled = classes.join(groups, classes["id"] == groups["node"], "left").select(
+    labelled = classes.join(groups.hint("merge"), classes["id"] == groups["node"], "left").select(
         "simhash", F.coalesce("component", "id").alias("component_id"))
-    return prints.join(labelled, "simhash", "left").select(
+    return prints.join(labelled.hint("merge"), "simhash", "left").select(
         "doc_id", "simhash", F.when(F.col("doc_id").isNotNull(), F.col("component_id")).alias("component_id"))
 
 
@@ -196,7 +198,7 @@ def drop_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "t
     """
     groups = near_duplicate_groups(docs, doc_id, text, shingle_words, max_bits)
     dropped = groups.where("doc_id <> component_id").select(F.col("doc_id").alias("__dropped")).distinct()
-    return docs.join(dropped, docs[doc_id] == dropped["__dropped"], "left_anti")
+    return docs.join(dropped.hint("merge"), docs[doc_id] == dropped["__dropped"], "left_anti")
 
 
 def simhash_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

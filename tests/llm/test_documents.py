@@ -63,6 +63,12 @@ def test_simhash_of_odd_rows(spark, docs):
     assert simhash.near_duplicate_groups(docs.limit(0)).count() == 0
 
 
+def test_fingerprint_keys_are_not_broadcast(spark):
+    # Few fingerprints make many keys, so the size of their table says little about the join.
+    classes = spark.range(100).selectExpr("xxhash64(id) as simhash", "id")
+    assert "BroadcastExchange" not in simhash.fingerprint_links(classes)._jdf.queryExecution().executedPlan().toString()
+
+
 def test_recurring_lines(spark, docs):
     footer = "Posted by user{} in the section on {} last week with some more words to read"
     rows = [(i, f"{prose(i, 30)}\n{footer.format(i, WORDS[i])}\n{prose(i + 50, 30)}") for i in range(12)]
