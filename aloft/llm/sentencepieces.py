@@ -34,20 +34,27 @@ REMEMBERED = 500_000
 
 
 class Prefix(dict):
-    """What merging can still change about a prefix.  By next character: the longer prefix and the length of its last piece."""
+    """What merging can still change about a prefix.  By next character: the longer prefix.
 
-    def __init__(self, table: PieceTable, begun: tuple[tuple[str, str], ...]):
+    ``begun`` lists the pieces that have begun but not ended, the longest first, each with the piece before it.  It is
+    one string, parted by spaces, which no marked word holds: a task remembers very many prefixes.
+    """
+
+    __slots__ = ("table", "begun", "length")
+
+    def __init__(self, table: PieceTable, begun: str):
         super().__init__()
-        # Pieces that have begun but not ended, the longest first, each with the piece before it.
         self.table, self.begun = table, begun
+        # Of the last piece, which comes last in the list, before a piece that has not begun.
+        self.length = len(begun) - begun.rindex(" ") - 1
 
-    def __missing__(self, char: str) -> tuple[Prefix, int]:
-        table = self.table
+    def __missing__(self, char: str) -> Prefix:
+        table, fields = self.table, self.begun.split(" ")
+        begun = [(part + char, before) for part, before in zip(fields[::2], fields[1::2], strict=True)]
         # An unknown character is a piece of its own, spelled in bytes.
-        piece = next((part + char for part, before in self.begun
-                      if part + char in table.pieces and table.follows(before, part + char)), char)
-        longer = [(part + char, before) for part, before in self.begun if part + char in table.ending]
-        grown = self[char] = table.prefix((*longer, ("", piece))), len(piece)
+        piece = next((part for part, before in begun if part in table.pieces and table.follows(before, part)), char)
+        longer = [f"{part} {before}" for part, before in begun if part in table.ending]
+        grown = self[char] = table.prefix(" ".join([*longer, f" {piece}"]))
         return grown
 
 
@@ -65,7 +72,7 @@ class PieceTable:
             self.as_bytes[i] = bytes([value])
         self.joined: dict[tuple[str, str], bool] = {}
         self.known: dict[str, bytes] = {}
-        self.prefixes: dict[tuple, Prefix] = {}
+        self.prefixes: dict[str, Prefix] = {}
         # By beginning of a piece: lengths of the pieces that end it, the longest first (filled when first needed).
         self.ending: dict[str, tuple[int, ...] | None] = {piece[:n]: None for piece in pieces for n in range(len(piece) + 1)}
 
@@ -101,7 +108,7 @@ class PieceTable:
             self.joined[key] = self.merged(before + piece) == ([before, piece] if before else [piece])
         return self.joined[key]
 
-    def prefix(self, begun: tuple[tuple[str, str], ...]) -> Prefix:
+    def prefix(self, begun: str) -> Prefix:
         if begun not in self.prefixes:
             self.prefixes[begun] = Prefix(self, begun)
         return self.prefixes[begun]
@@ -112,7 +119,7 @@ class PieceTable:
             self.prefixes = {}
         # For each prefix: length of its last piece, and for merging its state, else its score and its longest
         # ending that begins a piece.
-        found, lengths, states, scores, endings, last = {}, [0], [self.prefix((("", ""),))], [0.0], [""], ""
+        found, lengths, states, scores, endings, last = {}, [0], [self.prefix(" ")], [0.0], [""], ""
         for word in sorted(words):
             shared, most = 0, min(len(last), len(word))
             while shared < most and last[shared] == word[shared]:
@@ -121,9 +128,9 @@ class PieceTable:
             if self.merges:
                 state = states[-1]
                 for char in word[shared:]:
-                    state, length = state[char]
+                    state = state[char]
                     states.append(state)
-                    lengths.append(length)
+                    lengths.append(state.length)
             for end in range(shared + 1, len(word) + 1) if not self.merges else ():
                 ending = endings[-1] + word[end - 1]
                 while ending not in self.ending:
