@@ -25,11 +25,13 @@ VERSION_ORDER = ("loaded_at", "source_file", "dep_delay", "cancelled")
 def distinct_lines(lines: DataFrame) -> DataFrame:
     """One row per distinct delivered line (all columns equal, nulls equal) with its copy count.
 
-    The grouping aggregates partially on every task, so a line delivered
-    many times is collapsed before the shuffle.
+    Text columns that are not reported are compared as one text, in which each
+    value follows its length, so that far fewer bytes are sorted and shuffled.
     """
-    grouped = lines.groupBy(*[F.col(f"`{c}`") for c in lines.columns]).agg(F.count(F.lit(1)).alias("copies"))
-    return grouped.select(*LINE_COLUMNS, "copies")
+    packed = [c for c, kind in lines.dtypes if kind == "string" and c not in LINE_COLUMNS]
+    values = [F.coalesce(F.concat(F.length(f"`{c}`"), F.lit(":"), F.col(f"`{c}`")), F.lit("-")) for c in packed]
+    keys = [F.col(f"`{c}`") for c in lines.columns if c not in packed]
+    return lines.groupBy(*keys, F.concat(*values).alias("_rest")).agg(F.count(F.lit(1)).alias("copies")).select(*LINE_COLUMNS, "copies")
 
 
 def flight_record_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -10,9 +10,9 @@ import pyarrow.parquet as pq
 from aloft.operators.features import flight_features, weather_features
 from aloft.operators.filters import hub_flights
 from aloft.operators.joins import join_weather
-from aloft.plans import cleaning, tables
+from aloft.plans import cleaning, deliveries, tables
 from aloft.sources import read_flight_lines, read_weather_lines, scan_flights, scan_weather
-from aloft.sources.layouts import FLIGHT_FIELDS
+from aloft.sources.layouts import FLIGHT_FIELDS, FLIGHT_LINE_SCHEMA
 from tests.sqlcheck import normalized_rows
 
 
@@ -141,3 +141,14 @@ def test_rerun_replaces_the_current_feature_table(spark, small_dir, tmp_path):
     current = tables.read_feature_table(spark, tables.current_feature_table_path(spark, tables_dir))
     assert {r.split for r in current.select("split").distinct().collect()} == {"train"}
     assert first.count() == rows
+
+
+def test_distinct_lines_compare_unreported_fields_as_one_exact_text(spark):
+    # Made-up neighbouring fields that would be equal if they were just put together.
+    pairs = [(None, "-"), ("-", None), (None, None), ("", ""), ("", None), ("1:a", ""), ("", "1:a"), ("a", "b"), ("ab", ""), ("A", "b")]
+    rows = [{"year": "2007", "dep_time": a, "arr_time": b} for a, b in pairs for _ in range(2)]
+    lines = spark.createDataFrame([tuple(r.get(c) for c in FLIGHT_LINE_SCHEMA.names) for r in rows], FLIGHT_LINE_SCHEMA)
+    found = deliveries.distinct_lines(lines)
+    assert [r.copies for r in found.collect()] == [2] * len(pairs)
+    shuffled = [x for x in found._jdf.queryExecution().executedPlan().toString().splitlines() if "Exchange" in x]
+    assert shuffled and not any("tail_num" in x for x in shuffled)
