@@ -193,12 +193,14 @@ def stream_dedup(spark: SparkSession, source: str, table: str, checkpoint: str,
                  max_files_per_trigger: int | None = None) -> None:
     """Write each distinct delivered line once.
 
-    Each batch is first made distinct, then anti-joined against the lines
-    already in the table for the same load days (the table is partitioned by
-    load day, so only those partitions are read).  Copies of a line share
-    ``loaded_at``, so the check never looks beyond the batch's load days and
-    never drops a line however late it arrives.  A replayed batch finds its
-    own lines already written and adds nothing.
+    Lines that the table has for the batch's load days are left out (the table
+    is partitioned by load day, so only those partitions are read), and the
+    rest is made distinct.  Copies of a line share ``loaded_at``, so the check
+    never looks beyond the batch's load days and never drops a line however
+    late it arrives.  A replayed batch finds its own lines already written and
+    adds nothing.  Lines are dealt out in ranges of load days, and a day with
+    very many lines to several tasks, so the number of files grows with the days plus
+    the tasks and not with their product.
     """
     lines = flight_line_stream(spark, source, max_files_per_trigger)
     columns = lines.columns
@@ -206,15 +208,13 @@ def stream_dedup(spark: SparkSession, source: str, table: str, checkpoint: str,
     spark = lines.sparkSession
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        distinct = batch.dropDuplicates().withColumn("load_date", F.to_date("loaded_at"))
-        days = [r["load_date"] for r in distinct.select("load_date").distinct().collect()]
-        existing = None
+        new = batch.withColumn("load_date", F.to_date("loaded_at"))
         if path_exists(spark, table):
-            existing = spark.read.schema(distinct.schema).parquet(table).where(F.col("load_date").isin(days))
-        new = distinct
-        if existing is not None:
-            new = distinct.join(existing, _null_safe_match(distinct, existing, columns + ["load_date"]), "left_anti")
-        new.write.mode("append").partitionBy("load_date").parquet(table)
+            days = [r["load_date"] for r in new.select("load_date").distinct().collect()]
+            existing = spark.read.schema(new.schema).parquet(table).where(F.col("load_date").isin(days))
+            new = new.join(existing, _null_safe_match(new, existing, columns + ["load_date"]), "left_anti")
+        dealt = new.withColumn("_line", F.xxhash64(*[F.col(f"`{c}`") for c in columns])).repartitionByRange("load_date", "_line")
+        dealt.dropDuplicates().drop("_line").write.mode("append").partitionBy("load_date").parquet(table)
 
     run_available(lines.writeStream.foreachBatch(write), checkpoint)
 

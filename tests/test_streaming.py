@@ -86,6 +86,19 @@ def test_dedup_replayed_batch_adds_nothing(spark, tmp_path, flight_landing):
     assert spark.read.parquet(table).count() == before
 
 
+def test_dedup_writes_about_one_file_per_load_day(spark, tmp_path, flight_landing):
+    landing, source = flight_landing
+    _deliver(source, landing, 1, [0])
+    table, setting = str(tmp_path / "table"), "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(setting, "false")  # as with more lines than one task takes
+    try:
+        jobs.stream_dedup(spark, landing, table, str(tmp_path / "ck"))
+    finally:
+        spark.conf.unset(setting)
+    days = spark.read.parquet(table).select("load_date").distinct().count()
+    assert len(spark.read.parquet(table).inputFiles()) <= days + int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_weather_upsert_keeps_latest(spark, tmp_path, odd_dir):
     landing = tmp_path / "weather"
     landing.mkdir()
