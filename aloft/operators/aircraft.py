@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aloft.functions.calendar import minute_of_day
@@ -36,19 +36,17 @@ def with_latest_arrival(flights: DataFrame, legs: DataFrame, order: tuple[str, .
     An as-of join: of the ``legs`` (``tail_num``, ``dest``, ``arrival_date``,
     ``crs_arr_time`` and the columns in ``order``), the last one scheduled to arrive by
     the flight's departure time counts, and of equal times the greatest in ``order``.
-    ``inbound`` is null without one.  The arrivals of one aircraft at one
-    airport and day are first reduced to one per time of day, so their list is
-    short even for a tail number that very many flights share; the join then
-    is an ordinary one on equal keys, in which Spark splits such a tail number.
+    ``inbound`` is null without one.  Flights and arrivals are dealt out together by
+    aircraft, airport and day and sorted once by time of day, so a flight never meets a list of
+    arrivals, however many flights share a tail number.
     """
-    by_time = legs.groupBy("tail_num", "dest", "arrival_date", "crs_arr_time").agg(F.max(F.struct(*order)).alias("leg"))
-    of_day = by_time.groupBy("tail_num", "dest", "arrival_date").agg(
-        F.collect_list(F.struct("crs_arr_time", "leg.*")).alias("_legs")).select(
-        F.col("tail_num").alias("_tail"), F.col("dest").alias("_dest"), F.col("arrival_date").alias("_date"), "_legs")
-    joined = flights.join(of_day, (flights["tail_num"] == of_day["_tail"]) & (flights["origin"] == of_day["_dest"])
-                          & (flights["flight_date"] == of_day["_date"]), "left")
-    last = F.array_max(F.filter("_legs", lambda leg: leg["crs_arr_time"] <= F.col("crs_dep_time")))
-    return joined.select(*[flights[c] for c in flights.columns], last.alias("inbound"))
+    arrived = legs.select("tail_num", F.col("dest").alias("airport"), F.col("arrival_date").alias("date"), F.col("crs_arr_time").alias("time"),
+                          F.struct("crs_arr_time", *order).alias("leg"))
+    leaving = flights.select("tail_num", F.col("origin").alias("airport"), F.col("flight_date").alias("date"),
+                             F.col("crs_dep_time").alias("time"), F.struct(*flights.columns).alias("flight"))
+    until_now = Window.partitionBy("tail_num", "airport", "date").orderBy("time").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    events = leaving.unionByName(arrived, allowMissingColumns=True).withColumn("inbound", F.max("leg").over(until_now))
+    return events.where(F.col("flight").isNotNull()).select("flight.*", "inbound")
 
 
 def with_inbound_leg(flights: DataFrame, legs: DataFrame) -> DataFrame:
@@ -61,18 +59,21 @@ def with_inbound_leg(flights: DataFrame, legs: DataFrame) -> DataFrame:
 def followed(nodes: DataFrame, merged: dict[str, Column], save: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Follow each row's ``up`` to the end, taking values along.
 
-    ``nodes`` has a unique ``node``, ``up`` (another row's node, or null at
-    the end) and value columns.  ``merged`` gives each value from the row's own
+    ``nodes`` has a unique ``node``, ``up`` (the node above, or null at the
+    end) and value columns.  A node above that has no row of its own is an end too.
+    ``merged`` gives each value from the row's own
     columns and those of the row above, named ``above.<column>``.  Every round
-    doubles the distance, so a path of n steps takes about log2(n) rounds.
+    doubles the distance, so a path of n steps takes about log2(n) rounds.  Only rows
+    that have not reached their end are looked up: the others share the key null and would all meet in one task.
     ``save`` writes a round's rows and reads them back, so that a lost executor repeats one round at most.
     """
     rows = save(nodes)
     while not rows.where(F.col("up").isNotNull()).isEmpty():
+        going = rows.where(F.col("up").isNotNull())
         above = rows.select(F.struct(*rows.columns).alias("above"))
-        has_above = F.col("up").isNotNull()
-        rows = save(rows.join(above, rows["up"] == F.col("above.node"), "left").select(
-            "node", F.col("above.up").alias("up"),
-            *[F.when(has_above, merged[c]).otherwise(rows[c]).alias(c) if c in merged else rows[c]
-              for c in rows.columns if c not in ("node", "up")]))
+        found = F.col("above").isNotNull()
+        moved = going.join(above, going["up"] == F.col("above.node"), "left").select(
+            *[F.col("above.up").alias("up") if c == "up" else F.when(found, merged[c]).otherwise(going[c]).alias(c)
+              if c in merged else going[c] for c in rows.columns])
+        rows = save(moved.unionByName(rows.where(F.col("up").isNull())))
     return rows.drop("up")

@@ -23,7 +23,8 @@ CAUSES = ("carrier", "weather", "nas", "security", "late_aircraft")
 def flight_legs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each operated leg of a known aircraft once, with its delays, reported ``minutes`` per cause and day of arrival.
 
-    Minutes count as 0 for all causes if one of them is negative or no number.
+    Minutes count as 0 for all causes if one of them is negative or no number.  Lines are dealt out by leg before
+    the latest one is taken: few legs have several lines, so sorting a whole file for them first would only take memory.
     """
     fields = tuple(f"{cause}_delay" for cause in CAUSES)
     lines = operated(base.flight_scan(spark, tables_dir, ("tail_num", "dest", "crs_arr_time", "arr_delay", *fields)))
@@ -35,7 +36,8 @@ def flight_legs(spark: SparkSession, tables_dir: str) -> DataFrame:
         parse_double(F.col("arr_delay")).alias("arr_delay"),
         F.when(sound, F.array(*given)).otherwise(F.array(*[F.lit(0.0)] * len(CAUSES))).alias("minutes"))
     known = typed.dropna().where("tail_num <> '' and origin <> '' and dest <> ''")
-    latest = known.groupBy(*LEG_KEYS).agg(F.max(F.struct(*LINE_ORDER, "minutes")).alias("line")).select(*LEG_KEYS, "line.*")
+    latest = known.repartition(*LEG_KEYS).groupBy(*LEG_KEYS).agg(F.max(F.struct(*LINE_ORDER, "minutes")).alias("line")).select(
+        *LEG_KEYS, "line.*")
     next_day = (F.col("crs_arr_time") <= F.col("crs_dep_time")).cast("int")
     return latest.drop("loaded_at").withColumn("arrival_date", F.date_add("flight_date", next_day))
 
@@ -104,8 +106,9 @@ def aircraft_delay_chains(spark: SparkSession, tables_dir: str) -> DataFrame:
     goes_on = is_late(F.col("inbound.dep_delay")) & is_late(F.col("inbound.arr_delay"))
     node, up = F.struct(*LEG_KEYS), F.when(goes_on, _above())
     passed_on = F.when(goes_on, F.least("dep_delay", "inbound.arr_delay")).otherwise(0.0)
-    nodes = linked.select(node.alias("node"), up.alias("up"), F.coalesce(up, node).alias("first"), passed_on.alias("passed_on"))
-    chains = followed(nodes, {"first": F.col("above.first")}, save)
+    nodes = save(linked.select(node.alias("node"), up.alias("up"), F.coalesce(up, node).alias("first"), passed_on.alias("passed_on")))
+    joined = followed(nodes.where(F.col("up").isNotNull()), {"first": F.col("above.first")}, save)
+    chains = joined.unionByName(nodes.where(F.col("up").isNull()).drop("up"))
     return chains.groupBy("first").agg(F.count("*").alias("n_legs"), F.sum("passed_on").alias("passed_on_minutes")).select(
         "first.*", "n_legs", "passed_on_minutes")
 
