@@ -138,22 +138,32 @@ def delay_root_causes(spark: SparkSession, tables_dir: str) -> DataFrame:
     A leg's late-aircraft minutes are shared out like the traced minutes of its
     inbound leg.  So the traced minutes are the leg's own ones plus a multiple of the
     inbound leg's, and two such steps are again one, which lets ``followed`` double its steps.
+    Legs without late-aircraft minutes have nothing to trace and keep theirs.
     """
     save = _saver(spark, tables_dir, "causes")
     legs = save(flight_legs(spark, tables_dir))
-    linked = with_latest_arrival(legs, legs, (*INBOUND_ORDER, "minutes"))
+    late = F.element_at("minutes", len(CAUSES))
+    linked = with_latest_arrival(legs.where(late > 0), legs, (*INBOUND_ORDER, "minutes"))
 
     def total(minutes: str) -> Column:
         return F.aggregate(minutes, F.lit(0.0), lambda a, m: a + m)
 
-    late = F.element_at("minutes", len(CAUSES))
-    up = F.when(total("inbound.minutes") > 0, _above())
-    share = F.when(up.isNotNull(), late / total("inbound.minutes"))
-    own = F.when(up.isNull(), F.col("minutes")).otherwise(F.concat(F.slice("minutes", 1, len(CAUSES) - 1), F.array(F.lit(0.0))))
-    nodes = linked.select(F.struct(*LEG_KEYS).alias("node"), up.alias("up"), "minutes", own.alias("traced"), share.alias("share"))
-    added = F.zip_with("traced", "above.traced", lambda mine, above: mine + F.col("share") * above)
-    traced = followed(nodes, {"traced": added, "share": F.col("share") * F.col("above.share")}, save)
-    date = F.col("node.flight_date")
+    def plus_share(above: str) -> Column:
+        return F.zip_with("traced", above, lambda mine, other: mine + F.col("share") * other)
+
+    shared = F.coalesce(total("inbound.minutes") > 0, F.lit(False))
+    share = F.when(shared, late / total("inbound.minutes"))
+    own = F.when(shared, F.concat(F.slice("minutes", 1, len(CAUSES) - 1), F.array(F.lit(0.0)))).otherwise(F.col("minutes"))
+    # An inbound leg without late-aircraft minutes ends the path, and its minutes are at hand.
+    goes_on = shared & (F.element_at("inbound.minutes", len(CAUSES)) > 0)
+    nodes = linked.select(F.struct(*LEG_KEYS).alias("node"), F.when(goes_on, _above()).alias("up"), "minutes", own.alias("traced"),
+                          share.alias("share"), F.when(shared & ~goes_on, F.col("inbound.minutes")).alias("last")).select(
+        "node", "up", "minutes", F.when(F.col("last").isNotNull(), plus_share("last")).otherwise(F.col("traced")).alias("traced"),
+        F.when(F.col("up").isNotNull(), F.col("share")).alias("share"))
+    followed_legs = followed(nodes, {"traced": plus_share("above.traced"), "share": F.col("share") * F.col("above.share")}, save)
+    traced = followed_legs.select("node.flight_date", "minutes", "traced").unionByName(
+        legs.where(late <= 0).select("flight_date", "minutes", F.col("minutes").alias("traced")))
+    date = F.col("flight_date")
     sums = traced.groupBy(F.year(date).alias("year"), F.month(date).alias("month")).agg(
         *[F.sum(F.col(c)[i]).alias(f"{c}_{i}") for c in ("minutes", "traced") for i in range(len(CAUSES))])
     return sums.select("year", "month", F.explode(F.array(*[

@@ -26,3 +26,15 @@ def test_paths_end_at_nodes_without_a_row(spark):
 def test_lines_are_dealt_out_by_leg_before_they_are_sorted(spark, small_dir):
     above, below = plan_of(aircraft_delays.flight_legs(spark, small_dir)).split("Exchange")
     assert "Sort" in above and "Sort" not in below
+
+
+def test_only_legs_with_late_aircraft_minutes_are_traced(spark, small_dir, monkeypatch):
+    seen = []
+
+    def watched(nodes, merged, save):
+        seen.append(nodes.where(F.col("minutes")[4] <= 0).count())
+        return followed(nodes, merged, save)
+
+    monkeypatch.setattr(aircraft_delays, "followed", watched)
+    assert aircraft_delays.delay_root_causes(spark, small_dir).count() > 0
+    assert seen == [0]
