@@ -298,15 +298,18 @@ def merge_flight_versions(lines: DataFrame, table: str) -> None:
 
     The batch is reduced to one row per identity and file (the latest line
     and the number of lines).  A file is always read as a whole, so reading
-    it again, with whatever checkpoint, gives rows that change nothing.
+    it again, with whatever checkpoint, gives rows that change nothing.  Lines are
+    dealt out by flight and file first: few of them share both, so sorting all lines
+    that a task reads would take much memory and hardly reduce them.
     """
-    per_file = identified_lines(lines).groupBy(*FLIGHT_IDENTITY, "input_file").agg(
+    per_file = identified_lines(lines).select(*FLIGHT_IDENTITY, "input_file", *VERSION_ORDER).repartition(
+        *FLIGHT_IDENTITY, "input_file").groupBy(*FLIGHT_IDENTITY, "input_file").agg(
         F.max(F.struct(*VERSION_ORDER)).alias("latest"), F.count(F.lit(1)).alias("versions"))
     per_file.write.parquet(batch_folder(table))
 
 
 def _versions_by_file(spark: SparkSession, table: str) -> DataFrame:
-    return spark.read.parquet(table).groupBy(*FLIGHT_IDENTITY, "input_file").agg(
+    return spark.read.parquet(table).repartition(*FLIGHT_IDENTITY).groupBy(*FLIGHT_IDENTITY, "input_file").agg(
         F.max("latest").alias("latest"), F.max("versions").alias("versions"))
 
 

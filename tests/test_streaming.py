@@ -4,9 +4,11 @@ import os
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from aloft.plans import base, cleaning, deliveries
 from aloft.plans.datasets import FLIGHT_SCAN_SQL_CTE
+from aloft.sources.layouts import FLIGHT_LINE_SCHEMA
 from aloft.streaming import jobs
 from tests.sqlcheck import assert_same_rows, duckdb_connection, normalized_rows
 
@@ -139,6 +141,21 @@ def test_flight_versions_upsert_equals_batch(spark, tmp_path, flight_landing, od
     assert assert_same_rows(jobs.read_flight_versions(spark, table), con, deliveries.FLIGHT_LATEST_VERSION_SQL) > 0
 
 
+def test_flight_versions_are_dealt_out_once_before_they_are_sorted(spark, tmp_path, capsys):
+    rows = [("1", "N1", "a.csv", "10"), ("1", "N1", "a.csv", "12"), ("2", "N1", "b.csv", "7")]  # made up for the test
+    table = str(tmp_path / "table")
+    named = spark.createDataFrame(rows, "flight_num string, unique_carrier string, input_file string, dep_delay string")
+    lines = named.select(*[F.col(c.name) if c.name in named.columns else F.lit("1").alias(c.name) for c in FLIGHT_LINE_SCHEMA[:-1]],
+                         F.to_timestamp_ntz(F.lit("2008-01-02 00:00:00")).alias("loaded_at"), "input_file")
+    jobs.merge_flight_versions(lines, table)
+    current = jobs.read_flight_versions(spark, table)
+    assert {(r.flight_num, r.dep_delay, r.versions) for r in current.collect()} == {("1", "12", 2), ("2", "7", 1)}
+    capsys.readouterr()
+    current.explain("simple")
+    above, below = capsys.readouterr().out.split("== Initial Plan ==")[-1].split("Exchange")
+    assert "Sort" in above and "Sort" not in below
+
+
 def test_replaying_lines_with_a_new_checkpoint_changes_no_keyed_table(spark, tmp_path, flight_landing, odd_dir):
     landing, _ = flight_landing
     _deliver(os.path.join(odd_dir, "flight_records.parquet"), landing, 3, [0, 1, 2])
