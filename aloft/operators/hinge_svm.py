@@ -33,6 +33,8 @@ from aloft.operators.blocks import cached_blocks, sum_over
 SMOOTHING_SCHEDULE = tuple(10.0 ** -k for k in range(1, 12))
 # Step lengths tried at once by each pass (a backtracking ladder).
 STEP_LADDER = tuple(0.5 ** k for k in range(0, 21))
+# Beyond this many smoothing widths from the margin, the smooth hinge equals the hinge in double precision.
+SATURATED = 40.0
 
 
 def _dot(weights, xs: list[Column]) -> Column:
@@ -42,15 +44,26 @@ def _dot(weights, xs: list[Column]) -> Column:
     return out
 
 
+def _smooth_loss(z: np.ndarray) -> float:
+    """Sum of log(1 + exp(z)); the logarithm is only taken of rows near the margin."""
+    size = np.abs(z)
+    return np.maximum(z, 0.0).sum() + np.log1p(np.exp(-size[size < SATURATED])).sum()
+
+
 def _full_function(w: np.ndarray, tau: float, d: int):
-    """Block function: loss, gradient and Hessian sums at ``w``.  A block's columns are s, x0 .. x(d-1)."""
+    """Block function: loss, gradient and Hessian sums at ``w``.  A block's columns are s, x0 .. x(d-1).
+
+    Only rows near the margin need the smooth function, and they get fewer as ``tau`` shrinks.
+    """
     def run(block: np.ndarray) -> np.ndarray:
         s, x = block[:, 0], block[:, 1:]
         sx = x * s[:, None]
         z = (1.0 - sx @ w) / tau
-        p = 0.5 * (1.0 + np.tanh(0.5 * z))
+        near, inside = np.abs(z) < SATURATED, z >= SATURATED
+        zn, xn = z[near], sx[near]
+        p = 0.5 * (1.0 + np.tanh(0.5 * zn))
         q = p * (1.0 - p) / tau
-        return np.concatenate([[tau * np.logaddexp(0.0, z).sum()], p @ sx, ((x * q[:, None]).T @ x).ravel()])
+        return np.concatenate([[tau * _smooth_loss(z)], p @ xn + inside.astype(float) @ sx, ((xn * q[:, None]).T @ xn).ravel()])
 
     return run
 
@@ -60,7 +73,7 @@ def _loss_function(w: np.ndarray, step: np.ndarray, tau: float, ladder: tuple[fl
     def run(block: np.ndarray) -> np.ndarray:
         sx = block[:, 1:] * block[:, :1]
         base, direction = sx @ w, sx @ step
-        return np.array([tau * np.logaddexp(0.0, (1.0 - (base - t * direction)) / tau).sum() for t in ladder])
+        return np.array([tau * _smooth_loss((1.0 - (base - t * direction)) / tau) for t in ladder])
 
     return run
 

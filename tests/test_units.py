@@ -2,10 +2,12 @@
 
 import datetime as dt
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from aloft.functions import calendar, labels, parsing, text
+from aloft.operators import hinge_svm
 from aloft.operators import metrics as M
 from aloft.operators.vectors import fit_moments, standardize_columns
 
@@ -93,3 +95,9 @@ def test_standardization_uses_training_moments(spark):
     test = spark.createDataFrame([(5.0, 9.0)], "a double, b double")
     r = standardize_columns(test, ("a", "b"), moments).first()
     assert (r.a, r.b) == (3.0, 0.0)
+
+
+def test_smooth_hinge_sums():
+    z = np.concatenate([np.linspace(-60.0, 60.0, 1001), [-1e12, 1e6]])
+    assert hinge_svm._smooth_loss(z) == pytest.approx(np.logaddexp(0.0, z).sum(), rel=1e-14)
+    assert hinge_svm._smooth_loss(np.array([-1e12, -50.0])) == 0.0  # rows far outside the margin add nothing
